@@ -224,3 +224,58 @@ def log_record_staging(spark: SparkSession, root: str) -> DataFrame:
     path = new_output_dir(spark, "staging-events")
     stage_events(raw.activity_log(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
+
+_WAREHOUSE_STAGING_SQL = """
+staged_songs AS (
+  SELECT src_file, src_line,
+    CASE WHEN regexp_matches(song_id, '\\S') THEN song_id END AS song_id,
+    CASE WHEN regexp_matches(artist_id, '\\S') THEN artist_id END AS artist_id,
+    CASE WHEN regexp_matches(artist_name, '\\S') THEN artist_name END AS artist_name
+  FROM (SELECT DISTINCT ON (src_file, src_line) * FROM song_records)
+), staged_plays AS (
+  SELECT src_file, src_line, epoch_ms(ts) AS start_time,
+    CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS INTEGER) END AS user_id,
+    CASE WHEN regexp_matches(level, '\\S') THEN level END AS level, sessionId AS session_id,
+    CASE WHEN regexp_matches(location, '\\S') THEN location END AS location,
+    CASE WHEN regexp_matches(userAgent, '\\S') THEN userAgent END AS user_agent,
+    CASE WHEN regexp_matches(artist, '\\S') THEN artist END AS artist_name
+  FROM (SELECT DISTINCT ON (src_file, src_line) * FROM activity_log) WHERE page = 'NextSong'
+), pairs AS (
+  SELECT p.start_time, CAST(p.user_id AS VARCHAR) AS user_id, p.level, s.song_id, s.artist_id,
+    CAST(p.session_id AS VARCHAR) AS session_id, p.location, p.user_agent,
+    p.src_file AS pf, p.src_line AS pl, s.src_file AS sf, s.src_line AS sl
+  FROM staged_plays p JOIN staged_songs s ON p.artist_name = s.artist_name
+  WHERE p.start_time IS NOT NULL AND p.user_id IS NOT NULL AND p.level IS NOT NULL
+    AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL AND p.session_id IS NOT NULL
+), fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY start_time, pf, pl, sf, sl) - 1 AS BIGINT) AS songplay_id, *
+  FROM pairs
+)"""
+
+WAREHOUSE_STAR_LOAD_SQL = "WITH " + _WAREHOUSE_STAGING_SQL.strip() + """
+SELECT songplay_id, start_time, user_id, level, song_id, artist_id, session_id, location, user_agent FROM fact
+"""
+
+TIME_FROM_FACT_SQL = "WITH " + _WAREHOUSE_STAGING_SQL.strip() + """
+SELECT songplay_id AS time_id, start_time, CAST(hour(start_time) AS INTEGER) AS hour,
+  CAST(day(start_time) AS INTEGER) AS day, CAST(weekofyear(start_time) AS INTEGER) AS week,
+  CAST(month(start_time) AS INTEGER) AS month, CAST(year(start_time) AS INTEGER) AS year,
+  CAST(dayofweek(start_time) AS INTEGER) AS weekday
+FROM fact
+"""
+
+_LAKE_SQL = """
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, CAST(duration AS DECIMAL(18,5)) AS duration
+          FROM song_records),
+plays AS (SELECT DISTINCT ON (src_file, src_line) * FROM activity_log WHERE page = 'NextSong'),
+fact AS (
+  SELECT epoch_ms(p.ts) AS start_time,
+    CASE WHEN regexp_full_match(p.userId, '[0-9]+') THEN TRY_CAST(p.userId AS INTEGER) END AS user_id,
+    p.level, s.song_id, s.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+    CAST(year(epoch_ms(p.ts)) AS INTEGER) AS year, CAST(month(epoch_ms(p.ts)) AS INTEGER) AS month
+  FROM plays p JOIN songs s ON p.song = s.title
+)"""
+
+LAKE_STAR_BUILD_SQL = "WITH " + _LAKE_SQL.strip() + "\nSELECT * FROM fact"
+
+MONTH_PARTITION_READ_SQL = "WITH " + _LAKE_SQL.strip() + "\nSELECT * FROM fact WHERE year = 2024 AND month = 3"
