@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Start of the Unix epoch as a zone-less timestamp.  Adding milliseconds to it
-# gives UTC wall-clock time whatever the session time zone is.
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def EPOCH() -> Column:
+    """Start of the Unix epoch as a zone-less timestamp.  Adding milliseconds to
+    it gives UTC wall-clock time whatever the session time zone is."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Decimal type for durations and lengths: the raw values carry five decimals.
 EXACT = "decimal(18,5)"
@@ -21,12 +22,12 @@ def _col(c: ColumnOrName) -> Column:
 
 def epoch_ms_to_timestamp(c: ColumnOrName) -> Column:
     """Epoch milliseconds to UTC wall-clock time (timestamp_ntz), keeping ms."""
-    return F.timestamp_add("MILLISECOND", _col(c), EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(c), EPOCH())
 
 
 def epoch_ms_to_second(c: ColumnOrName) -> Column:
     """Epoch milliseconds to UTC wall-clock time with the milliseconds dropped."""
-    return F.timestamp_add("SECOND", F.floor(_col(c) / 1000), EPOCH)
+    return F.timestamp_add("SECOND", F.floor(_col(c) / 1000), EPOCH())
 
 
 def utc_day(ts_ms: ColumnOrName) -> Column:

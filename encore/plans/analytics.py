@@ -15,8 +15,14 @@ from encore.functions import epoch_ms_to_timestamp, utc_day, weekday_number, who
 from encore.operators.sequence import ms_bucket, running_max, sessionize, with_previous
 from encore.sources.raw import LINEAGE, distinct_lines
 
-PLAY = F.col("page") == "NextSong"
-UID = whole_number("userId")
+def is_play():
+    """True for plays: page exactly 'NextSong'."""
+    return F.col("page") == "NextSong"
+
+
+def uid():
+    """userId as an int when it is a whole number, else NULL."""
+    return whole_number("userId")
 
 
 def lines(log: DataFrame, columns: list[str], where=None) -> DataFrame:
@@ -30,7 +36,7 @@ def lines(log: DataFrame, columns: list[str], where=None) -> DataFrame:
 def daily_active_users(log: DataFrame) -> DataFrame:
     """Per UTC day: listeners active on any page, listeners who played, plays."""
     rows = lines(log, ["ts", "userId", "page"], F.col("ts").isNotNull()).select(
-        utc_day("ts").alias("day"), UID.alias("user_id"), PLAY.alias("is_play"))
+        utc_day("ts").alias("day"), uid().alias("user_id"), is_play().alias("is_play"))
     per_user = rows.groupBy("day", "user_id").agg(
         F.count_if("is_play").alias("plays"), F.max(F.col("is_play").cast("int")).alias("played"))
     return per_user.groupBy("day").agg(
@@ -42,8 +48,8 @@ def daily_active_users(log: DataFrame) -> DataFrame:
 def level_mix_by_day(log: DataFrame) -> DataFrame:
     """Per UTC day and level: plays, distinct listeners and the share of plays."""
     rows = lines(log, ["ts", "level", "userId", "page"],
-                 PLAY & F.col("ts").isNotNull() & F.col("level").isNotNull()).select(
-        utc_day("ts").alias("day"), "level", UID.alias("user_id"))
+                 is_play() & F.col("ts").isNotNull() & F.col("level").isNotNull()).select(
+        utc_day("ts").alias("day"), "level", uid().alias("user_id"))
     per_user = rows.groupBy("day", "level", "user_id").agg(F.count(F.lit(1)).alias("plays"))
     mix = per_user.groupBy("day", "level").agg(F.sum("plays").cast("bigint").alias("plays"),
                                                F.count("user_id").alias("listeners"))
@@ -54,10 +60,10 @@ def level_mix_by_day(log: DataFrame) -> DataFrame:
 def session_summary(log: DataFrame) -> DataFrame:
     """Per (user_id, session_id): events, plays, distinct tracks, start, end, length."""
     rows = lines(log, ["ts", "sessionId", "userId", "page", "song", "artist"],
-                 F.col("sessionId").isNotNull() & F.col("ts").isNotNull()).where(UID.isNotNull())
-    summary = rows.groupBy(UID.alias("user_id"), F.col("sessionId").alias("session_id")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(PLAY).alias("plays"),
-        F.count_distinct(F.when(PLAY, F.struct("song", "artist"))).alias("tracks"),
+                 F.col("sessionId").isNotNull() & F.col("ts").isNotNull()).where(uid().isNotNull())
+    summary = rows.groupBy(uid().alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_play()).alias("plays"),
+        F.count_distinct(F.when(is_play(), F.struct("song", "artist"))).alias("tracks"),
         F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     return summary.select("user_id", "session_id", "events", "plays", "tracks",
                           epoch_ms_to_timestamp("_first").alias("started_at"),
@@ -67,9 +73,9 @@ def session_summary(log: DataFrame) -> DataFrame:
 
 def listen_counts_by_user_song(log: DataFrame) -> DataFrame:
     """Plays per (listener, song, artist) with the first and last play time."""
-    rows = lines(log, ["ts", "userId", "page", "song", "artist"], PLAY & F.col("song").isNotNull()) \
-        .where(UID.isNotNull())
-    counts = rows.groupBy(UID.alias("user_id"), "song", "artist").agg(
+    rows = lines(log, ["ts", "userId", "page", "song", "artist"], is_play() & F.col("song").isNotNull()) \
+        .where(uid().isNotNull())
+    counts = rows.groupBy(uid().alias("user_id"), "song", "artist").agg(
         F.count(F.lit(1)).alias("plays"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     return counts.select("user_id", "song", "artist", "plays",
                          epoch_ms_to_timestamp("_first").alias("first_played"),
@@ -79,7 +85,7 @@ def listen_counts_by_user_song(log: DataFrame) -> DataFrame:
 def top_songs_per_day(log: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most played (song, artist) tracks of each UTC day."""
     rows = lines(log, ["ts", "page", "song", "artist"],
-                 PLAY & F.col("ts").isNotNull() & F.col("song").isNotNull())
+                 is_play() & F.col("ts").isNotNull() & F.col("song").isNotNull())
     counts = rows.groupBy(utc_day("ts").alias("day"), "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(
         F.col("plays").desc(), F.col("song").asc(), F.col("artist").asc_nulls_last()))
@@ -89,8 +95,8 @@ def top_songs_per_day(log: DataFrame, n: int = 10) -> DataFrame:
 
 def top_artists_by_listeners(log: DataFrame, n: int = 20) -> DataFrame:
     """Artists ranked by distinct listeners, then plays, then name; top ``n``."""
-    rows = lines(log, ["userId", "page", "artist"], PLAY & F.col("artist").isNotNull()).where(UID.isNotNull())
-    per_user = rows.groupBy("artist", UID.alias("user_id")).agg(F.count(F.lit(1)).alias("plays"))
+    rows = lines(log, ["userId", "page", "artist"], is_play() & F.col("artist").isNotNull()).where(uid().isNotNull())
+    per_user = rows.groupBy("artist", uid().alias("user_id")).agg(F.count(F.lit(1)).alias("plays"))
     per_artist = per_user.groupBy("artist").agg(F.count(F.lit(1)).alias("listeners"),
                                                 F.sum("plays").cast("bigint").alias("plays"))
     order = [F.col("listeners").desc(), F.col("plays").desc(), F.col("artist").asc()]
@@ -101,8 +107,8 @@ def top_artists_by_listeners(log: DataFrame, n: int = 20) -> DataFrame:
 
 def inactivity_sessions(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Sessions rebuilt from event times: a gap of more than ``gap_ms`` starts one."""
-    rows = lines(log, ["ts", "userId", "page"], F.col("ts").isNotNull()).where(UID.isNotNull()) \
-        .select(UID.alias("user_id"), "ts", PLAY.alias("is_play"))
+    rows = lines(log, ["ts", "userId", "page"], F.col("ts").isNotNull()).where(uid().isNotNull()) \
+        .select(uid().alias("user_id"), "ts", is_play().alias("is_play"))
     tagged = sessionize(rows, ["user_id"], "ts", gap_ms)
     sessions = tagged.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("_end"), F.count(F.lit(1)).alias("events"), F.count_if("is_play").alias("plays"))
@@ -114,8 +120,8 @@ def user_level_history(log: DataFrame) -> DataFrame:
     """Each listener's level as validity intervals: one row per run of equal levels."""
     order = ["ts", "arrived_at", "src_file", "src_line"]
     rows = lines(log, ["ts", "userId", "level", "arrived_at"],
-                 F.col("ts").isNotNull() & F.col("level").isNotNull()).where(UID.isNotNull()) \
-        .select(UID.alias("user_id"), "level", *order)
+                 F.col("ts").isNotNull() & F.col("level").isNotNull()).where(uid().isNotNull()) \
+        .select(uid().alias("user_id"), "level", *order)
     prev = with_previous(rows, ["user_id"], order, ms_bucket("ts"), ["level"])
     marked = prev.withColumn("_start", F.when(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")),
                                               F.struct(*order)))
@@ -136,8 +142,8 @@ def upgrade_funnel(log: DataFrame) -> DataFrame:
     """Listeners who opened the upgrade page, then submitted, then played as paid."""
     pages = ["Upgrade", "Submit Upgrade", "NextSong"]
     rows = lines(log, ["ts", "userId", "page", "level"],
-                 F.col("ts").isNotNull() & F.col("page").isin(pages)).where(UID.isNotNull()) \
-        .select(UID.alias("user_id"), "ts", "page", "level")
+                 F.col("ts").isNotNull() & F.col("page").isin(pages)).where(uid().isNotNull()) \
+        .select(uid().alias("user_id"), "ts", "page", "level")
     viewed = rows.where(F.col("page") == "Upgrade").groupBy("user_id").agg(F.min("ts").alias("viewed_at"))
     submits = rows.where(F.col("page") == "Submit Upgrade").join(viewed, "user_id") \
         .where(F.col("ts") >= F.col("viewed_at")).groupBy("user_id").agg(F.min("ts").alias("submitted_at"))
@@ -156,8 +162,8 @@ def upgrade_funnel(log: DataFrame) -> DataFrame:
 def churned_users(log: DataFrame) -> DataFrame:
     """Listeners who confirmed a cancellation: when, their level then, how many
     plays came before and on how many UTC days they were active until then."""
-    rows = lines(log, ["ts", "userId", "page", "level"], F.col("ts").isNotNull()).where(UID.isNotNull()) \
-        .select(UID.alias("user_id"), "ts", "page", "level", *LINEAGE)
+    rows = lines(log, ["ts", "userId", "page", "level"], F.col("ts").isNotNull()).where(uid().isNotNull()) \
+        .select(uid().alias("user_id"), "ts", "page", "level", *LINEAGE)
     cancels = rows.where(F.col("page") == "Cancellation Confirmation").groupBy("user_id").agg(
         F.min("ts").alias("_at"), F.min_by("level", F.struct("ts", *LINEAGE)).alias("level"))
     history = rows.join(cancels.select("user_id", "_at"), "user_id", "left_semi") \
@@ -174,8 +180,8 @@ def churned_users(log: DataFrame) -> DataFrame:
 def next_song_transitions(log: DataFrame) -> DataFrame:
     """How often one track follows another within a listener's session."""
     rows = lines(log, ["userId", "sessionId", "itemInSession", "page", "song", "artist"],
-                 PLAY & F.col("song").isNotNull() & F.col("sessionId").isNotNull()).where(UID.isNotNull()) \
-        .select(UID.alias("user_id"), F.col("sessionId").alias("session_id"),
+                 is_play() & F.col("song").isNotNull() & F.col("sessionId").isNotNull()).where(uid().isNotNull()) \
+        .select(uid().alias("user_id"), F.col("sessionId").alias("session_id"),
                 F.col("itemInSession").alias("item"), "song", "artist", *LINEAGE)
     one = rows.groupBy("user_id", "session_id", "item").agg(
         F.min_by(F.struct("song", "artist"), F.struct(*LINEAGE)).alias("_t"))
@@ -190,7 +196,7 @@ def next_song_transitions(log: DataFrame) -> DataFrame:
 
 def plays_by_hour_weekday(log: DataFrame) -> DataFrame:
     """Plays per weekday (Monday = 0) and UTC hour, over every play with a time."""
-    rows = lines(log, ["ts", "page"], PLAY & F.col("ts").isNotNull())
+    rows = lines(log, ["ts", "page"], is_play() & F.col("ts").isNotNull())
     start = epoch_ms_to_timestamp("ts")
     return rows.groupBy(weekday_number(start, "mon0").alias("weekday"), F.hour(start).alias("hour")) \
         .agg(F.count(F.lit(1)).alias("plays"))

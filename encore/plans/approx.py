@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import whole_number
 from encore.operators.graph import connected_components
-from encore.plans.analytics import PLAY, lines
+from encore.plans.analytics import is_play, lines
 
 TRACK = "struct<song:string,artist:string>"
 
@@ -26,7 +26,7 @@ def approx_top_tracks(log: DataFrame, support: float = 0.002, max_items: int = 1
     ``0.75 * support`` of the plays are reported, so every track above the
     support is found and none far below it appears.
     """
-    rows = lines(log, ["page", "song", "artist"], PLAY & F.col("song").isNotNull())
+    rows = lines(log, ["page", "song", "artist"], is_play() & F.col("song").isNotNull())
     key = F.to_json(F.struct("song", "artist"))
     k = int(2 / support)
     summary = rows.select(key.alias("_key")).agg(
@@ -43,7 +43,7 @@ def approx_listeners_per_song(log: DataFrame, lg_k: int = 14) -> DataFrame:
 
     The sketch keeps exact lists for small groups and switches to ``2**lg_k``
     registers for large ones (relative error about 0.8% at lg_k = 14)."""
-    rows = lines(log, ["page", "song", "artist", "userId"], PLAY & F.col("song").isNotNull())
+    rows = lines(log, ["page", "song", "artist", "userId"], is_play() & F.col("song").isNotNull())
     per_track = rows.groupBy("song", "artist").agg(
         F.hll_sketch_agg(whole_number("userId"), lg_k).alias("_sketch"),
         F.count(F.lit(1)).alias("plays"))
@@ -54,7 +54,7 @@ def approx_listeners_per_song(log: DataFrame, lg_k: int = 14) -> DataFrame:
 def approx_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of played length per level; exact plays."""
     rows = lines(log, ["page", "length", "level"],
-                 PLAY & F.col("length").isNotNull() & F.col("level").isNotNull())
+                 is_play() & F.col("length").isNotNull() & F.col("level").isNotNull())
     q = rows.groupBy("level").agg(
         F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy).alias("_q"),
         F.count(F.lit(1)).alias("plays"))

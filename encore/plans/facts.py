@@ -72,13 +72,15 @@ def lookup_tracks(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return found.drop("_length")
 
 
-RELATIONAL_RULES = [
-    (F.col("ts").isNotNull(), "missing_start_time"),
-    (whole_number("userId").isNotNull(), "missing_user_id"),
-    (F.col("level").isNotNull(), "missing_level"),
-    (F.col("sessionId").isNotNull(), "missing_session_id"),
-    (F.col("song_id").isNotNull(), "no_track_match"),
-]
+def relational_rules() -> list:
+    """NOT NULL rules of the keyed fact, in the order they are checked."""
+    return [
+        (F.col("ts").isNotNull(), "missing_start_time"),
+        (whole_number("userId").isNotNull(), "missing_user_id"),
+        (F.col("level").isNotNull(), "missing_level"),
+        (F.col("sessionId").isNotNull(), "missing_session_id"),
+        (F.col("song_id").isNotNull(), "no_track_match"),
+    ]
 
 
 def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +90,7 @@ def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFram
     rejected with the first rule it fails.  Ids run 1..N.
     """
     looked = lookup_tracks(play_rows, catalog)
-    kept, rejected = reject_nulls(looked, RELATIONAL_RULES)
+    kept, rejected = reject_nulls(looked, relational_rules())
     rows = kept.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         whole_number("userId").cast("string").alias("user_id"), "level", "song_id", "artist_id",

@@ -20,7 +20,11 @@ from encore.sources.raw import LINEAGE, distinct_lines
 
 CONSOLIDATED = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level", "location",
                 "sessionId", "song", "userId"]
-ORDER = F.struct(F.col("src_file"), F.col("src_line"))
+
+
+def file_order():
+    """Export order of a row: file, then line."""
+    return F.struct(F.col("src_file"), F.col("src_line"))
 
 SESSION_KEY = ["session_id", "item_in_session"]
 USER_SESSION_KEY = ["user_id", "session_id", "item_in_session"]
@@ -50,7 +54,7 @@ def typed_events(events: DataFrame) -> DataFrame:
 
 
 def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns, ORDER.alias("_order"))
+    return df.select(*columns, file_order().alias("_order"))
 
 
 def sessions_rows(events: DataFrame) -> DataFrame:
