@@ -92,18 +92,21 @@ def run_hourly_loads(spark: SparkSession, root: str, runs: DataFrame | None = No
     in_windows = materialize(windows.attach_windows(plays, chosen.select("run_id", "window_start", "window_end")),
                              "hourly-plays")
     song_keys = facts.stage_song_keys(records)
-    fact = windows.hourly_fact(in_windows.drop("run_id", "window_start", "window_end"), song_keys, chosen)
+    fact = materialize(windows.hourly_fact(in_windows.drop("run_id", "window_start", "window_end"), song_keys,
+                                           chosen), "hourly-fact")
     paths = {"songplays": windows.append_batches(fact, f"{folder}/songplays")}
-    stored = spark.read.parquet(paths["songplays"])
+    # Dimensions and checks read the compact copy, not the many batch folders.
+    stored = fact.drop("load_window")
     dims = windows.pipeline_dimensions(in_windows, staged_songs, stored)
     for name, df in dims.items():
         paths[name] = sinks.write_parquet(df, f"{folder}/{name}")
     tables = {"songplays": stored, **{n: spark.read.parquet(p) for n, p in paths.items() if n != "songplays"}}
     report = quality_report(windows.keyed_names(tables), raw.quality_rules(spark, root))
+    paths["quality_report"] = sinks.write_parquet(report, f"{folder}/quality_report")
+    report = spark.read.parquet(paths["quality_report"])
     status = report.agg(F.count_if(~F.col("passed")).alias("failed_checks")).select(
         F.when(F.col("failed_checks") > 0, F.lit("failed")).otherwise(F.lit("passed")).alias("status"),
         "failed_checks")
-    paths["quality_report"] = sinks.write_parquet(report, f"{folder}/quality_report")
     run_log = chosen.crossJoin(F.broadcast(status))
     paths["run_log"] = sinks.write_parquet(run_log, f"{folder}/run_log")
     return paths
@@ -122,14 +125,18 @@ def fact_batch_reload(spark: SparkSession, root: str) -> DataFrame:
     folder = new_output_dir(spark, "fact-batches")
     records, log = raw.song_records(spark, root), raw.activity_log(spark, root)
     requested = raw.load_runs(spark, root).where(F.col("kind") == "hourly")
-    song_keys = materialize(facts.stage_song_keys(records), "song-keys")
-    plays = materialize(facts.play_lines(log, ["page", "song", "artist", "length", "ts", "userId", "level",
-                                               "sessionId", "location", "userAgent", *LINEAGE]), "plays")
+    song_keys = facts.stage_song_keys(records)
+    plays = facts.play_lines(log, ["page", "song", "artist", "length", "ts", "userId", "level",
+                                   "sessionId", "location", "userAgent", *LINEAGE])
+    fact = materialize(windows.hourly_fact(plays, song_keys, windows.latest_runs(requested, "hourly"))
+                       , "hourly-fact")
     path = f"{folder}/songplays"
-    # First attempts, then the retries: each retry rewrites only its window.
-    for attempt_filter in [F.col("attempt") == 1, F.col("attempt") > 1]:
-        batch_runs = windows.latest_runs(requested.where(attempt_filter), "hourly")
-        windows.append_batches(windows.hourly_fact(plays, song_keys, batch_runs), path)
+    # First attempts, then the retries: each retry rewrites only its own window.
+    firsts = requested.where(F.col("attempt") == 1).select("window_start").distinct()
+    retried = requested.where(F.col("attempt") > 1).select("window_start").distinct()
+    for done in [firsts, retried]:
+        windows.append_batches(fact.join(done.withColumnRenamed("window_start", "load_window"), "load_window",
+                                         "left_semi"), path)
     return spark.read.parquet(path).select("load_window", "playid", "start_time", "userid", "songid",
                                            "artistid", "sessionid")
 

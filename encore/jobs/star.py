@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore import sinks
 from encore.functions import exact_decimal
 from encore.operators.quality import quality_report
 from encore.plans import facts
@@ -192,8 +193,12 @@ def warehouse_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_from_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Time dimension of the set-wise load: one row per fact row, Sunday = 0."""
-    return _warehouse(spark, root).time
+    """Time dimension of the set-wise load: one row per fact row, Sunday = 0.
+
+    Built in one plan from the staged inputs, without storing the star."""
+    staged_songs = stage_songs(raw.song_records(spark, root))
+    staged_events = stage_events(raw.activity_log(spark, root))
+    return builds.warehouse_star(staged_songs, staged_events).time
 
 
 def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
@@ -205,11 +210,12 @@ def lake_star_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def month_partition_read(spark: SparkSession, root: str, year: int = 2024, month: int = 3) -> DataFrame:
-    """Build the lake, then read one year-month of its fact, listing and reading
-    only that partition's folder."""
-    folder = new_output_dir(spark, "lake")
-    paths = builds.lake_star(raw.song_records(spark, root), raw.activity_log(spark, root), folder)
-    return builds.read_lake_fact(spark, paths["songplays"], year, month)
+    """Write the lake fact partitioned by (year, month), then read one
+    year-month back, listing and reading only that partition's folder."""
+    folder = new_output_dir(spark, "lake-fact")
+    fact = facts.lake_fact(raw.activity_log(spark, root), raw.song_records(spark, root))
+    path = sinks.write_once(fact, f"{folder}/songplays", builds.LAKE_LAYOUT["songplays"])
+    return builds.read_lake_fact(spark, path, year, month)
 
 
 def song_record_staging(spark: SparkSession, root: str) -> DataFrame:

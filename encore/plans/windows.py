@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore import sinks
 from encore.functions import whole_number
 from encore.operators.merge import insert_if_absent, last_per_key, upsert
 from encore.operators.sequence import HOUR_MS
@@ -65,7 +66,7 @@ def with_batch_partition(fact: DataFrame) -> DataFrame:
 def append_batches(fact: DataFrame, path: str) -> str:
     """Write fact batches partitioned by (year, month, batch); with dynamic
     overwrite a batch written again replaces only its own folder."""
-    (with_batch_partition(fact).repartition("year", "month", "batch").write
+    (sinks.spread_for_write(with_batch_partition(fact), ["year", "month", "batch"]).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "batch").parquet(path))
     return path

@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _spread(df: DataFrame, by: Sequence[str], salts: int) -> DataFrame:
-    """Group rows of one partition value into few tasks, but spread a hot value
-    over ``salts`` tasks so that no single task writes a huge partition."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    return df.repartition(*[F.col(c) for c in by], salt)
-
-
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      salts: int = 8) -> str:
+def spread_for_write(df: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    Rows are range-partitioned on the partition columns followed by a hash of
+    the whole row, into an explicit number of tasks: each folder is written by
+    one task or a few neighbouring ones, a hot partition value is split across
+    several tasks, and adaptive execution cannot merge the tasks into one that
+    would then write every folder alone.
+    """
+    n = tasks or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                     df.sparkSession.sparkContext.defaultParallelism)
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(n, *[F.col(c) for c in by], row_hash)
+
+
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> str:
     """Replace a Parquet table laid out in folders by the ``by`` columns."""
-    (_spread(df, by, salts).write.partitionBy(*by).mode(mode)
+    (spread_for_write(df, by).write.partitionBy(*by).mode(mode)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
     return path
 
@@ -33,9 +40,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_once(df: DataFrame, path: str, by: Sequence[str] = (), salts: int = 8) -> str:
+def write_once(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
     """Write a table that must not exist yet; an existing folder is refused."""
-    writer = (_spread(df, by, salts) if by else df).write.mode("errorifexists")
+    writer = (spread_for_write(df, by) if by else df).write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(*by)
     writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
