@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore import sinks
 from encore.functions import exact_decimal
 from encore.operators.quality import quality_report
+from encore.plans import dimensions as dims
 from encore.plans import facts
 from encore.plans import star as builds
 from encore.plans.staging import stage_events, stage_songs
@@ -198,7 +199,7 @@ def time_from_fact(spark: SparkSession, root: str) -> DataFrame:
     Built in one plan from the staged inputs, without storing the star."""
     staged_songs = stage_songs(raw.song_records(spark, root))
     staged_events = stage_events(raw.activity_log(spark, root))
-    return builds.warehouse_star(staged_songs, staged_events).time
+    return dims.time_from_fact(builds.warehouse_star(staged_songs, staged_events).songplays, "sun0")
 
 
 def lake_star_build(spark: SparkSession, root: str) -> DataFrame:

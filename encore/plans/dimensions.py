@@ -123,10 +123,10 @@ def time_from_plays(log: DataFrame, convention: str = "mon0", start: int = 1) ->
     return keyed.select(*TIME_COLUMNS)
 
 
-def time_from_fact(fact: DataFrame, convention: str = "sun0", start: int = 0,
-                   row_key: list[str] | None = None) -> DataFrame:
-    """One calendar row per fact row, so it inherits the fact's repeats and losses."""
-    key = row_key or ["songplay_id"]
-    rows = fact.select(*calendar_row("start_time", convention), *key)
-    keyed = surrogate_key(rows, "time_id", ["start_time", *key], start=start, bucket=hour_bucket("start_time"))
-    return keyed.select(*TIME_COLUMNS)
+def time_from_fact(fact: DataFrame, convention: str = "sun0", id_column: str = "songplay_id") -> DataFrame:
+    """One calendar row per fact row, so it inherits the fact's repeats and losses.
+
+    The fact's own dense ids already number its rows once each, so they serve
+    as time ids and no second numbering pass is needed."""
+    rows = fact.select(F.col(id_column).alias("time_id"), *calendar_row("start_time", convention))
+    return rows.select(*TIME_COLUMNS)
