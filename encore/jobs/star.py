@@ -286,3 +286,21 @@ fact AS (
 LAKE_STAR_BUILD_SQL = "WITH " + _LAKE_SQL.strip() + "\nSELECT * FROM fact"
 
 MONTH_PARTITION_READ_SQL = "WITH " + _LAKE_SQL.strip() + "\nSELECT * FROM fact WHERE year = 2024 AND month = 3"
+
+
+def build_star(spark: SparkSession, root: str, profile: str = "relational") -> dict[str, str]:
+    """Build one star-schema variant from the raw inputs into a fresh folder.
+
+    ``relational``: keyed dimensions and exactly matched plays with rejects;
+    ``warehouse``: staged inputs, distinct dimensions, plays matched on artist;
+    ``lake``: partitioned Parquet folders, plays matched on title."""
+    if profile == "relational":
+        return relational_star_build(spark, root)
+    folder = new_output_dir(spark, f"{profile}-star")
+    records, log = raw.song_records(spark, root), raw.activity_log(spark, root)
+    if profile == "warehouse":
+        staged_songs, staged_events = builds.stage_warehouse(records, log, folder)
+        return builds.write_star(builds.warehouse_star(staged_songs, staged_events), folder)
+    if profile == "lake":
+        return builds.lake_star(records, log, folder)
+    raise ValueError(f"unknown star profile {profile!r}")

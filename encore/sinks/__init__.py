@@ -96,3 +96,19 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000, mo
     connection per task, instead of one statement per row."""
     props = {"batchsize": str(batch_size), **(properties or {})}
     df.write.mode(mode).jdbc(url, table, properties=props)
+
+
+def reset_tables(spark, namespace: str, specs: dict[str, str], folder: str) -> dict[str, str]:
+    """Drop and recreate a namespace's tables, empty and typed; safe to repeat.
+
+    Each table is an external Parquet table at ``folder/<name>``; ``specs``
+    maps table names to DDL column lists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    paths = {}
+    for name, ddl in specs.items():
+        qualified = f"`{namespace}`.`{name}`"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        paths[name] = f"{folder}/{name}"
+        spark.createDataFrame([], ddl).write.mode("overwrite").parquet(paths[name])
+        spark.catalog.createTable(f"{namespace}.{name}", path=paths[name], source="parquet")
+    return paths
