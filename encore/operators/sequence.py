@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import materialize
+
 # Default bucket width for epoch-millisecond orders: one hour.
 HOUR_MS = 3_600_000
 
@@ -68,7 +70,8 @@ def sessionize(df: DataFrame, key: Sequence[str], ts_ms: str, gap_ms: int, out:
     previous row's by more than ``gap_ms``; rows with equal times stay together.
     """
     bucket = ms_bucket(ts_ms, bucket_ms)
-    prev = with_previous(df, key, [ts_ms], bucket, [ts_ms], prefix="_prev_")
+    # The marked rows feed two branches below; store them once.
+    prev = materialize(with_previous(df, key, [ts_ms], bucket, [ts_ms], prefix="_prev_"), "sessionize")
     marked = prev.withColumn("_start", F.when(F.col("_prev_" + ts_ms).isNull()
                                               | (F.col(ts_ms) - F.col("_prev_" + ts_ms) > gap_ms),
                                               F.col(ts_ms)))

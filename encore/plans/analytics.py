@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import epoch_ms_to_timestamp, utc_day, weekday_number, whole_number
 from encore.operators.sequence import ms_bucket, running_max, sessionize, with_previous
+from encore.session import materialize
 from encore.sources.raw import LINEAGE, distinct_lines
 
 def is_play():
@@ -109,7 +110,8 @@ def inactivity_sessions(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Sessions rebuilt from event times: a gap of more than ``gap_ms`` starts one."""
     rows = lines(log, ["ts", "userId", "page"], F.col("ts").isNotNull()).where(uid().isNotNull()) \
         .select(uid().alias("user_id"), "ts", is_play().alias("is_play"))
-    tagged = sessionize(rows, ["user_id"], "ts", gap_ms)
+    # The windows below read their input in several branches; parse it once.
+    tagged = sessionize(materialize(rows, "activity"), ["user_id"], "ts", gap_ms)
     sessions = tagged.groupBy("user_id", "session_start").agg(
         F.max("ts").alias("_end"), F.count(F.lit(1)).alias("events"), F.count_if("is_play").alias("plays"))
     return sessions.select("user_id", epoch_ms_to_timestamp("session_start").alias("session_start"),
@@ -122,12 +124,13 @@ def user_level_history(log: DataFrame) -> DataFrame:
     rows = lines(log, ["ts", "userId", "level", "arrived_at"],
                  F.col("ts").isNotNull() & F.col("level").isNotNull()).where(uid().isNotNull()) \
         .select(uid().alias("user_id"), "level", *order)
-    prev = with_previous(rows, ["user_id"], order, ms_bucket("ts"), ["level"])
+    prev = materialize(with_previous(materialize(rows, "levels"), ["user_id"], order, ms_bucket("ts"), ["level"]),
+                       "level-changes")
     marked = prev.withColumn("_start", F.when(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level")),
                                               F.struct(*order)))
     runs = running_max(marked, ["user_id"], order, ms_bucket("ts"), "_start", "_run")
-    per_run = runs.groupBy("user_id", "_run").agg(F.first("level").alias("level"),
-                                                  F.count(F.lit(1)).alias("events"))
+    per_run = materialize(runs.groupBy("user_id", "_run").agg(F.first("level").alias("level"),
+                                                              F.count(F.lit(1)).alias("events")), "level-runs")
     per_run = per_run.select("user_id", "level", "events", "_run", F.col("_run.ts").alias("_from"))
     # Each run ends where the following run starts: link every run to its predecessor.
     prev = with_previous(per_run, ["user_id"], ["_run"], ms_bucket("_from"), ["_run"])
@@ -166,8 +169,7 @@ def churned_users(log: DataFrame) -> DataFrame:
         .select(uid().alias("user_id"), "ts", "page", "level", *LINEAGE)
     cancels = rows.where(F.col("page") == "Cancellation Confirmation").groupBy("user_id").agg(
         F.min("ts").alias("_at"), F.min_by("level", F.struct("ts", *LINEAGE)).alias("level"))
-    history = rows.join(cancels.select("user_id", "_at"), "user_id", "left_semi") \
-        .join(cancels.select("user_id", "_at"), "user_id")
+    history = rows.join(cancels.select("user_id", "_at"), "user_id")
     per_user = history.where(F.col("ts") <= F.col("_at")).groupBy("user_id").agg(
         F.count_if((F.col("page") == "NextSong") & (F.col("ts") < F.col("_at"))).alias("plays_before"),
         F.count_distinct(utc_day("ts")).alias("active_days"))
@@ -185,7 +187,7 @@ def next_song_transitions(log: DataFrame) -> DataFrame:
                 F.col("itemInSession").alias("item"), "song", "artist", *LINEAGE)
     one = rows.groupBy("user_id", "session_id", "item").agg(
         F.min_by(F.struct("song", "artist"), F.struct(*LINEAGE)).alias("_t"))
-    one = one.select("user_id", "session_id", "item", "_t.song", "_t.artist")
+    one = materialize(one.select("user_id", "session_id", "item", "_t.song", "_t.artist"), "session-plays")
     prev = with_previous(one, ["user_id", "session_id"], ["item"], F.floor(F.col("item") / 1000),
                          ["song", "artist"])
     return prev.where(F.col("prev_song").isNotNull()).groupBy(
