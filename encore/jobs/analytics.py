@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import analytics
+from encore.plans import analytics, cohorts
 from encore.sources import raw
 
 _LINES = "(SELECT DISTINCT ON (src_file, src_line) * FROM activity_log)"
@@ -204,3 +204,21 @@ def page_value_counts(spark: SparkSession, root: str) -> DataFrame:
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """How late log lines land, per UTC day."""
     return analytics.late_event_report(_log(spark, root))
+
+
+LISTENER_RETENTION_COHORTS_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT {_UID} AS user_id, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week
+  FROM {_LINES} WHERE page = 'NextSong' AND ts IS NOT NULL AND {_UID} IS NOT NULL),
+f AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY 1),
+c AS (SELECT f.cohort_week, CAST(datediff('day', f.cohort_week, a.week) / 7 AS INTEGER) AS weeks_since,
+        count(*) AS listeners FROM a JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT c.cohort_week, c.weeks_since, c.listeners, s.listeners AS cohort_size,
+  c.listeners / s.listeners AS retention
+FROM c JOIN c s ON s.cohort_week = c.cohort_week AND s.weeks_since = 0
+"""
+
+
+def listener_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly listener cohorts and how many of them keep playing."""
+    return cohorts.listener_retention_cohorts(_log(spark, root))

@@ -12,7 +12,7 @@ from encore.plans import dimensions as dims
 from encore.plans import facts
 from encore.plans import star as builds
 from encore.plans.staging import stage_events, stage_songs
-from encore.session import new_output_dir
+from encore.session import materialize, new_output_dir
 from encore.sources import raw
 from encore.sources.raw import LINEAGE
 
@@ -107,9 +107,13 @@ def relational_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 def songplay_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Plays refused by the keyed load, stored beside its fact, with the first
-    constraint each one breaks."""
-    paths = relational_star_build(spark, root)
-    return spark.read.parquet(paths["rejects"])
+    constraint each one breaks.  Only the fact and its rejects are written."""
+    records, log = raw.song_records(spark, root), raw.activity_log(spark, root)
+    play_rows = materialize(facts.play_lines(log), "relational-plays")
+    fact, rejects = facts.songplays_strict(play_rows, facts.track_catalog(records))
+    folder = new_output_dir(spark, "relational-fact")
+    sinks.write_parquet(fact.drop(*LINEAGE), f"{folder}/songplays")
+    return spark.read.parquet(sinks.write_parquet(rejects, f"{folder}/songplay_rejects"))
 
 
 def play_track_lookup(spark: SparkSession, root: str) -> DataFrame:
