@@ -6,6 +6,7 @@ from encore.functions.columns import (
     arrival_order,
     blank_to_null,
     calendar_parts,
+    cast_value,
     epoch_ms_to_second,
     epoch_ms_to_timestamp,
     exact_decimal,

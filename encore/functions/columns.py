@@ -78,6 +78,12 @@ def whole_number(c: ColumnOrName, allow_fraction_zero: bool = False) -> Column:
     return F.when(c.rlike(pattern), digits.try_cast("decimal(38,0)").try_cast("int"))
 
 
+def cast_value(c: ColumnOrName, type_name: str) -> Column:
+    """Convert a value to ``type_name``; a value that does not convert is NULL
+    instead of failing the job (numbers to float, ids to text, and so on)."""
+    return _col(c).try_cast(type_name)
+
+
 def exact_decimal(c: ColumnOrName, scale: int = 5) -> Column:
     """A floating value as an exact decimal with ``scale`` decimals."""
     return _col(c).cast(f"decimal(18,{scale})")

@@ -14,6 +14,7 @@ from encore.operators.keys import hour_bucket, surrogate_key
 from encore.operators.merge import upsert
 from encore.plans import dimensions as dims
 from encore.plans import facts
+from encore.session import materialize
 from encore.sources.raw import LINEAGE, LOG_FIELDS, distinct_lines
 
 # Schema of a landed activity-log line.
@@ -102,8 +103,12 @@ def fact_handler(catalog: DataFrame, out: str) -> Callable[[DataFrame, int], Non
 
 def ingest_log_stream(spark: SparkSession, landing: str, catalog: DataFrame, out: str, checkpoint: str,
                       max_files: int | None = None) -> None:
-    """Load newly landed log files into the fact and time tables."""
-    run_available(log_stream(spark, landing, max_files), fact_handler(catalog, out), checkpoint)
+    """Load newly landed log files into the fact and time tables.
+
+    The catalog is read whole once per run and stored, so every micro-batch
+    joins against the same small table instead of recomputing it."""
+    stored = materialize(catalog, "stream-catalog")
+    run_available(log_stream(spark, landing, max_files), fact_handler(stored, out), checkpoint)
 
 
 # --- users upsert ------------------------------------------------------------

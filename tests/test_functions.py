@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from encore.functions import (
-    blank_to_null, calendar_parts, epoch_ms_to_second, epoch_ms_to_timestamp, hash_key, round_to_scale,
+    blank_to_null, calendar_parts, cast_value, epoch_ms_to_second, epoch_ms_to_timestamp, hash_key, round_to_scale,
     truncate_to_width, weekday_number, whole_number,
 )
 from encore.operators.merge import first_per_key, insert_if_absent, last_per_key, upsert
@@ -109,3 +109,8 @@ def test_duplicate_and_orphan_keys(spark):
     parent = spark.createDataFrame([("a",)], "k string")
     assert [(r.k, r.rows) for r in duplicate_keys(child, ["k"]).collect()] == [("a", 2)]
     assert [r.k for r in orphan_keys(child, parent, "k").collect()] == ["b"]
+
+
+def test_cast_value_turns_bad_text_into_null(spark):
+    df = spark.createDataFrame([("26",), ("26.0",), ("",), ("x",)], "v string")
+    assert [r.out for r in df.select(cast_value("v", "int").alias("out")).collect()] == [26, None, None, None]
