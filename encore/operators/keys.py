@@ -23,7 +23,7 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[str], start: int = 1
     sum over the per-bucket counts (a small table: one row per bucket) gives each
     bucket its offset.
 
-    ``bucket`` should be monotone in ``order`` (for example the hour of a leading
+    ``bucket`` should be monotone in ``order`` (for example the minute of a leading
     timestamp); ids then follow ``order`` exactly, as a global row number would.
     Without it rows are hashed on ``order`` into ``splits`` buckets and ids are
     dense and repeatable but not ordered.  Give ``order`` columns that identify a
@@ -44,7 +44,11 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[str], start: int = 1
     return numbered.drop("_bucket", "_offset")
 
 
-def hour_bucket(ts: str | Column) -> Column:
-    """An integer that grows with a zone-less timestamp, one value per hour."""
+def minute_bucket(ts: str | Column) -> Column:
+    """An integer that grows with a zone-less timestamp, one value per minute.
+
+    Used to split ordered numbering: even a very busy hour is spread over
+    sixty buckets, while the per-bucket offset table stays small (one row per
+    minute of the data's time span)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return (F.year(c) * 400 + F.dayofyear(c)) * 24 + F.hour(c)
+    return ((F.year(c) * 400 + F.dayofyear(c)) * 24 + F.hour(c)) * 60 + F.minute(c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions import (
     arrival_order, calendar_parts, epoch_ms_to_timestamp, exact_decimal, weekday_number, whole_number,
 )
-from encore.operators.keys import hour_bucket, surrogate_key
+from encore.operators.keys import minute_bucket, surrogate_key
 from encore.operators.merge import first_per_key, last_per_key
 from encore.sources.raw import distinct_lines, plays
 
@@ -119,7 +119,7 @@ def time_from_plays(log: DataFrame, convention: str = "mon0", start: int = 1) ->
     timed = lines.select(epoch_ms_to_timestamp("ts").alias("start_time"), "src_file", "src_line")
     rows = timed.select(*calendar_row("start_time", convention), "src_file", "src_line")
     keyed = surrogate_key(rows, "time_id", ["start_time", "src_file", "src_line"], start=start,
-                          bucket=hour_bucket("start_time"))
+                          bucket=minute_bucket("start_time"))
     return keyed.select(*TIME_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from encore.functions import (
     calendar_parts, epoch_ms_to_second, epoch_ms_to_timestamp, exact_decimal, hash_key, round_to_scale,
     whole_number,
 )
-from encore.operators.keys import hour_bucket, surrogate_key
+from encore.operators.keys import minute_bucket, surrogate_key
 from encore.operators.matching import join_on, lookup_one
 from encore.operators.quality import reject_nulls
 from encore.plans.dimensions import artists_first, songs_distinct, songs_first
@@ -96,7 +96,8 @@ def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFram
         whole_number("userId").cast("string").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").cast("string").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), *LINEAGE)
-    fact = surrogate_key(rows, "songplay_id", ["start_time", *LINEAGE], start=1, bucket=hour_bucket("start_time")).select(*FACT_COLUMNS, *LINEAGE)
+    fact = surrogate_key(rows, "songplay_id", ["start_time", *LINEAGE], start=1,
+                         bucket=minute_bucket("start_time")).select(*FACT_COLUMNS, *LINEAGE)
     return fact, rejected.select(*LINEAGE, "reason")
 
 
@@ -121,7 +122,7 @@ def songplays_by_artist(staged_events: DataFrame, staged_songs: DataFrame) -> Da
     required = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id"]
     rows = rows.dropna(subset=required)
     keyed = surrogate_key(rows, "songplay_id", ["start_time", "_play_file", "_play_line", "_song_file", "_song_line"],
-                          start=0, bucket=hour_bucket("start_time"))
+                          start=0, bucket=minute_bucket("start_time"))
     return keyed.select(*FACT_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions import epoch_ms_to_timestamp, whole_number
-from encore.operators.keys import hour_bucket, surrogate_key
+from encore.operators.keys import minute_bucket, surrogate_key
 from encore.operators.merge import upsert
 from encore.plans import dimensions as dims
 from encore.plans import facts
@@ -94,7 +94,7 @@ def fact_handler(catalog: DataFrame, out: str) -> Callable[[DataFrame, int], Non
         timed = play_rows.where(F.col("ts").isNotNull()).select(
             epoch_ms_to_timestamp("ts").alias("start_time"), *LINEAGE)
         time = surrogate_key(timed.select(*dims.calendar_row("start_time", "mon0"), *LINEAGE), "time_id",
-                             ["start_time", *LINEAGE], start=1, bucket=hour_bucket("start_time"))
+                             ["start_time", *LINEAGE], start=1, bucket=minute_bucket("start_time"))
         _write_batch(time.withColumn("time_id", F.col("time_id") + F.lit(base)).drop(*LINEAGE),
                      f"{out}/time", batch_id)
 

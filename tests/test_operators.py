@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from encore.operators.graph import connected_components
-from encore.operators.keys import hour_bucket, surrogate_key
+from encore.operators.keys import minute_bucket, surrogate_key
 from encore.operators.sequence import ms_bucket, sessionize, with_previous
 
 
@@ -50,7 +50,7 @@ def test_surrogate_key_is_dense_and_ordered(spark):
     rows = [(f"f{i % 7}", i, i * 1_000_000) for i in range(500)]
     df = spark.createDataFrame(rows, "src_file string, src_line int, ms long") \
         .withColumn("t", F.timestamp_millis("ms").cast("timestamp_ntz"))
-    ordered = surrogate_key(df, "id", ["t", "src_file", "src_line"], start=1, bucket=hour_bucket("t"))
+    ordered = surrogate_key(df, "id", ["t", "src_file", "src_line"], start=1, bucket=minute_bucket("t"))
     got = [r.src_line for r in ordered.orderBy("id").collect()]
     assert got == list(range(500))
     hashed = surrogate_key(df, "id", ["src_file", "src_line"], start=0)
