@@ -115,7 +115,7 @@ def run_hourly_loads(spark: SparkSession, root: str, runs: DataFrame | None = No
 def hourly_star_load(spark: SparkSession, root: str) -> DataFrame:
     """Run every requested hourly load; returns the final fact as stored."""
     paths = run_hourly_loads(spark, root)
-    return spark.read.parquet(paths["songplays"]).select(
+    return windows.read_batches(spark, paths["songplays"]).select(
         "playid", "start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent")
 
 
@@ -137,8 +137,8 @@ def fact_batch_reload(spark: SparkSession, root: str) -> DataFrame:
     for done in [firsts, retried]:
         windows.append_batches(fact.join(done.withColumnRenamed("window_start", "load_window"), "load_window",
                                          "left_semi"), path)
-    return spark.read.parquet(path).select("load_window", "playid", "start_time", "userid", "songid",
-                                           "artistid", "sessionid")
+    return windows.read_batches(spark, path).select("load_window", "playid", "start_time", "userid", "songid",
+                                                    "artistid", "sessionid")
 
 
 def dimension_merge_load(spark: SparkSession, root: str, days_per_batch: int = 7) -> DataFrame:
@@ -178,5 +178,7 @@ def interval_backfill(spark: SparkSession, root: str) -> DataFrame:
         F.date_format("window_start", "yyyyMMddHHmm").alias("window"))
     (staged.repartition("window").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window").parquet(f"{folder}/staging_events"))
-    return spark.read.parquet(f"{folder}/staging_events").select(
+    stored = ("run_id bigint, src_file string, src_line int, start_time timestamp_ntz, page string, user_id int, "
+              "session_id int, window string")
+    return spark.read.schema(stored).parquet(f"{folder}/staging_events").select(
         "run_id", *LINEAGE, "start_time", "page", "user_id", "session_id")

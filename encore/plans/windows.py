@@ -55,6 +55,18 @@ def hourly_fact(play_rows: DataFrame, song_keys: DataFrame, windows: DataFrame)
     return fact.withColumnRenamed("_keep_load_window", "load_window").select(*HOURLY_COLUMNS)
 
 
+# Stored layout of the batch-partitioned fact (partition columns last).
+BATCH_FACT_SCHEMA = (
+    "load_window timestamp, playid string, start_time timestamp_ntz, userid int, level string, songid string, "
+    "artistid string, sessionid int, location string, user_agent string, year int, month int, batch string"
+)
+
+
+def read_batches(spark, path: str) -> DataFrame:
+    """The batch-partitioned fact; typed even when no window had any play."""
+    return spark.read.schema(BATCH_FACT_SCHEMA).parquet(path)
+
+
 def with_batch_partition(fact: DataFrame) -> DataFrame:
     """Partition columns for the fact: year and month of the window, and the batch."""
     return fact.withColumns({
