@@ -14,6 +14,7 @@ from encore.functions.columns import (
     is_blank,
     nan_to_null,
     round_to_scale,
+    timestamp_text,
     truncate_to_width,
     utc_day,
     weekday_number,

@@ -126,13 +126,24 @@ def truncate_to_width(c: ColumnOrName, width: int = 256) -> Column:
     return F.when(F.octet_length(c) <= width, c).otherwise(F.coalesce(*prefixes))
 
 
+def timestamp_text(c: ColumnOrName, millis: bool = False) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` (with ``.SSS`` when
+    ``millis``), rendered without any time-zone conversion, so wall-clock times
+    inside a daylight-saving gap of the session zone are kept as they are."""
+    c = _col(c)
+    seconds = F.substring(c.cast("string"), 1, 19)
+    if not millis:
+        return seconds
+    ms = (F.date_part(F.lit("SECOND"), c) * 1000).cast("int") % 1000
+    return F.when(c.isNotNull(), F.concat(seconds, F.lit("."), F.lpad(ms.cast("string"), 3, "0")))
+
+
 def hash_key(session: ColumnOrName, start_time: ColumnOrName) -> Column:
     """Lower-case hex md5 of the session id text followed by the start time text.
 
     The time is rendered as ``yyyy-MM-dd HH:mm:ss``; NULL in either gives NULL.
     """
-    text = F.concat(_col(session).cast("string"), F.date_format(_col(start_time), "yyyy-MM-dd HH:mm:ss"))
-    return F.md5(text)
+    return F.md5(F.concat(_col(session).cast("string"), timestamp_text(start_time)))
 
 
 def arrival_order(*cols: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions import whole_number
+from encore.functions import timestamp_text, whole_number
 from encore.operators.quality import duplicate_keys
 from encore.sources.raw import LINEAGE, LOG_FIELDS, distinct_lines
 
@@ -58,7 +58,7 @@ def duplicate_key_report(users: DataFrame, songs: DataFrame, artists: DataFrame,
         ("users", users, F.col("user_id").cast("string")),
         ("songs", songs, F.col("song_id")),
         ("artists", artists, F.col("artist_id")),
-        ("time", time, F.date_format("start_time", "yyyy-MM-dd HH:mm:ss.SSS")),
+        ("time", time, timestamp_text("start_time", millis=True)),
     ]
     parts = [duplicate_keys(df.select(key.alias("key_value")), ["key_value"])
              .select(F.lit(name).alias("table_name"), "key_value", "rows") for name, df, key in checks]

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from encore.functions import (
-    blank_to_null, calendar_parts, cast_value, epoch_ms_to_second, epoch_ms_to_timestamp, hash_key, round_to_scale,
+    blank_to_null, calendar_parts, cast_value, timestamp_text, epoch_ms_to_second, epoch_ms_to_timestamp, hash_key, round_to_scale,
     truncate_to_width, weekday_number, whole_number,
 )
 from encore.operators.merge import first_per_key, insert_if_absent, last_per_key, upsert
@@ -114,3 +114,20 @@ def test_duplicate_and_orphan_keys(spark):
 def test_cast_value_turns_bad_text_into_null(spark):
     df = spark.createDataFrame([("26",), ("26.0",), ("",), ("x",)], "v string")
     assert [r.out for r in df.select(cast_value("v", "int").alias("out")).collect()] == [26, None, None, None]
+
+
+def test_zone_less_text_and_parts_inside_a_daylight_saving_gap(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        # 02:30:05.070 on 2024-03-10 does not exist in that zone's local time
+        df = spark.createDataFrame([(12, 1710037805070)], "s int, ts long")
+        start = epoch_ms_to_timestamp("ts")
+        row = df.select(timestamp_text(start, millis=True).alias("text"), F.hour(start).alias("hour"),
+                        hash_key("s", epoch_ms_to_second("ts")).alias("key")).first()
+        assert row.text == "2024-03-10 02:30:05.070" and row.hour == 2
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = df.select(hash_key("s", epoch_ms_to_second("ts")).alias("key")).first().key
+        assert row.key == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
