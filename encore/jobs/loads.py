@@ -175,7 +175,7 @@ def interval_backfill(spark: SparkSession, root: str) -> DataFrame:
     staged = windows.attach_windows(lines, runs).select(
         "run_id", *LINEAGE, epoch_ms_to_timestamp("ts").alias("start_time"), "page",
         whole_number("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
-        F.date_format("window_start", "yyyyMMddHHmm").alias("window"))
+        F.floor(F.unix_millis("window_start") / 60_000).cast("string").alias("window"))
     (staged.repartition("window").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window").parquet(f"{folder}/staging_events"))
     stored = ("run_id bigint, src_file string, src_line int, start_time timestamp_ntz, page string, user_id int, "

@@ -15,7 +15,8 @@ def listener_retention_cohorts(log: DataFrame) -> DataFrame:
 
     Weeks start on Monday (UTC).  Each listener is reduced to distinct active
     weeks first, so a heavy listener adds one row per week to the shuffle."""
-    week = F.date_trunc("week", epoch_ms_to_timestamp("ts")).cast("timestamp_ntz").cast("date")
+    day = F.to_date(epoch_ms_to_timestamp("ts"))
+    week = F.date_sub(day, F.weekday(day))
     rows = lines(log, ["ts", "userId", "page"], is_play() & F.col("ts").isNotNull()).where(uid().isNotNull())
     active = rows.select(uid().alias("user_id"), week.alias("week")).distinct()
     first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))

@@ -71,7 +71,8 @@ def with_batch_partition(fact: DataFrame) -> DataFrame:
     """Partition columns for the fact: year and month of the window, and the batch."""
     return fact.withColumns({
         "year": F.year("load_window"), "month": F.month("load_window"),
-        "batch": F.date_format("load_window", "yyyyMMddHHmm"),
+        # Minutes since the epoch: unique per window in every session time zone.
+        "batch": F.floor(F.unix_millis("load_window") / 60_000).cast("string"),
     })
 
 
