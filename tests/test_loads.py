@@ -42,3 +42,15 @@ def test_retry_replaces_only_its_batch(spark, small_root):
     after = windows.read_batches(spark, path)
     assert after.count() == before
     assert after.select("batch").distinct().count() == fact.select("load_window").distinct().count()
+
+
+def test_repeated_catalog_batch_changes_nothing(spark, small_root):
+    from encore.jobs import increments
+
+    records = raw.distinct_lines(raw.song_records(spark, small_root))
+    songs = spark.createDataFrame([], increments.SONGS_SCHEMA)
+    artists = spark.createDataFrame([], increments.ARTISTS_SCHEMA)
+    once = increments.merge_catalog(songs, artists, records)
+    twice = increments.merge_catalog(*once, records)
+    for a, b in zip(once, twice):
+        assert sorted(a.collect()) == sorted(b.collect())
