@@ -10,7 +10,7 @@ from encore import sinks
 from encore.functions import epoch_ms_to_timestamp, whole_number
 from encore.operators.quality import quality_report
 from encore.plans import facts, windows
-from encore.plans.staging import stage_events, stage_songs
+from encore.plans.staging import stage_songs
 from encore.session import materialize, new_output_dir
 from encore.sources import raw
 from encore.sources.raw import LINEAGE
