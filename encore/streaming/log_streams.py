@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,6 +65,20 @@ def previous_version(spark: SparkSession, path: str, before: int, schema: str) -
     return versions.where(F.col("batch") == newest).drop("batch")
 
 
+def persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Keep a micro-batch cached while a handler writes several outputs from
+    it, so its files are read once; the cache is released afterwards."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -108,7 +123,7 @@ def ingest_log_stream(spark: SparkSession, landing: str, catalog: DataFrame, out
     The catalog is read whole once per run and stored, so every micro-batch
     joins against the same small table instead of recomputing it."""
     stored = materialize(catalog, "stream-catalog")
-    run_available(log_stream(spark, landing, max_files), fact_handler(stored, out), checkpoint)
+    run_available(log_stream(spark, landing, max_files), persisted(fact_handler(stored, out)), checkpoint)
 
 
 # --- users upsert ------------------------------------------------------------
@@ -194,7 +209,7 @@ def hourly_handler(out: str, late_ms: int = 3_600_000) -> Callable[[DataFrame, i
 
 def count_hourly_plays(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        max_files: int | None = None) -> None:
-    run_available(log_stream(spark, landing, max_files), hourly_handler(out), checkpoint)
+    run_available(log_stream(spark, landing, max_files), persisted(hourly_handler(out)), checkpoint)
 
 
 def hourly_result(spark: SparkSession, out: str) -> DataFrame:
@@ -246,7 +261,7 @@ def dedup_handler(out: str, horizon_ms: int = 2 * 86_400_000) -> Callable[[DataF
 
 def dedup_events_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         max_files: int | None = None) -> None:
-    run_available(log_stream(spark, landing, max_files), dedup_handler(out), checkpoint)
+    run_available(log_stream(spark, landing, max_files), persisted(dedup_handler(out)), checkpoint)
 
 
 def ingested_fact(spark: SparkSession, out: str) -> DataFrame:
