@@ -56,3 +56,12 @@ def test_quality_report_and_gate(spark):
     except QualityCheckFailed:
         pass
     assert enforce(report.where(F.col("passed"))).count() == 1
+
+
+def test_keyed_star_fact_references_its_dimensions(spark, small_root):
+    report = star.star_quality_report(spark, small_root)
+    rows = {(r.table_name, r.check_name, r.column_name): r for r in report.collect()}
+    for column in ["song_id", "artist_id", "user_id"]:
+        assert rows[("songplays", "references", column)].passed
+    assert rows[("songplays", "unique", "songplay_id")].passed
+    assert rows[("users", "unique", "user_id")].passed
