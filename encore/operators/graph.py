@@ -1,9 +1,12 @@
-"""Connected components over an edge list, as iterated DataFrame joins.
+"""Connected components over an edge list, as repeated contraction joins.
 
-Each round gives every node the smallest label among itself and its
-neighbours, then jumps to the label's own label (pointer jumping), which
-shortens long chains quickly.  Labels are written to the shared folder after
-each round, so the plan never grows and a lost executor costs one round.
+In each round every node picks, among itself and its neighbours, the node with
+the smallest hash of that round, and the edges are rewritten to the picked
+nodes.  Edges inside a picked group vanish and a constant share of the nodes
+goes in every round, so any graph, long chains included, ends after a number of
+rounds that grows with the logarithm of its size.  Edges and labels are written
+to the shared folder after each round: plans never grow and a lost executor
+costs one round.
 """
 
 from __future__ import annotations
@@ -14,27 +17,42 @@ from pyspark.sql import functions as F
 from encore.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Return (node, component) where component is the smallest node of the
-    node's connected component.  Only nodes that appear in an edge are returned."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = materialize(both.distinct(), "cc-edges")
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")) \
-        .withColumnRenamed("a", "node")
-    labels = materialize(labels, "cc-labels")
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("node", "b"), "b") \
-            .groupBy("a").agg(F.min("label").alias("n_label"))
-        step = labels.join(neighbour.withColumnRenamed("a", "node"), "node", "left") \
-            .select("node", F.least("label", F.coalesce("n_label", "label")).alias("label"))
-        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("root")), "label", "left") \
-            .select("node", F.least("label", F.coalesce("root", "label")).alias("label"))
-        new = materialize(jump, "cc-labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    node's connected component.  Only nodes that appear in an edge to another
+    node are returned; edges with a NULL end are ignored."""
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a != b")
+    links = materialize(_both_ways(links), "cc-edges")
+    labels = None
+    turn = 0
+    while not links.isEmpty():
+        picked = links.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("near")) \
+            .select(F.col("a").alias("node"),
+                    F.when(F.xxhash64("near", F.lit(turn)) < F.xxhash64("a", F.lit(turn)), F.col("near"))
+                    .otherwise(F.col("a")).alias("label"))
+        picked = materialize(picked, "cc-picked")
+        if labels is None:
+            labels = picked
+        else:
+            labels = materialize(
+                labels.join(picked.select(F.col("node").alias("label"), F.col("label").alias("next")),
+                            "label", "left")
+                .select("node", F.coalesce("next", "label").alias("label")), "cc-labels")
+        a = picked.select(F.col("node").alias("a"), F.col("label").alias("to_a"))
+        b = picked.select(F.col("node").alias("b"), F.col("label").alias("to_b"))
+        links = links.where("a < b").join(a, "a").join(b, "b") \
+            .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).where("a != b")
+        links = materialize(_both_ways(links), "cc-edges")
+        turn += 1
+    if labels is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Every link once in each direction."""
+    once = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return once.select(F.explode(F.array(F.struct("a", "b"),
+                                         F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                       .alias("link")).select("link.a", "link.b")
