@@ -116,7 +116,8 @@ def close_pairs(prints: DataFrame, max_bits: int = 3, blocks: int = 4) -> DataFr
         here = F.when(F.bit_count(rest) == 2, lowest).otherwise(F.lit(0).cast("long")) \
             .bitwiseXOR(F.col("a").bitwiseAND(F.lit(keep))).bitwiseOR(F.lit(mark))
         point = here if point is None else F.when(F.bit_count(rest) <= 2, here).otherwise(point)
-    return a.join(b, "meet").where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits)
+    # The planner takes the variants to be as few as the fingerprints, and would broadcast them.
+    return a.hint("merge").join(b, "meet").where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits)
                                    & (F.col("meet") == point)).select("a", "b")
 
 
