@@ -91,7 +91,7 @@ for _names, _licence in sorted(RULES, key=lambda r: -len(r[0])):
     _BY_FIRST.setdefault(_names[0], []).append((_names, _licence))
 _LONGEST = max(map(len, _KNOWN)) * 2
 # A sentence ends at a mark before white space, or at an empty line.
-_SENTENCE = re.compile(r"\S(?:[^.!?:;\n]|[.!?:;](?!\s|$)|\n(?!\s*\n))*")
+_SENTENCE = re.compile(r"[^\W_](?:[^.!?:;\n]|[.!?:;](?!\s|$)|\n(?!\s*\n))*")
 _NOT_WORD = re.compile(r"[\W_]+")
 
 
