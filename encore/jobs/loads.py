@@ -21,7 +21,7 @@ runs AS (
                                               ORDER BY requested_at DESC, run_id DESC) AS rn
                  FROM load_runs WHERE kind = 'hourly') WHERE rn = 1
 ), songs AS (
-  SELECT title, artist_name, CAST(CAST(duration AS DECIMAL(18,5)) AS DECIMAL(18,0)) AS d, song_id, artist_id
+  SELECT title, artist_name, CAST(duration AS DECIMAL(18,0)) AS d, song_id, artist_id
   FROM (SELECT DISTINCT ON (src_file, src_line) * FROM song_records)
 ), plays AS (
   SELECT p.*, r.window_start AS load_window
@@ -34,7 +34,7 @@ runs AS (
     p.level, s.song_id AS songid, s.artist_id AS artistid, p.sessionId AS sessionid, p.location,
     p.userAgent AS user_agent
   FROM plays p LEFT JOIN songs s
-    ON p.song = s.title AND p.artist = s.artist_name AND CAST(CAST(p.length AS DECIMAL(18,5)) AS DECIMAL(18,0)) = s.d
+    ON p.song = s.title AND p.artist = s.artist_name AND CAST(p.length AS DECIMAL(18,0)) = s.d
 )"""
 
 HOURLY_STAR_LOAD_SQL = "WITH " + _HOURLY_SQL.strip() + """
@@ -44,7 +44,6 @@ WHERE playid IS NOT NULL AND start_time IS NOT NULL AND userid IS NOT NULL
 
 FACT_BATCH_RELOAD_SQL = "WITH " + _HOURLY_SQL.strip() + """
 SELECT load_window, playid, start_time, userid, songid, artistid, sessionid FROM fact
-WHERE playid IS NOT NULL AND start_time IS NOT NULL AND userid IS NOT NULL
 """
 
 DIMENSION_MERGE_LOAD_SQL = """
@@ -92,8 +91,9 @@ def run_hourly_loads(spark: SparkSession, root: str, runs: DataFrame | None = No
     in_windows = materialize(windows.attach_windows(plays, chosen.select("run_id", "window_start", "window_end")),
                              "hourly-plays")
     song_keys = facts.stage_song_keys(records)
+    # The star's fact needs its keys: plays without a session or a listener are not loaded.
     fact = materialize(windows.hourly_fact(in_windows.drop("run_id", "window_start", "window_end"), song_keys,
-                                           chosen), "hourly-fact")
+                                           chosen).dropna(subset=["playid", "start_time", "userid"]), "hourly-fact")
     paths = {"songplays": windows.append_batches(fact, f"{folder}/songplays")}
     # Dimensions and checks read the compact copy, not the many batch folders.
     stored = fact.drop("load_window")

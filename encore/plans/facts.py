@@ -138,17 +138,17 @@ def stage_song_keys(records: DataFrame) -> DataFrame:
 def songplays_left(play_rows: DataFrame, song_keys: DataFrame) -> DataFrame:
     """Every play left-joined to staged songs on title, artist name and rounded
     length; no match leaves NULL ids and several matches give several rows.
+    Plays without a session have no id, and those of no listener no user; both stay.
     ``playid`` hashes the session and the second-precision start time."""
     keyed = play_rows.withColumn("_length", round_to_scale("length"))
     joined = join_on(keyed, song_keys, [("song", "title"), ("artist", "artist_name"), ("_length", "duration")],
                      "left")
     start = epoch_ms_to_second("ts")
-    rows = joined.select(
+    return joined.select(
         hash_key("sessionId", start).alias("playid"), start.alias("start_time"),
         whole_number("userId").alias("userid"), "level", F.col("song_id").alias("songid"),
         F.col("artist_id").alias("artistid"), F.col("sessionId").alias("sessionid"), "location",
         F.col("userAgent").alias("user_agent"), *[c for c in joined.columns if c.startswith("_keep_")])
-    return rows.dropna(subset=["playid", "start_time", "userid"])
 
 
 def lake_fact(log: DataFrame, records: DataFrame) -> DataFrame:

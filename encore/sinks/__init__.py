@@ -57,6 +57,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
+    "nullValue": r"\N",  # otherwise '' would be read back as NULL
     "encoding": "UTF-8",
 }
 

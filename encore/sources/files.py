@@ -95,7 +95,8 @@ def stage_json_by_name(spark: SparkSession, src: str, spec: Sequence[tuple[str,
 
 
 CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
+            "nullValue": r"\N"}
 
 
 def scan_csv_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:

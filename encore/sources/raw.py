@@ -61,11 +61,11 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Each (src_file, src_line) once.
 
-    A file listed twice yields identical copies of its rows, so keeping any
-    one copy per line is exact.  Filter and prune before calling this: the
+    A file listed twice yields identical copies of its rows, so distinct rows
+    are exact, and hash aggregation needs no sort. ``df`` must hold LINEAGE.  Filter and prune before calling this: the
     shuffle then moves only the rows and columns the job uses.
     """
-    return df.dropDuplicates(LINEAGE)
+    return df.distinct()
 
 
 def plays(log: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Outputs of a failed write stay in a temporary folder and are not read."""
     try:
         return spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, batch bigint")
 
 
@@ -223,7 +225,9 @@ def hourly_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --- de-duplication of redelivered events ---------------------------------------
 
-SEEN_SCHEMA = "_content string, ts bigint"
+SEEN_SCHEMA = "_content string, clock bigint"
+# Files land up to two days after their events, and events are delivered again within two more.
+SEEN_FOR_MS = 5 * 86_400_000
 DEDUP_SCHEMA = ("src_file string, src_line int, user_id string, session_id int, item_in_session int, "
                 "ts bigint, page string")
 
@@ -233,15 +237,19 @@ def content_key():
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in LOG_FIELDS])), 256)
 
 
-def dedup_handler(out: str, horizon_ms: int = 2 * 86_400_000) -> Callable[[DataFrame, int], None]:
+def dedup_handler(out: str, horizon_ms: int = SEEN_FOR_MS) -> Callable[[DataFrame, int], None]:
     """A batch handler that emits each event content once, from its first
-    arrival, remembering seen contents for ``horizon_ms`` of event time."""
+    arrival, remembering seen contents for ``horizon_ms``.
+
+    An event's clock is its time or its arrival, whichever is earlier, so one line
+    dated in the future does not make the stream forget the others."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = distinct_lines(batch).withColumn("_content", content_key())
         first = rows.groupBy("_content").agg(F.min_by(F.struct(
-            "src_file", "src_line", "userId", "sessionId", "itemInSession", "ts", "page"),
+            "src_file", "src_line", "userId", "sessionId", "itemInSession", "ts", "page",
+            F.least("ts", F.unix_millis("arrived_at")).alias("clock")),
             F.struct("arrived_at", "src_file", "src_line")).alias("_r"))
         seen = previous_version(spark, f"{out}/state_seen", batch_id, SEEN_SCHEMA)
         fresh = first.join(seen, "_content", "left_anti")
@@ -250,10 +258,10 @@ def dedup_handler(out: str, horizon_ms: int = 2 * 86_400_000) -> Callable[[DataF
                                F.col("_r.itemInSession").alias("item_in_session"), F.col("_r.ts").alias("ts"),
                                F.col("_r.page").alias("page"))
         _write_batch(emitted, f"{out}/events", batch_id)
-        both = seen.unionByName(fresh.select("_content", F.col("_r.ts").alias("ts")))
-        newest = both.agg(F.max("ts")).first()[0]
-        kept = both if newest is None else both.where(F.col("ts").isNull()
-                                                      | (F.col("ts") >= F.lit(newest - horizon_ms)))
+        both = seen.unionByName(fresh.select("_content", "_r.clock"))
+        newest = both.agg(F.max("clock")).first()[0]
+        kept = both if newest is None else both.where(F.col("clock").isNull()
+                                                      | (F.col("clock") >= F.lit(newest - horizon_ms)))
         _write_batch(kept, f"{out}/state_seen", batch_id)
 
     return handle

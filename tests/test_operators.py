@@ -79,3 +79,11 @@ def test_connected_components_match_brute_force(spark):
         groups.setdefault(find(n), []).append(n)
     want = {n: min(g) for g in groups.values() for n in g}
     assert got == want
+
+
+def test_components_of_a_long_shuffled_path(spark):
+    ids = list(range(3000))
+    random.Random(5).shuffle(ids)
+    path = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    found = connected_components(path).collect()
+    assert len(found) == 3000 and {r.component for r in found} == {0}

@@ -29,7 +29,7 @@ def test_quoted_csv_round_trip(spark):
                    for f in os.listdir(local(path)) if f.endswith(".csv"))
     assert '"a""b,c"' in text and '" x "' in text
     back = sinks.read_quoted_csv(spark, path, "a string, b string")
-    assert sorted(back.fillna("").collect()) == sorted(df.collect())
+    assert sorted(back.collect()) == sorted(df.collect())
 
 
 def test_write_once_refuses_existing_folder(spark):

@@ -72,8 +72,8 @@ def test_csv_exports_round_trip(spark, small_root):
     csv = raw.activity_csv(spark, small_root).drop("src_file", "src_line")
     # the writer must keep leading and trailing blanks, as the exports do
     sinks.write_quoted_csv(csv, path + "/event_data")
-    back = files.scan_csv_files(spark, path + "/event_data").drop("src_file").fillna("")
-    assert Counter(back.collect()) == Counter(csv.fillna("").collect())
+    back = files.scan_csv_files(spark, path + "/event_data").drop("src_file")
+    assert Counter(back.collect()) == Counter(csv.collect())
     typed = files.scan_csv_typed(spark, path + "/event_data")
     assert dict(typed.dtypes)["status"] in ("int", "bigint")
 
