@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _CACHED_CHARS = 48
-_CACHED_ITEMS = 250_000
+_CACHED_ITEMS = 400_000
 _NEVER = float("-inf")
 _OUTSIDE = -1  # stands for a character outside the vocabulary
 
