@@ -9,13 +9,15 @@ pieces in which all neighbours are compatible, so every position has at most one
 valid way to be reached, and a bit per position remembers those that failed.
 
 Characters outside the vocabulary become their UTF-8 bytes.  White space can only
-start a piece, so words are encoded on their own and short ones are remembered.
+start a piece, so words are encoded on their own and short ones are remembered.  If
+no piece joins a letter to a punctuation mark, words are cut there too.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -30,6 +32,7 @@ _CACHED_CHARS = 48
 _CACHED_ITEMS = 400_000
 _NEVER = float("-inf")
 _OUTSIDE = -1  # stands for a character outside the vocabulary
+_LETTER, _MARK = "[A-Za-zÀ-ɏ]", r"[!-/:-@\[-`{-~]"
 
 
 class PieceCodec:
@@ -62,8 +65,12 @@ class PieceCodec:
         self._lengths = [len(piece) for piece in self._pieces] + [1]  # the last is that of _OUTSIDE
         if any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self._ids):
             raise ValueError("pieces with white space inside or with line breaks are not supported")
-        self._words = re.compile(f"\n+|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self._known: dict[str, tuple[int, ...]] = {}
+        joined = re.compile(f"{_LETTER}{_MARK}|{_MARK}{_LETTER}")
+        cuts = "" if any(map(joined.search, self._ids)) else \
+            f"{SPACE}*{_LETTER}++(?={_MARK})|{SPACE}*{_MARK}++(?={_LETTER})|"
+        self._words = re.compile(f"\n+|{cuts}{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+        self._end = np.int32(self.end_id).tobytes()
+        self._known: dict[str, bytes] = {}
         self._fits: dict[int, bool] = {}
         self._seams: dict[int, tuple] = {}
 
@@ -165,25 +172,21 @@ class PieceCodec:
             at += lengths[piece]
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
-        """The ids of a text with the end id last; NULL counts as empty."""
-        ids: list[int] = []
-        if text:
-            known = self._known
-            for word in self._words.findall(SPACE + text.replace(" ", SPACE)):
-                found = known.get(word)
-                if found is None:
-                    found = tuple(self._encode_word(word))  # the collector doesn't revisit tuples of numbers
-                    if len(known) < _CACHED_ITEMS and len(word) <= _CACHED_CHARS:
-                        known[word] = found
-                ids += found
-        ids.append(self.end_id)
+    def _packed_word(self, word: str) -> bytes:
+        ids = array("i", self._encode_word(word)).tobytes()
+        if len(self._known) < _CACHED_ITEMS and len(word) <= _CACHED_CHARS:
+            self._known[word] = ids
         return ids
 
-    def decode(self, ids) -> str:
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a text with the end id last; NULL counts as empty."""
+        known, new = self._known.get, self._packed_word
+        words = self._words.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join([known(word) or new(word) for word in words]) + self._end, dtype=np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text of some ids, without the space set before the first word."""
-        parts = self._bytes
-        return b"".join([parts[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -205,7 +208,7 @@ def encode_column(text: Column, model: bytes) -> Column:
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
         encode = codec(model).encode
-        return pd.Series([np.array(encode(t), dtype=np.int32) for t in texts], dtype=object)
+        return pd.Series([encode(t) for t in texts], dtype=object)
 
     return encoded(text)
 

@@ -28,11 +28,11 @@ def test_piece_codec_equals_the_library():
     rnd = random.Random(3)
     pieces = [library.id_to_piece(i).replace("▁", " ") for i in range(300, library.vocab_size())]
     texts = [t or "" for t in ODD] + ["".join(rnd.choices(pieces, k=rnd.randint(1, 9))) for _ in range(3000)] \
-        + ["".join(rnd.choices("ab  \n.é中😀▁<>/s0etaoin", k=rnd.randint(0, 40))) for _ in range(3000)]
+        + ["".join(rnd.choices("ab  \n.,'²é中😀▁<>/s0etaoin", k=rnd.randint(0, 40))) for _ in range(3000)]
     for text in texts:
         ids = codec.encode(text)
-        assert ids == library.encode(text, add_eos=True), text[:80]
-        assert codec.decode(ids) == library.decode(ids), text[:80]
+        assert ids.tolist() == library.encode(text, add_eos=True), text[:80]
+        assert codec.decode(ids) == library.decode(ids.tolist()), text[:80]
 
 
 def test_text_statistics_match_brute_force(spark):
