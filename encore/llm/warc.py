@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.session import materialize
+
 _END = "\r\n\r\n"
 _NEXT = _END + "WARC/1."  # the end of a record and the start of the next one
 RECORD = """type string, record_id string, concurrent_to array<string>, refers_to string, target_uri string,
@@ -43,11 +45,11 @@ def with_roles(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     largest key holds it.  Only keys and digests are shuffled to decide that.  A page
     without a key refers to one that has it, and holds its payload if there is none.
     """
-    digests = pages.select("key", base32_sha1(F.col("payload")).alias("digest"),
-                           F.octet_length("payload").cast("long").alias("bytes"))
-    holders = digests.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(
+    digests = materialize(pages.where(F.octet_length("payload") >= min_bytes)
+                          .select("key", base32_sha1(F.col("payload")).alias("digest")), "page-digests")
+    holders = digests.groupBy("digest").agg(
         F.max("key").alias("holder"), F.count("*").alias("copies")).where("copies > 1 and holder is not null")
-    revisits = digests.where(F.col("bytes") >= min_bytes).join(holders, "digest") \
+    revisits = digests.join(holders, "digest") \
         .where(~F.col("key").eqNullSafe(F.col("holder"))) \
         .select(F.coalesce(F.col("key").cast("string"), F.lit("")).alias("name"), "digest", "holder").distinct()
     return pages.withColumns({"name": F.coalesce(F.col("key").cast("string"), F.lit("")),
@@ -91,7 +93,7 @@ def write_pages(pages: DataFrame, path: str, key_col: str = "page_id", url_col:
     notes = _record("metadata", name, [*beside, F.lit("Content-Type: application/warc-fields\r\n")],
                     F.concat(F.lit("payload-bytes: "), size, F.lit("\r\n")))
     rows.select(F.explode(F.array(main, request, notes)).alias("value")) \
-        .write.option("lineSep", _END).option("compression", "gzip").text(path)
+        .write.option("lineSep", _END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 _HEADER = re.compile(rb"([^\r\n:]+):[ \t]*([^\r\n]*)")
