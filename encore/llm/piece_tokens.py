@@ -59,9 +59,11 @@ class PieceCodec:
                 self._ids[piece] = i
                 self._rank[piece] = library.get_score(i)
                 self._bytes[i] = piece.replace(SPACE, " ").encode()
-                matcher.add_word(piece, i)
+                if len(piece) > 1:
+                    matcher.add_word(piece, i)
         matcher.make_automaton()
         self._matcher = matcher
+        self._single = {piece: [i] for piece, i in self._ids.items() if len(piece) == 1}  # needs no matching
         self._lengths = [len(piece) for piece in self._pieces] + [1]  # the last is that of _OUTSIDE
         if any(re.search(f"[^{SPACE}]{SPACE}|\n", piece) for piece in self._ids):
             raise ValueError("pieces with white space inside or with line breaks are not supported")
@@ -130,7 +132,8 @@ class PieceCodec:
 
     def _encode_word(self, word: str) -> list[int]:
         lengths, fits, size = self._lengths, self._fits, len(word)
-        starts: list[list[int]] = [[] for _ in word]  # the pieces that start at each character, shortest first
+        single = self._single.get
+        starts: list[list[int]] = [[*single(c, ())] for c in word]  # the pieces that start at each character, shortest first
         for end, piece in self._matcher.iter(word):
             starts[end + 1 - lengths[piece]].append(piece)
         failed = bytearray(size // 8 + 1)  # a bit for each position from which no way leads to the end
