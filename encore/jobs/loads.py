@@ -128,8 +128,8 @@ def fact_batch_reload(spark: SparkSession, root: str) -> DataFrame:
     song_keys = facts.stage_song_keys(records)
     plays = facts.play_lines(log, ["page", "song", "artist", "length", "ts", "userId", "level",
                                    "sessionId", "location", "userAgent", *LINEAGE])
-    fact = materialize(windows.hourly_fact(plays, song_keys, windows.latest_runs(requested, "hourly"))
-                       , "hourly-fact")
+    fact = materialize(windows.hourly_fact(plays, song_keys, windows.latest_runs(requested, "hourly")),
+                       "hourly-fact")
     path = f"{folder}/songplays"
     # First attempts, then the retries: each retry rewrites only its own window.
     firsts = requested.where(F.col("attempt") == 1).select("window_start").distinct()
@@ -176,7 +176,7 @@ def interval_backfill(spark: SparkSession, root: str) -> DataFrame:
         "run_id", *LINEAGE, epoch_ms_to_timestamp("ts").alias("start_time"), "page",
         whole_number("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
         F.floor(F.unix_millis("window_start") / 60_000).cast("string").alias("window"))
-    (staged.repartition("window").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (sinks.spread_for_write(staged, ["window"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window").parquet(f"{folder}/staging_events"))
     stored = ("run_id bigint, src_file string, src_line int, start_time timestamp_ntz, page string, user_id int, "
               "session_id int, window string")

@@ -17,7 +17,7 @@ from encore.sources import raw
 from encore.sources.raw import LINEAGE
 
 # Plain-SQL statement of the keyed catalog and the exact track match.
-_CATALOG_SQL = """
+CATALOG_SQL = """
 songs AS (
   SELECT song_id, title, artist_id, CAST(duration AS DECIMAL(18,5)) AS duration FROM (
     SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY arrived_at, src_file, src_line) AS rn
@@ -48,11 +48,11 @@ songs AS (
     AND song_id IS NOT NULL
 )"""
 
-RELATIONAL_STAR_LOAD_SQL = "WITH " + _CATALOG_SQL.strip() + "\nSELECT * FROM fact"
+RELATIONAL_STAR_LOAD_SQL = "WITH " + CATALOG_SQL.strip() + "\nSELECT * FROM fact"
 
-PLAY_TRACK_LOOKUP_SQL = "WITH " + _CATALOG_SQL.strip() + "\nSELECT src_file, src_line, song_id, artist_id FROM looked"
+PLAY_TRACK_LOOKUP_SQL = "WITH " + CATALOG_SQL.strip() + "\nSELECT src_file, src_line, song_id, artist_id FROM looked"
 
-SONGPLAY_REJECTS_SQL = "WITH " + _CATALOG_SQL.strip() + """
+SONGPLAY_REJECTS_SQL = "WITH " + CATALOG_SQL.strip() + """
 SELECT src_file, src_line, CASE
   WHEN ts IS NULL THEN 'missing_start_time'
   WHEN uid IS NULL THEN 'missing_user_id'
@@ -63,34 +63,30 @@ FROM looked
 WHERE ts IS NULL OR uid IS NULL OR level IS NULL OR sessionId IS NULL OR song_id IS NULL
 """
 
-UNMATCHED_TRACKS_SQL = "WITH " + _CATALOG_SQL.strip() + """
+UNMATCHED_TRACKS_SQL = "WITH " + CATALOG_SQL.strip() + """
 SELECT song, artist, CAST(length AS DECIMAL(18,5)) AS length, count(*) AS plays,
   count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners
 FROM looked WHERE song_id IS NULL
 GROUP BY song, artist, CAST(length AS DECIMAL(18,5))
 """
 
-PLAYS_BY_USER_AGENT_SQL = "WITH " + _CATALOG_SQL.strip() + """
+PLAYS_BY_USER_AGENT_SQL = "WITH " + CATALOG_SQL.strip() + """
 SELECT user_agent, count(*) AS plays FROM fact GROUP BY user_agent ORDER BY user_agent NULLS LAST
 """
 
-PLAYS_BY_SONG_SQL = "WITH " + _CATALOG_SQL.strip() + """
+PLAYS_BY_SONG_SQL = "WITH " + CATALOG_SQL.strip() + """
 SELECT song_id, count(*) AS plays FROM fact GROUP BY song_id ORDER BY song_id
 """
 
-PLAYS_BY_ARTIST_SQL = "WITH " + _CATALOG_SQL.strip() + """
+PLAYS_BY_ARTIST_SQL = "WITH " + CATALOG_SQL.strip() + """
 SELECT artist_id, count(*) AS plays FROM fact GROUP BY artist_id ORDER BY artist_id
 """
 
-FREE_PLAYS_PER_SESSION_SQL = "WITH " + _CATALOG_SQL.strip() + """
+FREE_PLAYS_PER_SESSION_SQL = "WITH " + CATALOG_SQL.strip() + """
 SELECT session_id, count(*) AS plays FROM fact WHERE level = 'free' GROUP BY session_id
 """
 
 
-def _relational(spark: SparkSession, root: str) -> builds.Star:
-    return builds.relational_star(raw.song_records(spark, root), raw.activity_log(spark, root))
-
-
 def relational_star_build(spark: SparkSession, root: str) -> dict[str, str]:
     """Load the keyed star into a fresh folder (the tables are recreated on
     every run) and return the path of each table, rejects included."""
@@ -106,13 +102,12 @@ def relational_star_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def songplay_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Plays refused by the keyed load, stored beside its fact, with the first
-    constraint each one breaks.  Only the fact and its rejects are written."""
+    """Plays that the keyed load refuses, as stored, with the first constraint each
+    one breaks."""
     records, log = raw.song_records(spark, root), raw.activity_log(spark, root)
     play_rows = materialize(facts.play_lines(log), "relational-plays")
-    fact, rejects = facts.songplays_strict(play_rows, facts.track_catalog(records))
-    folder = new_output_dir(spark, "relational-fact")
-    sinks.write_parquet(fact.drop(*LINEAGE), f"{folder}/songplays")
+    rejects = facts.matched_plays(play_rows, facts.track_catalog(records))[1]
+    folder = new_output_dir(spark, "relational-rejects")
     return spark.read.parquet(sinks.write_parquet(rejects, f"{folder}/songplay_rejects"))
 
 
@@ -138,7 +133,9 @@ def unmatched_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return _relational(spark, root).songplays
+    """The loaded plays without their ids, which counts don't need."""
+    catalog = facts.track_catalog(raw.song_records(spark, root))
+    return facts.matched_plays(facts.play_lines(raw.activity_log(spark, root)), catalog)[0]
 
 
 def plays_by_user_agent(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.session import materialize
+
+_NO_BUCKET = (1 << 63) - 1  # rows whose bucket is NULL are numbered last
+
 
 def no_null_key(key: Sequence[str]) -> Column:
     """True when no part of the composite key is NULL."""
@@ -15,13 +19,14 @@ def no_null_key(key: Sequence[str]) -> Column:
 
 
 def surrogate_key(df: DataFrame, name: str, order: Sequence[str], start: int = 1,
-                  bucket: Column | None = None, splits: int | None = None) -> DataFrame:
+                  bucket: Column | None = None, splits: int = 1024) -> DataFrame:
     """Add dense, repeatable integer ids ``start .. start + N - 1`` in column ``name``.
 
     A global ``row_number`` would sort every row in one task.  Instead rows are
     split into buckets; each bucket is numbered by its own window, and a running
     sum over the per-bucket counts (a small table: one row per bucket) gives each
-    bucket its offset.
+    bucket its offset.  The input is stored first, since counting and numbering
+    both read it.
 
     ``bucket`` should be monotone in ``order`` (for example the minute of a leading
     timestamp); ids then follow ``order`` exactly, as a global row number would.
@@ -29,17 +34,14 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[str], start: int = 1
     dense and repeatable but not ordered.  Give ``order`` columns that identify a
     row, so that ties cannot make ids depend on partitioning.
     """
-    spark = df.sparkSession
     if bucket is None:
-        n = splits or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-        bucket = F.pmod(F.xxhash64(*order), F.lit(n))
-    bucketed = df.withColumn("_bucket", bucket)
+        bucket = F.pmod(F.xxhash64(*order), F.lit(splits))
+    bucketed = materialize(df.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(_NO_BUCKET))), "to-number")
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    numbered = bucketed.join(offsets, bucketed["_bucket"].eqNullSafe(offsets["_bucket"])) \
-        .drop(offsets["_bucket"]) \
+    numbered = bucketed.join(offsets, "_bucket") \
         .withColumn(name, (F.lit(start) + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
     return numbered.drop("_bucket", "_offset")
 

@@ -83,11 +83,11 @@ def relational_rules() -> list:
     ]
 
 
-def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Relational fact and its rejects.
+def matched_plays(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the relational fact, not numbered yet, and its rejects.
 
     Each play gets at most one song; a play that breaks a NOT NULL rule is
-    rejected with the first rule it fails.  Ids run 1..N.
+    rejected with the first rule it fails.
     """
     looked = lookup_tracks(play_rows, catalog)
     kept, rejected = reject_nulls(looked, relational_rules())
@@ -96,9 +96,15 @@ def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFram
         whole_number("userId").cast("string").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").cast("string").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"), *LINEAGE)
+    return rows, rejected.select(*LINEAGE, "reason")
+
+
+def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Relational fact with ids 1..N, and its rejects."""
+    rows, rejected = matched_plays(play_rows, catalog)
     fact = surrogate_key(rows, "songplay_id", ["start_time", *LINEAGE], start=1,
                          bucket=minute_bucket("start_time")).select(*FACT_COLUMNS, *LINEAGE)
-    return fact, rejected.select(*LINEAGE, "reason")
+    return fact, rejected
 
 
 # --- warehouse: match on artist name ----------------------------------------

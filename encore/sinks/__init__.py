@@ -78,9 +78,10 @@ def read_quoted_csv(spark, path: str, schema: str) -> DataFrame:
 def write_clustered(df: DataFrame, path: str, key: Sequence[str], sort: Sequence[str] = (),
                     buckets: int | None = None, mode: str = "overwrite") -> str:
     """Store rows clustered by ``key`` and sorted by ``key`` then ``sort`` within
-    each file, so a lookup on the key touches few files and row groups."""
+    each file, so a lookup on the key touches few files and row groups.  A hot
+    key is split at the ``sort`` columns."""
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartition(n, *[F.col(k) for k in key]).sortWithinPartitions(*key, *sort)
+    clustered = df.repartitionByRange(n, *key, *sort).sortWithinPartitions(*key, *sort)
     clustered.write.mode(mode).parquet(path)
     return path
 
