@@ -1,9 +1,9 @@
 """Benchmark leaks in a corpus, re-parameterised ones included.
 
 Texts are reduced to templates: numbers, names and units become typed slots, other
-words are compared in lower case.  Windows of template words are joined by hash between
-the benchmark and the corpus, and windows that lie equally far apart in both texts form
-a passage.  Passages that are long enough are then compared word by word: one counts
+words are compared in lower case.  Windows of template words and of the words themselves
+are joined by hash between the benchmark and the corpus, and windows of either kind that
+lie equally far apart in both texts form a passage.  Passages that are long enough are then compared word by word: one counts
 when its slots are filled consistently, that is, each value in a benchmark's slot is
 always replaced by the same value.  "Ann has 3 apples" asked again as "Bob has 7 apples"
 is found.
@@ -80,25 +80,22 @@ def _slots_in(words: Column) -> Column:
     return F.size(F.filter(words, lambda w: w.isin(NUMBER_SLOT, NAME_SLOT, UNIT_SLOT)))
 
 
-def _passages(texts: DataFrame, items: DataFrame, known: DataFrame, words: Callable[[Column], Column], window: int,
-              min_words: int) -> DataFrame:
-    """(id, item, shift, first, words) of the long enough passages that share windows."""
-    needed = items.select("item", F.greatest(F.lit(1), F.least(F.lit(min_words), F.size("template") - 1)
-                                             - (window - 1)).alias("needed"))
+def _shared_windows(texts: DataFrame, known: DataFrame, words: Callable[[Column], Column], window: int) -> DataFrame:
+    """(id, item, shift, item_at) of each window of the texts that is a known one."""
     if known.count() <= MAX_BROADCAST_WINDOWS:
-        known, needed = F.broadcast(known), F.broadcast(needed)
+        known = F.broadcast(known)
     return _windows(texts, "id", words(F.col("text")), window).join(known, "key") \
-        .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift")) \
-        .agg(F.count_distinct("item_at").alias("windows"), F.min("item_at").alias("first"),
-             F.max("item_at").alias("last")) \
-        .join(needed, "item").where("windows >= needed") \
-        .select("id", "item", "shift", "first", (F.col("last") - F.col("first") + window).alias("words"))
+        .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at")
+
+
+def _mark(place: Column) -> Column:
+    """= for the benchmark's own word, ~ for another one in the same slot, . for any other."""
+    return F.when(place["a"] == place["b"], "=").when(place["t"] == place["d"], "~").otherwise(".")
 
 
 def _consistent(places: Column) -> Column:
-    """Whether the words outside slots are the same, and each benchmark word in a slot
-    stands for one word of the document."""
-    slots = F.filter(places, lambda p: p["t"].isin(NUMBER_SLOT, NAME_SLOT, UNIT_SLOT))
+    """Whether each benchmark word in a slot stands for one word of the document."""
+    slots = F.filter(places, lambda p: p["t"].isin(NUMBER_SLOT, NAME_SLOT, UNIT_SLOT) & (_mark(p) != "."))
     pairs = F.array_distinct(F.transform(slots, lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"))))
     return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"])))
 
@@ -112,7 +109,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     are those of the benchmark, upper and lower case aside.  A passage needs
     ``min_words`` words, or all but one of a shorter item, and at least ``window``;
     shorter items have no window and are not looked for.  Windows with more than
-    ``max_slots`` slots say too little as templates and are compared by their words.
+    ``max_slots`` slots say too little as templates to find a document by; their
+    templates count only beside another window that the document shares.
     NULL and empty texts hold nothing, repeated rows count once, and rows with a NULL id
     are not reported.
     """
@@ -120,27 +118,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .where("item is not null").groupBy("item").agg(F.max("text").alias("text"))
     items = materialize(items.select("item", "text", template_words(F.col("text")).alias("template"),
                                      plain_words(F.col("text")).alias("plain")), "benchmark-items")
-    at = F.col("at") + 1
-    known = {}
-    for name, words in (("template", template_words), ("plain", plain_words)):
-        rows = _windows(items.select("item", "text"), "item", words(F.col("text")), window).join(items, "item")
-        vague = _slots_in(F.slice("template", at, window)) > max_slots
-        known[name] = materialize(rows.where(vague if name == "plain" else ~vague)
-                                  .select("item", F.col("at").alias("item_at"), "key"), f"benchmark-{name}")
+    slots = _slots_in(F.slice("template", F.col("at") + 1, window))
+    templates = materialize(_windows(items, "item", F.col("template"), window).join(items, "item")
+                            .select("item", F.col("at").alias("item_at"), "key", slots.alias("slots")), "benchmark-template")
+    plain = materialize(_windows(items, "item", F.col("plain"), window)
+                        .select("item", F.col("at").alias("item_at"), "key"), "benchmark-plain")
+    needed = F.greatest(F.lit(1), F.least(F.lit(min_words), F.size("template") - 1) - (window - 1))
+    items = items.join(templates.groupBy("item").agg(F.count_if(F.col("slots") > max_slots).alias("vague")), "item") \
+        .select("item", "template", "plain", "vague", needed.alias("needed"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    found = _passages(texts, items, known["template"], template_words, window, min_words)
-    if not known["plain"].isEmpty():
-        found = found.unionByName(_passages(texts, items, known["plain"], plain_words, window, min_words))
-    found = materialize(found, "leak-passages")
+    # A window without slots is the same in both forms and needs no second search.
+    shared = _shared_windows(texts, plain, plain_words, window).unionByName(_shared_windows(
+        texts, templates.where(F.col("slots").between(1, max_slots)).drop("slots"), template_words, window))
+    found = materialize(shared.groupBy("id", "item", "shift").agg(F.count_distinct("item_at").alias("windows"))
+                        .join(items.select("item", "needed", "vague"), "item")
+                        .where("windows >= needed - vague").select("id", "item", "shift"), "leak-passages")
     # Only the documents with such a passage are looked at again, word by word.
     suspects = texts.join(found.select("id").distinct(), "id", "left_semi") \
-        .select("id", plain_words(F.col("text")).alias("doc_words"))
-    first, length = F.col("first") + 1, F.col("words")
-    compared = suspects.join(found, "id").join(items.select("item", "template", "plain"), "item").select(
-        "id", "item", "words", F.slice("plain", first, length).alias("a"),
-        F.slice("doc_words", first + F.col("shift"), length).alias("b"),
-        F.slice("template", first, length).alias("t"))
-    return compared.where(_consistent(F.arrays_zip("a", "b", "t"))) \
-        .groupBy("id", "item").agg(F.max("words").cast("long").alias("words"),
-                                   F.bool_or(F.col("a") == F.col("b")).alias("exact")) \
+        .select("id", plain_words(F.col("text")).alias("doc_plain"), template_words(F.col("text")).alias("doc_template"))
+    first, length = F.greatest(F.lit(0), -F.col("shift")).cast("int"), F.size("plain")
+    there = (first + F.col("shift") + 1).cast("int")
+    compared = suspects.join(found, "id").join(items, "item").select("id", "item", "needed", F.arrays_zip(
+        F.slice("plain", first + 1, length).alias("a"), F.slice("doc_plain", there, length - first).alias("b"),
+        F.slice("template", first + 1, length).alias("t"), F.slice("doc_template", there, length - first).alias("d"))
+        .alias("places")).withColumn("marks", F.array_join(F.transform("places", _mark), ""))
+    # From the first to the last window of which all words are shared.
+    shares = f"[=~]{{{window}}}"
+    passages = compared.where(F.regexp_count("marks", F.lit(f"(?={shares})")) >= F.col("needed")) \
+        .withColumns({"before": F.length(F.regexp_extract("marks", f"^(.*?){shares}", 1)),
+                      "passage": F.regexp_extract("marks", f"(?={shares}).*(?<={shares})", 0)})
+    return passages.where(_consistent(F.slice("places", F.col("before") + 1, F.length("passage")))) \
+        .groupBy("id", "item").agg(F.max(F.length("passage")).cast("long").alias("words"),
+                                   F.bool_or(F.col("passage").rlike("^=+$")).alias("exact")) \
         .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "words", "exact")

@@ -95,6 +95,18 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id, r.exact) for r in found.collect()) == [(1, 9, True), (2, 9, False)]
 
 
+def test_leaks_dense_in_numbers_and_names(spark):
+    dense = "Sort 12, 7, 3, 25, 9 and 14 from smallest to largest."
+    named = "We saw how Ann and Ben and Cem and Dora went to the old market."
+    rows = [(1, f"Task: {dense} Then stop."), (2, "Sort 15, 8, 2, 31, 6 and 17 from smallest to largest."),
+            (3, f"it says {named.lower()} and so on"), (4, named.replace(" Ben", "\nBen").replace(" Dora", "\nDora")),
+            (5, "Sort 15, 8, 2, 31, 6 and 17 by hand, 12, 7, 3, 25, 9 and 14 as well.")]
+    found = template_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                      spark.createDataFrame([(8, dense), (9, named)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.exact) for r in found.collect()) == [
+        (1, 8, True), (2, 8, False), (3, 9, True), (4, 9, True)]
+
+
 def test_archive_round_trip(spark):
     trap = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nb"  # looks like a record inside a page
     pages = [(1, "http://a/", "same"), (2, "http://b/", "same"), (3, None, None), (4, "http://c/", ""),
