@@ -5,7 +5,7 @@ words are compared in lower case.  Windows of template words and of the words th
 are joined by hash between the benchmark and the corpus, and windows of either kind that
 lie equally far apart in both texts form a passage.  Passages that are long enough are then compared word by word: one counts
 when its slots are filled consistently, that is, each value in a benchmark's slot is
-always replaced by the same value.  "Ann has 3 apples" asked again as "Bob has 7 apples"
+always replaced by the same value, or when a long enough part of it is copied word for word.  "Ann has 3 apples" asked again as "Bob has 7 apples"
 is found.
 
 The corpus is not shuffled while the benchmark's windows are few: they are counted first,
@@ -147,7 +147,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     passages = compared.where(F.regexp_count("marks", F.lit(f"(?={shares})")) >= F.col("needed")) \
         .withColumns({"before": F.length(F.regexp_extract("marks", f"^(.*?){shares}", 1)),
                       "passage": F.regexp_extract("marks", f"(?={shares}).*(?<={shares})", 0)})
-    return passages.where(_consistent(F.slice("places", F.col("before") + 1, F.length("passage")))) \
-        .groupBy("id", "item").agg(F.max(F.length("passage")).cast("long").alias("words"),
-                                   F.bool_or(F.col("passage").rlike("^=+$")).alias("exact")) \
+    # Values that are replaced now by one word and now by another leave only what is copied word for word.
+    copied = F.transform(F.regexp_extract_all("marks", F.lit("=+"), F.lit(0)), lambda run: F.length(run))
+    consistent = _consistent(F.slice("places", F.col("before") + 1, F.length("passage")))
+    return passages.select(
+        "id", "item", "needed", F.when(consistent, F.length("passage")).otherwise(F.array_max(copied)).alias("words"),
+        (~consistent | F.col("passage").rlike("^=+$")).alias("exact")) \
+        .where(F.col("words") - (window - 1) >= F.col("needed")) \
+        .groupBy("id", "item").agg(F.max("words").cast("long").alias("words"), F.bool_or("exact").alias("exact")) \
         .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "words", "exact")

@@ -107,6 +107,15 @@ def test_leaks_dense_in_numbers_and_names(spark):
         (1, 8, True), (2, 8, False), (3, 9, True), (4, 9, True)]
 
 
+def test_leaks_copied_up_to_a_changed_value(spark):
+    asked = ("A farmer sells 40 eggs on the first day of the week and keeps the others in a cold room behind the "
+             "house until the next market, where again 40 eggs are sold.")
+    rows = [(1, asked.replace("again 40", "again 50")), (2, asked.replace("sells 40", "sells 50") + " Then")]
+    found = template_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                      spark.createDataFrame([(9, asked)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.words, r.exact) for r in found.collect()) == [(1, 29, True), (2, 29, True)]
+
+
 def test_archive_round_trip(spark):
     trap = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nb"  # looks like a record inside a page
     pages = [(1, "http://a/", "same"), (2, "http://b/", "same"), (3, None, None), (4, "http://c/", ""),
