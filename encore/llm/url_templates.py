@@ -66,8 +66,9 @@ def learn_templates(urls: DataFrame, depth: int = 4, max_branches: int = 50, rar
 
     ``good`` is true, false or NULL (not labelled).  Below one parent, segments
     become a wildcard when there are more than ``max_branches`` of them with fewer
-    than ``rare`` URLs each on average, and labelled ones merge when their good
-    share differs from the parent's by no more than ``same`` standard errors.
+    than ``rare`` URLs each on average, except those whose good share differs from
+    their siblings' by more than ``same`` standard errors.  Otherwise labelled ones
+    merge when their good share differs from the parent's by no more than that.
     ``purity`` is the good share with ``weight`` URLs of share ``prior`` added, so a
     template without labels has the prior's.
     """
@@ -88,7 +89,12 @@ def learn_templates(urls: DataFrame, depth: int = 4, max_branches: int = 50, rar
         error = F.sqrt(share * (1 - share) / F.greatest(n, F.lit(1)))
         varies = (F.col("branches") > max_branches) & (F.col("all_urls") < rare * F.col("branches"))
         alike = (n > 0) & (F.col("branches") > 1) & (F.abs(good / F.greatest(n, F.lit(1)) - share) <= same * error)
-        merged = branch.join(above, ["host", "parent"]).where(varies | alike) \
+        # Siblings without labels are taken to be as good as the prior.
+        others, labelled = F.col("all_urls") - F.col("urls"), F.col("all_n") - n
+        expected = (F.col("all_good") - good + prior * (others - labelled + weight)) / (others + weight)
+        differs = (n > 0) & (F.abs(good / F.greatest(n, F.lit(1)) - expected)
+                             > same * F.sqrt(expected * (1 - expected) / F.greatest(n, F.lit(1))))
+        merged = branch.join(above, ["host", "parent"]).where(F.when(varies, ~differs).otherwise(alike)) \
             .select("host", "parent", "segment", F.lit(True).alias("merge"))
         nodes = materialize(nodes.withColumns({"parent": parent, "segment": F.get("template", F.lit(level - 1))}) \
             .join(merged, ["host", "parent", "segment"], "left") \

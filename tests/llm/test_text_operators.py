@@ -147,6 +147,14 @@ def test_url_rules_and_templates(spark):
     assert purity["/bad/*"] < 0.2 < 0.8 < purity["/good/*"]
 
 
+def test_blocked_folders_do_not_spread_to_unlabelled_ones(spark):
+    urls = [f"http://a.net/user{chr(97 + k % 26)}{chr(97 + k // 26)}/{k}" for k in range(60)] \
+        + [f"http://a.net/{lang}/{k}" for lang in ("es", "fr") for k in range(3)]
+    rows = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+                               jobs.URL_RULES).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == set(range(60, 66))
+
+
 def test_main_text_of_odd_pages():
     costs = main_text.costs_from({})
     page = ("<body><header><h1>Site</h1></header><div class='side-bar'>menu words and more of them</div><div><h2>Title</h2>"
