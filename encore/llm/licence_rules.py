@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_GPL_TERMS = ("you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+              "the free software foundation")
 # Identifier of a sentence: its wordings, normalised by `normalise`.
 SENTENCES = {
     "mit-name": ["mit license", "the mit license", "the mit license mit"],
@@ -52,13 +54,15 @@ SENTENCES = {
     "gpl-3-notice": ["this work is licensed under the gnu general public license version 3",
                      "licensed under the gnu general public license version 3",
                      "licensed under the gnu general public license v3 0"],
-    "gpl-2-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                    "general public license as published by the free software foundation either version 2 of the "
-                    "license or at your option any later version"],
-    "gpl-3-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                    "general public license as published by the free software foundation either version 3 of the "
-                    "license or at your option any later version"],
+    # The notices have a colon or semicolon after "free software", version 2 also one after "Foundation".
+    "gpl-free": ["this program is free software"],
+    "gpl-terms": [_GPL_TERMS],
+    **{f"gpl-{v}-later": [f"{start}{_GPL_TERMS} either version {v} of the license or at your option any later version"
+                          for start in ("", "this program is free software ")] for v in (2, 3)},
+    **{f"gpl-{v}-or-later": [f"either version {v} of the license or at your option any later version"] for v in (2, 3)},
     "mpl-2-notice": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v"],
+    "version-2": ["2 0"],
     "isc-grant": ["permission to use copy modify and or distribute this software for any purpose with or without fee is "
                   "hereby granted provided that the above copyright notice and this permission notice appear in all "
                   "copies"],
@@ -77,8 +81,9 @@ RULES = [
     (["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"], "BSD-3-Clause"),
     (["bsd-grant", "bsd-source", "bsd-binary"], "BSD-2-Clause"), (["bsd-notice"], "BSD"),
     (["gpl-2-notice"], "GPL-2.0-only"), (["gpl-3-notice"], "GPL-3.0-only"),
-    (["gpl-2-later"], "GPL-2.0-or-later"), (["gpl-3-later"], "GPL-3.0-or-later"),
-    (["mpl-2-notice"], "MPL-2.0"), (["isc-grant"], "ISC"), (["cc0-notice"], "CC0-1.0"),
+    *[(names, f"GPL-{v}.0-or-later") for v in (2, 3) for rest in ([f"gpl-{v}-later"], ["gpl-terms", f"gpl-{v}-or-later"])
+      for names in (["gpl-free", *rest], rest)],
+    (["mpl-2-notice"], "MPL-2.0"), (["mpl-notice", "version-2"], "MPL-2.0"), (["isc-grant"], "ISC"), (["cc0-notice"], "CC0-1.0"),
     *[([name], "CC-" + name[3:].upper()) for name in SENTENCES if re.match(r"cc-by", name)],
 ]
 

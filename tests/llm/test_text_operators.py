@@ -172,6 +172,32 @@ def test_licences_in_order():
     assert licence_rules.find_licences(None) == licence_rules.find_licences("no licence here") == []
 
 
+def test_original_licence_notices():
+    gpl = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General "
+           "Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n"
+           "(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful,")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+           "the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, "
+           "this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce "
+           "the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n"
+           "   and/or other materials provided with the distribution.\n\n")
+    notices = {
+        "GPL-2.0-or-later": gpl.format(";", ";", 2), "GPL-3.0-or-later": gpl.format(":", ",", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL "
+                   "was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in '
+                      "compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to "
+                              "endorse or promote products derived from\n   this software without specific prior written "
+                              "permission.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+               "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0. To view a copy of this license, visit the site."}
+    for licence, notice in notices.items():
+        assert [f["licence"] for f in licence_rules.find_licences(notice)] == [licence]
+
+
 def test_token_totals_count_each_batch_once(spark):
     ranks = {"v1": token_rollup.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))}
     schema = "sign int, text string, source string, lang string, tokenizer string"
