@@ -4,9 +4,10 @@ A page is read as a sequence of words and tags.  Words score positive and tags
 negative, and one linear scan finds the contiguous run with the best sum: the
 content.  How much a tag costs is learned from labelled pages, those that mark their
 own content with an article element.  Tags that occur inside content cost next to
-nothing; tags that stand outside it or delimit it cost many words.  Elements whose
-tags belong outside content (menus, footers, adverts, forms, comments) are left out
-with all they hold, also in the middle of an article.
+nothing; tags that stand outside it or delimit it cost many words.  Elements that are
+never content (menus, footers, forms) are left out with all they hold, also in the
+middle of an article.  So are those whose names tell of adverts, comments and the like,
+unless they hold more words than their tag costs.
 """
 
 from __future__ import annotations
@@ -39,10 +40,11 @@ BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption ul ol li dl dt
 GAPS = frozenset("br td th img".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MARKED = frozenset(("article", "main"))
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 _PIECE = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)"
                     r"|[^<]+|<", re.S)
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW_END = {name: re.compile(f"</{name}", re.I) for name in ("script", "style", "title", "textarea", "noscript",
                                                              "template", "iframe", "svg")}
 _WORDS_PER_NAT = 50.0  # a tag's cost in words for each unit of log odds
@@ -70,8 +72,20 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
             close = page.find(">", at)
             at = len(page) if close < 0 else close + 1
             continue
-        named = " ".join(filter(None, (v for m in _NAMED.findall(match[3]) for v in m))).lower() if match[3] else ""
-        yield "open", name + ("!" if named and HINTS.search(named.replace("_", "-")) else ""), ""
+        yield "open", name + ("!" if match[3] and _hinted(name, match[3]) else ""), ""
+
+
+def _hinted(name: str, attributes: str) -> bool:
+    """Whether class, id or role tell of something around content.  Ids of headings and
+    sections are often made from their titles: a section's counts only as a whole."""
+    for kind, *values in _NAMED.findall(attributes):
+        value = "".join(values).lower().replace("_", "-")
+        if kind.lower() == "id" and name in TITLED:
+            if name == "section" and HINTS.fullmatch(value):
+                return True
+        elif HINTS.search(value):
+            return True
+    return False
 
 
 def _prior(key: str) -> tuple[float, float]:
@@ -96,7 +110,7 @@ def tag_counts(page: str | None) -> Counter:
             if name in VOID:
                 continue
             stack.append(name)
-            if around is None and _prior(key)[1] > _prior(key)[0]:
+            if around is None and name not in MARKED and _prior(key)[1] > _prior(key)[0]:
                 around = len(stack)
             depth += name == "article"
         elif kind == "close" and name in stack:
@@ -150,6 +164,19 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     marks: list[tuple[int, float]] = []  # (number of the block before which a cost lies, the cost)
     stack: list[str] = []
     skipped = None  # depth of the element that is left out
+    doubted: list[tuple[int, int, int, int, float]] = []  # (depth, block, place in it, marks so far, cost) of hinted elements
+
+    def weigh(depth: int) -> bool:
+        """Drop hinted elements from ``depth`` on that hold no more words than they cost."""
+        dropped = False
+        while doubted and doubted[-1][0] >= depth:
+            _, block, place, marked, cost = doubted.pop()
+            held = [blocks[block][place:], *blocks[block + 1:]]
+            if sum(len("".join(b).split()) for b in held) <= cost:
+                del blocks[block][place:], blocks[block + 1:], marks[marked:]
+                dropped = True
+        return dropped
+
     for kind, key, text in pieces(page or ""):
         if kind == "text":
             if skipped is None:
@@ -163,8 +190,12 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
                 stack.append(name)
                 if key in MARKED:
                     skipped = None  # what marks content counts, whatever it lies in
-                elif skipped is None and (cost > 0 or key.endswith("!")) and name not in ("body", "html"):
+                    weigh(0)
+                elif skipped is None and name in AROUND and (cost > 0 or key.endswith("!")):
                     skipped = len(stack)
+                elif skipped is None and key.endswith("!") and name not in ("body", "html", *MARKED):
+                    cost = costs.get(key, costs["div!"])
+                    doubted.append((len(stack), len(blocks) - 1, len(blocks[-1]), len(marks), cost))
         else:
             if name not in stack:
                 continue
@@ -174,14 +205,18 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             if skipped is not None and len(stack) < skipped:
                 skipped = None
                 breaks = True
+            if weigh(len(stack) + 1):
+                blocks.append([])
+                continue
         if skipped is not None:
             continue
         if name in GAPS:
             blocks[-1].append(" ")
         elif breaks:
             blocks.append([])
-            if cost > 0:
-                marks.append((len(blocks) - 1, cost))
+        if cost > 0 and name not in VOID and name not in ("body", "html"):
+            marks.append((len(blocks) - 1, cost))
+    weigh(0)
     texts = [" ".join(html.unescape("".join(b)).split()) for b in blocks]
     cost_before = Counter()
     for number, cost in marks:

@@ -164,6 +164,16 @@ def test_main_text_of_odd_pages():
     assert [main_text.main_text(p, costs) for p in (None, "", "<", "<p>")] == ["", "", "<", ""]
 
 
+def test_main_text_keeps_content_in_costly_or_hinted_elements():
+    costs = main_text.costs_from({"div": (120, 220)})  # more often outside content than inside
+    body = " ".join(["word"] * 100)
+    for page in (f"<article><div>{body}</div></article>", f"<body><div><div>{body}</div></div></body>",
+                 f"<article class='post category-social'><p>{body}</p></article>"):
+        assert main_text.main_text(page, costs) == body
+    page = f"<article><p>{body}</p><h2 id='search'>Search</h2><section id='related-work'><p>Others did.</p></section></article>"
+    assert main_text.main_text(page, costs) == f"{body}\n\nSearch\n\nOthers did."
+
+
 def test_licences_in_order():
     text = "Intro.\nReleased under the MIT License.\nThis work is licensed under the GNU General Public License, version 3."
     found = licence_rules.find_licences(text)
