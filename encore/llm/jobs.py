@@ -6,11 +6,13 @@ in the other modules hold the work; these functions read, call and select.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import (licence_rules, main_text, piece_tokens, quality_votes, simhash, template_leaks, toxicity,
-                        url_templates, warc)
+from encore.llm import (licence_rules, main_text, phrase_mining, piece_tokens, quality_votes, simhash, target_sampling,
+                        template_leaks, token_files, toxicity, url_templates, warc)
 from encore.session import new_output_dir
 from encore.sources.raw import read_table
 
@@ -105,3 +107,24 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def _page_of(record_id: str) -> Column:
     """The page's key in a record id such as urn:capture:17:response."""
     return F.nullif(F.get(F.split(record_id, ":"), F.lit(2)), F.lit("")).cast("long")
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank among the quarter drawn by it."""
+    scored = target_sampling.score_documents(read_table(spark, root, "documents", ["doc_id", "text"]),
+                                             read_table(spark, root, "benchmark", ["text"]))
+    return target_sampling.draw(scored, percent=25).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return phrase_mining.collocations(read_table(spark, root, "documents", ["lang", "text"]))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, and describe what they hold."""
+    path = new_output_dir(spark, "token-ids")
+    token_files.write_tokens(read_table(spark, root, "documents", ["doc_id", "text"]), path,
+                             os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return token_files.read_tokens(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
