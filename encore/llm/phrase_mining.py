@@ -1,12 +1,14 @@
 """Frequent phrases and collocations of a corpus, mined with the help of a sample.
 
 A sample of the texts proposes phrases that may be frequent.  One pass over all texts
-then counts them and their border exactly: every phrase whose first and last words, each
-with one word less than the phrase, were proposed.  A phrase can only be frequent when
-its parts are, so nothing is missed unless a phrase on the border turns out to be
-frequent.  Then another pass counts what contains such phrases, until none is left.
-
-Proposed phrases are known to the tasks as bits of a filter of fixed size.  A bit set by
+then counts them and their border: every phrase whose first and last words, each with one
+word less than the phrase, were proposed.  A phrase can only be frequent when its parts
+are, so nothing is missed unless a phrase on the border turns out to be frequent.  Then
+another pass counts what contains such phrases, until none is left.
+
+These passes count phrases by a hash, which keeps the shuffle of the many rare phrases
+small.  Phrases with equal hashes add up, so none is lost; a last pass counts the frequent
+ones by their words.  The tasks know phrases as bits of a filter of fixed size.  A bit set by
 another phrase adds a phrase to be counted and never leaves one out, so the counts are
 exact however full the filter is.
 """
@@ -23,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.word_arrays import Words, byte_classes, lower_ascii, split_words, text_slices
+from encore.llm.word_arrays import byte_classes, lower_ascii, split_words, text_slices
 from encore.session import materialize
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # end a piece; phrases lie within pieces
@@ -31,17 +33,17 @@ WORD_BYTES = byte_classes(b" \t" + BREAKS)
 _BREAKS = ~byte_classes(BREAKS).astype(bool)
 FILTER_BITS = 1 << 26
 NO_LANG = "und"
-COUNTS = "lang string, phrase string, words int, n long"
+_TAG = np.uint64(15)  # the bits of a phrase's key that do not belong to its hash
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashes(texts: Sequence[str]) -> np.ndarray:
-    return pd.util.hash_array(np.array(texts, dtype=object), categorize=False) if len(texts) else np.zeros(0, np.uint64)
+def _hashes(texts: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(texts.to_numpy(zero_copy_only=False), categorize=False) if len(texts) else np.zeros(0, np.uint64)
 
 
 def _bits_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two bits that stand for each phrase."""
-    mixed = (hashes ^ hashes >> np.uint64(32)) * _STEP
+    mixed = (hashes & ~_TAG ^ hashes >> np.uint64(32)) * _STEP
     return mixed >> np.uint64(38), (mixed * _STEP ^ mixed) >> np.uint64(38)
 
 
@@ -76,25 +78,15 @@ class Rule:
     new: PhraseFilter = EMPTY
 
 
-def _phrase_hashes(langs: list[str], phrases: list[str]) -> np.ndarray:
-    """As :func:`_counted` has them for the words of a text."""
-    words = [p.split(" ") for p in phrases]
-    found = _hashes(langs)
-    for k in range(max(map(len, words), default=0)):
-        held = np.flatnonzero([len(w) > k for w in words])
-        found[held] = found[held] * _STEP + _hashes([words[i][k] for i in held])
-    return found
-
-
-def make_filter(phrases: DataFrame) -> PhraseFilter:
-    """The filter of rows (lang, phrase).  What reaches the driver is bounded by its size."""
+def make_filter(keys: DataFrame) -> PhraseFilter:
+    """The filter of phrases with some keys.  What reaches the driver is bounded by its size."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.concatenate(_bits_of(_phrase_hashes(*(c.to_pylist() for c in batch.columns))))
+            bits = np.concatenate(_bits_of(batch.column(0).to_numpy().view(np.uint64)))
             yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int64))], ["bit"])
 
-    rows = phrases.select("lang", "phrase").mapInArrow(places, "bit long") \
-        .groupBy(F.expr("bit div 64").alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    rows = keys.select("key").mapInArrow(places, "bit long").groupBy(F.expr("bit div 64").alias("place")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
     found = rows.toArrow()
     if not found.num_rows:
         return EMPTY
@@ -103,92 +95,105 @@ def make_filter(phrases: DataFrame) -> PhraseFilter:
     return PhraseFilter(bits.view(np.uint8))
 
 
-def _counted(words: Words, langs: pa.Array, rules: Sequence[Rule], sizes: range) -> Iterator[tuple]:
-    """(lang, phrase, number of words, count) as arrays, for the phrases of some texts that
-    the last rule counts and no earlier one did."""
-    codes, distinct = words.encoded()
-    count = len(codes)
-    lang_codes = langs.dictionary_encode()
-    lang_names = lang_codes.dictionary
-    lang = np.repeat(lang_codes.indices.to_numpy(zero_copy_only=False), np.diff(words.bounds)).astype(np.int64)
-    totals = np.bincount(lang, minlength=len(lang_names))
-    if 0 in sizes:
-        yield lang_names, pa.array([""] * len(lang_names)), 0, totals
-    text = np.repeat(np.arange(len(langs)), np.diff(words.bounds))
-    piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.starts] if count else np.zeros(0, np.int32)
-    goes_on = np.zeros(count, dtype=bool)  # the next word follows in the same piece
-    goes_on[:-1] = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
-    own = _hashes(distinct.to_pylist())[codes]
-    hashes = _hashes(lang_names.to_pylist())[lang] if count else own
-    at = np.arange(count)  # where the phrases of the current size start that the last rule counts
-    ids = lang
-    held = [np.ones(count, dtype=bool) for _ in rules]  # by rule: where parts of the next size are taken as frequent
-    new = [np.zeros(count, dtype=bool) for _ in rules]
-    for size in range(1, sizes.stop):
-        hashes = hashes[:count - size + 1] * _STEP + own[size - 1:]
-        counts = []
-        for k, rule in enumerate(rules):
-            if size > 1:
-                held[k] = held[k][:-1] & held[k][1:] & goes_on[size - 2:len(goes_on) - 1]
-                new[k] = new[k][:-1] | new[k][1:]
-            counts.append(held[k])
-        chosen = np.flatnonzero(counts[-1])
+@dataclass(frozen=True)
+class _Texts:
+    """The words of some texts as numbers, ``distinct`` being the words themselves, the
+    number of each word's language, and whether the next word follows in the same piece."""
+
+    codes: np.ndarray
+    distinct: pa.Array
+    lang: np.ndarray
+    lang_names: pa.Array
+    goes_on: np.ndarray
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Texts]:
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column(1)):
+            words = split_words(lower_ascii(data), offsets, WORD_BYTES)
+            codes, distinct = words.encoded()
+            langs = batch.column(0).slice(first, len(offsets) - 1).dictionary_encode()
+            held = np.diff(words.bounds)
+            goes_on = np.zeros(len(codes), dtype=bool)
+            if len(codes):
+                piece = np.cumsum(_BREAKS[data], dtype=np.int32)[words.starts]
+                goes_on[:-1] = piece[1:] == piece[:-1]
+                goes_on[words.bounds[1:][held > 0] - 1] = False
+            yield _Texts(codes, distinct, np.repeat(langs.indices.to_numpy(zero_copy_only=False), held),
+                         langs.dictionary, goes_on)
+
+
+def _follow(texts: _Texts, rules: Sequence[Rule], most: int) -> Iterator[tuple]:
+    """For sizes 1, 2, ... ``most``: where the phrases start that the last rule counts, their
+    hashes, whether that rule takes them as frequent, and whether no earlier rule counts them."""
+    own = _hashes(texts.distinct)[texts.codes]
+    hashes = _hashes(texts.lang_names)[texts.lang] if len(own) else own
+    parts = [np.ones(len(own), dtype=bool) for _ in rules]  # by rule: where phrases start that it takes as frequent
+    new = [np.zeros(len(own), dtype=bool) for _ in rules]
+    for size in range(1, most + 1):
+        hashes = hashes[:len(own) - size + 1] * _STEP + own[size - 1:]
+        counted = parts
+        if size > 1:
+            follows = texts.goes_on[size - 2:-1]
+            counted = [p[:-1] & p[1:] & follows for p in parts]
+            new = [n[:-1] | n[1:] for n in new]
+        chosen = np.flatnonzero(counted[-1])
         if not len(chosen):
             return
-        # Numbers of the phrases, from those of their first words and of their last one.
-        before = np.searchsorted(at, chosen)
-        keys, firsts = pd.factorize(ids[before] * len(distinct) + codes[chosen + size - 1])
-        at, ids = chosen, keys.astype(np.int64)
-        if size in sizes:
-            fresh = np.ones(len(chosen), dtype=bool)
-            for earlier in counts[:-1]:
-                fresh &= ~earlier[chosen]
-            n = np.bincount(keys[fresh], minlength=len(firsts))
-            where = np.zeros(len(firsts), dtype=np.int64)
-            where[keys] = chosen
-            where, n = where[n > 0], n[n > 0]
-            spelled = [distinct.take(pa.array(codes[where + k])) for k in range(size)]
-            yield (lang_names.take(pa.array(lang[where])),
-                   pc.binary_join_element_wise(*spelled, " ") if size > 1 else spelled[0], size, n)
+        found, parts = hashes[chosen], []
         for k, rule in enumerate(rules):
-            those = np.flatnonzero(held[k])
-            new[k][those] |= rule.new.holds(hashes[those])
-            held[k] = held[k].copy()
-            held[k][those] = new[k][those] | rule.known.holds(hashes[those])
-
+            new[k][chosen] |= rule.new.holds(found)
+            part = np.zeros(len(hashes), dtype=bool)
+            part[chosen] = counted[k][chosen] & (new[k][chosen] | rule.known.holds(found))
+            parts.append(part)
+        fresh = np.ones(len(chosen), dtype=bool)
+        for earlier in counted[:-1]:
+            fresh &= ~earlier[chosen]
+        yield size, chosen, found, parts[-1][chosen], fresh
+
+
+def count_keys(docs: DataFrame, rules: Sequence[Rule], sizes: range, least: int) -> DataFrame:
+    """(key, n) of the phrases of ``docs`` (lang, text) that the last rule counts, no earlier
+    rule did, and whose hash occurs ``least`` times or more.  The lowest bit of a key is set
+    if the rule took the phrase as frequent, and the next three are its number of words."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _read(batches):
+            for size, _, hashes, known, fresh in _follow(texts, rules, sizes.stop - 1):
+                if size in sizes:
+                    keys = (hashes & ~_TAG | np.uint64(2 * size) | known)[fresh]
+                    numbers, found = pd.factorize(keys)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(numbers))],
+                                                     ["key", "n"])
+
+    return docs.select("lang", "text").mapInArrow(counted, "key long, n long") \
+        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def count_phrases(docs: DataFrame, known: PhraseFilter, most: int, least: int) -> DataFrame:
+    """(lang, phrase, words, n): exact counts of the phrases in a filter that occur ``least``
+    times or more, and the number of all words of each language as the phrase '' of no words."""
+    def spelled(texts: _Texts) -> Iterator[tuple]:
+        yield (texts.lang_names, pa.array([""] * len(texts.lang_names), pa.string()), 0,
+               np.bincount(texts.lang, minlength=len(texts.lang_names)))
+        at, ids = np.arange(len(texts.codes)), texts.lang.astype(np.int64)
+        for size, chosen, _, held, _ in _follow(texts, [Rule(known)], most):
+            chosen = chosen[held]
+            # Phrases are numbered by the number of their first words and that of their last one.
+            ids, found = pd.factorize(ids[np.searchsorted(at, chosen)] * len(texts.distinct) + texts.codes[chosen + size - 1])
+            at, where = chosen, np.zeros(len(found), dtype=np.int64)
+            where[ids] = chosen
+            words = [texts.distinct.take(pa.array(texts.codes[where + k])) for k in range(size)]
+            yield (texts.lang_names.take(pa.array(texts.lang[where])),
+                   pc.binary_join_element_wise(*words, " ") if size > 1 else words[0], size, np.bincount(ids, minlength=len(found)))
 
-def count_phrases(docs: DataFrame, rules: Sequence[Rule], sizes: range, least: int) -> DataFrame:
-    """Exact counts of the phrases of ``docs`` (lang, text) that the last rule counts, no
-    earlier rule did, and that occur ``least`` times or more.  Size 0 has the number of
-    all words of a language, whatever it is."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
-                words = split_words(lower_ascii(data), offsets, WORD_BYTES)
-                langs = batch.column(0).slice(first, len(offsets) - 1)
-                for lang, phrase, size, n in _counted(words, langs, rules, sizes):
-                    yield pa.RecordBatch.from_arrays(
-                        [lang, phrase, pa.array(np.full(len(n), size, dtype=np.int32)), pa.array(n)],
-                        ["lang", "phrase", "words", "n"])
-
-    return docs.select("lang", "text").mapInArrow(counted, COUNTS).groupBy("lang", "phrase", "words") \
-        .agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
-
-
-def _unknown(frequent: DataFrame, rule: Rule) -> DataFrame:
-    """The phrases that the rule did not take as frequent, so that what contains them was
-    not counted."""
-    def missed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs, phrases = (batch.column(k).to_pylist() for k in (0, 1))
-            known = rule.known.holds(_phrase_hashes(langs, phrases))
-            for k, phrase in enumerate(phrases):
-                words = phrase.split(" ")
-                parts = [" ".join(words[a:b]) for a in range(len(words)) for b in range(a + 1, len(words) + 1)]
-                known[k] = known[k] or rule.new.holds(_phrase_hashes([langs[k]] * len(parts), parts)).any()
-            yield batch.filter(pa.array(~known))
+        for texts in _read(batches):
+            for lang, phrase, size, n in spelled(texts):
+                yield pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(n), size, dtype=np.int32)), pa.array(n)],
+                                                 ["lang", "phrase", "words", "n"])
 
-    return frequent.select("lang", "phrase").mapInArrow(missed, "lang string, phrase string")
+    return docs.select("lang", "text").mapInArrow(counted, "lang string, phrase string, words int, n long") \
+        .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, max_words: int = 4, share: float = 0.1, seed: int = 5,
@@ -198,23 +203,24 @@ def frequent_phrases(docs: DataFrame, least: int = 30, max_words: int = 4, share
     language the number of all its words, as the phrase '' of no words.
 
     A-Z count as a-z.  NULL texts are empty; a NULL language is 'und'.  ``share`` is the
-    size of the sample; it changes the number of passes, never the result.
+    size of the sample; it changes the number of passes, never the result.  ``max_words`` is
+    7 at most.
     """
     docs = docs.select(F.coalesce(lang_col, F.lit(NO_LANG)).alias("lang"), F.col(text_col).alias("text"))
     sample = materialize(docs.sample(share, seed=seed), "phrase-sample")
     proposed = EMPTY
     for size in range(1, max_words):
-        often = count_phrases(sample, [Rule(proposed)], range(size, size + 1), max(2, int(least * share / 2)))
+        often = count_keys(sample, [Rule(proposed)], range(size, size + 1), max(2, int(least * share / 2)))
         proposed |= make_filter(often)
-    rules, sizes, found = [Rule(proposed)], range(max_words + 1), None
+    rules, frequent = [Rule(proposed)], EMPTY
     while True:
-        counted = materialize(count_phrases(docs, rules, sizes, least), "phrase-counts")
-        found = counted if found is None else found.unionByName(counted)
-        failed = materialize(_unknown(counted.where(F.col("words").between(1, max_words - 1)), rules[-1]), "phrase-border")
+        often = materialize(count_keys(docs, rules, range(1, max_words + 1), least), "phrase-keys")
+        frequent |= make_filter(often)
+        failed = often.where(F.expr(f"key & 1 = 0 and (key & 14) < {2 * max_words}"))
         if failed.isEmpty():
-            return found
+            return materialize(count_phrases(docs, frequent, max_words, least), "phrase-counts")
         new = make_filter(failed)
-        rules, sizes = [*rules, Rule(rules[-1].known | new, rules[-1].new | new)], range(2, max_words + 1)
+        rules.append(Rule(rules[-1].known | new, rules[-1].new | new))
 
 
 def collocations(docs: DataFrame, least: int = 30, max_words: int = 4, top: int = 2000, covered: int = 80,

@@ -58,7 +58,7 @@ def run_buckets(data: np.ndarray, offsets: np.ndarray, max_words: int,
     """
     words = split_words(lower_ascii(data), offsets, WORD_BYTES)
     codes, distinct = words.encoded()
-    spelled = distinct.cast(pa.binary()).to_pylist()
+    spelled = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
     alone = np.array([zlib.crc32(w) for w in spelled], dtype=np.uint32)
     joined = np.array([zlib.crc32(b" " + w) for w in spelled], dtype=np.uint32)
     lengths, which = np.unique([len(w) + 1 for w in spelled], return_inverse=True)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 
 def byte_classes(*groups: Iterable[int], others: int = 1) -> np.ndarray:
@@ -27,22 +27,21 @@ def byte_classes(*groups: Iterable[int], others: int = 1) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: ``data[starts[k]:ends[k]]`` is word k, and the words of
-    text i are those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of some texts: ``starts`` and ``ends`` are their places among the bytes,
+    ``letters`` the bytes of all words without those between them, and the words of text i
+    are those from ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    data: np.ndarray
+    letters: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
     def encoded(self) -> tuple[np.ndarray, pa.Array]:
         """The number of each word in the list of distinct words, and that list."""
-        lengths = self.ends - self.starts
-        offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
-        np.cumsum(lengths, out=offsets[1:])
-        inside = np.repeat(self.starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-        column = pa.Array.from_buffers(pa.string(), len(lengths),
-                                       [None, pa.py_buffer(offsets), pa.py_buffer(self.data[inside])])
+        offsets = np.zeros(len(self.starts) + 1, dtype=np.int32)
+        np.cumsum(self.ends - self.starts, out=offsets[1:])
+        column = pa.Array.from_buffers(pa.string(), len(self.starts),
+                                       [None, pa.py_buffer(offsets), pa.py_buffer(self.letters)])
         found = column.dictionary_encode()
         return found.indices.to_numpy(zero_copy_only=False), found.dictionary
 
@@ -51,7 +50,9 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
     """Runs of whole texts as (number of the first text, their bytes, the offset of each
     text and the end).  NULL counts as empty.  A run is longer than ``most`` bytes only
     if it is a single text."""
-    column = column.fill_null("").cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null("")
+    column = column.cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     first = 0
@@ -61,9 +62,12 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
+_LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
-    return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
+    return _LOWER[data]
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray,
@@ -82,4 +86,4 @@ def split_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray,
     ends_here = starts_here[1:].copy()
     if len(data):
         ends_here[:-1] |= ~inside[1:]
-    return Words(data, starts, np.flatnonzero(inside & ends_here) + 1, np.searchsorted(starts, offsets))
+    return Words(data[inside], starts, np.flatnonzero(inside & ends_here) + 1, np.searchsorted(starts, offsets))
