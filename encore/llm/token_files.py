@@ -41,6 +41,7 @@ _BYTES = byte_classes(b" \t\n\r", range(97, 123), b".,;:!?", others=3)
 _CUTS = ((1, 2), (2, 1))
 _PLAIN = re.compile("[a-zà-öø-ÿ]+")
 _KNOWN_WORDS = 300_000
+_AT_ONCE = 10_000
 
 
 class WordEncoder:
@@ -61,11 +62,16 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """The ids of some words.  Those of letters alone are encoded as one text and told
         apart by the pieces that end a word."""
-        plain = [w for w in words if _PLAIN.fullmatch(w)]
-        others = [w for w in words if not _PLAIN.fullmatch(w)]
-        ids = np.array(self._library.encode(" ".join(plain), add_special_tokens=False).ids, dtype=np.uint32)
-        ends = np.flatnonzero(self._last[ids]) + 1
-        found = {w: ids[a:b].tobytes() for w, a, b in zip(plain, np.append(0, ends[:-1]).tolist(), ends.tolist())}
+        found = {}
+        plain, others = [], []
+        for word in words:
+            (plain if _PLAIN.fullmatch(word) else others).append(word)
+        for first in range(0, len(plain), _AT_ONCE):
+            some = plain[first:first + _AT_ONCE]
+            ids = np.array(self._library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends = (np.flatnonzero(self._last[ids]) + 1) * 4
+            packed = ids.tobytes()
+            found |= {w: packed[a:b] for w, a, b in zip(some, [0, *ends.tolist()], ends.tolist())}
         for word, encoding in zip(others, self._library.encode_batch_fast(others, add_special_tokens=False)):
             found[word] = np.array(encoding.ids, dtype=np.uint32).tobytes()
         return found
@@ -76,13 +82,14 @@ class WordEncoder:
             data = lower_ascii(data)
         words = split_words(data, offsets, _BYTES, _CUTS)
         codes, distinct = words.encoded()
-        spelled = distinct.to_pylist()
-        new = self._learn([w for w in spelled if w not in self._known])
-        ids = [self._known[w] if w in self._known else new[w] for w in spelled] + [np.uint32(end_id).tobytes()]
+        spelled = distinct.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, spelled))
+        new = self._learn([w for w, known in zip(spelled, ids) if known is None])
+        ids = [new[w] if known is None else known for w, known in zip(spelled, ids)] + [np.uint32(end_id).tobytes()]
         if len(self._known) < _KNOWN_WORDS:
             self._known |= new
         codes = np.insert(codes, words.bounds[1:], len(spelled))  # the end of each text as one more word
-        lengths = np.array([len(i) // 4 for i in ids])
+        lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         first = np.cumsum(lengths) - lengths
         taken = lengths[codes]
         ends = np.cumsum(taken)
