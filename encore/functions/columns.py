@@ -66,16 +66,16 @@ def weekday_number(c: ColumnOrName, convention: str = "mon0") -> Column:
     raise ValueError(f"unknown weekday convention {convention!r}")
 
 
-def whole_number(c: ColumnOrName, allow_fraction_zero: bool = False) -> Column:
+def whole_number(c: ColumnOrName, allow_fraction_zero: bool = False, type_name: str = "int") -> Column:
     """Text holding a whole number as an int; anything else gives NULL.
 
     Only ASCII digits are accepted.  With ``allow_fraction_zero`` a zero
     fraction such as ``'12.0'`` is accepted too, as spreadsheets write it.
     """
     c = _col(c)
-    pattern = r"^[0-9]+(\.0*)?$" if allow_fraction_zero else r"^[0-9]+$"
+    pattern = r"^[0-9]+(\.0*)?\z" if allow_fraction_zero else r"^[0-9]+\z"
     digits = F.regexp_extract(c, r"^([0-9]+)", 1)
-    return F.when(c.rlike(pattern), digits.try_cast("decimal(38,0)").try_cast("int"))
+    return F.when(c.rlike(pattern), digits.try_cast("decimal(38,0)").try_cast(type_name))
 
 
 def cast_value(c: ColumnOrName, type_name: str) -> Column:

@@ -1,106 +1,12 @@
-"""Filters, projections, counts, orderings and previews on any DataFrame."""
+"""Projections by position."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-
-def filter_plays(log: DataFrame, page: str = "NextSong") -> DataFrame:
-    """Rows whose page equals ``page`` exactly (case-sensitive)."""
-    return log.where(F.col("page") == page)
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
-
-
-def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose value is exactly '' (and NULL); blanks-only text stays."""
-    return df.where(F.col(column) != "")
-
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """AND of equalities with bound values; NULL never matches."""
-    if not values:
-        return df
-    return df.where(reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in values.items()]))
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select, order and rename columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+from pyspark.sql import DataFrame
 
 
 def project_positions(df: DataFrame, positions: Sequence[int], names: Sequence[str]) -> DataFrame:
     """Pick columns by position and name them."""
     return df.select(*[df.columns[i] for i in positions]).toDF(*names)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace computed columns, keeping the rest."""
-    return df.withColumns(dict(exprs))
-
-
-def first_row_per_group(df: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
-    """The whole first row of each group under ``order`` (for example the first
-    record of each file)."""
-    rest = [c for c in df.columns if c not in group]
-    picked = df.groupBy(*group).agg(F.min_by(F.struct(*rest), order).alias("_r"))
-    return picked.select(*group, *[F.col(f"_r.{c}").alias(c) for c in rest])
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """DISTINCT over the selected columns; NULLs compare equal."""
-    return df.select(*cols).distinct()
-
-
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per group; NULL is a group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
-    """Frequency of each non-NULL value, highest first, then by value."""
-    return (df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(name))
-            .orderBy(F.col(name).desc(), F.col(column).asc()))
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """A one-row table with the row count."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def count_files(df: DataFrame, column: str = "src_file") -> DataFrame:
-    """Number of distinct source files that contributed rows."""
-    return df.agg(F.count_distinct(column).alias("files"))
-
-
-def sort_by(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ascending sort, NULLs last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-
-
-def order_within_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Co-locate each key's rows and sort them in clustering order."""
-    return df.repartition(*[F.col(k) for k in key]).sortWithinPartitions(*key, *order)
-
-
-def preview(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows under ``order`` (a top-k, not a full sort)."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
-
-
-def preview_tail(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """The last ``n`` rows under ``order``, returned in that order."""
-    tail = df.orderBy(*[F.col(c).desc_nulls_first() for c in order]).limit(n)
-    rank = F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in order]))
-    return tail.withColumn("_rank", rank).orderBy("_rank").drop("_rank")
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate frames by column position, keeping duplicates."""
-    return reduce(lambda a, b: a.union(b), frames)

@@ -49,6 +49,8 @@ def write_once(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
     return path
 
 
+# Stands for NULL in a CSV file, where '' is a value of its own.
+NO_VALUE = r"\N (no value)"
 CSV_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
@@ -57,7 +59,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": r"\N",  # otherwise '' would be read back as NULL
+    "nullValue": NO_VALUE,
     "encoding": "UTF-8",
 }
 
@@ -70,7 +72,7 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def read_quoted_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read back a folder written by :func:`write_quoted_csv`."""
+    """Read back a folder written by :func:`write_quoted_csv`, value for value."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))
 

@@ -1,8 +1,7 @@
-"""Readers for raw files: JSON Lines song and log files, CSV exports, Parquet
-tables, and SQL over named DataFrames.
+"""Readers for raw files as they are delivered: JSON Lines song and log files, CSV exports.
 
-Explicit schemas keep the scan from inferring types and let Spark read only
-the needed fields; lineage columns come from the file metadata Spark exposes.
+Fields are found by path, by name or by position, and typed on the way.  Lineage columns
+come from the file metadata Spark exposes.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from encore.functions import blank_to_null, epoch_ms_to_timestamp, truncate_to_width
+from encore.functions import blank_to_null, epoch_ms_to_timestamp, nan_to_null, truncate_to_width
+from encore.sinks import CSV_OPTIONS
 
 # Read schema of a song file record.
 SONG_FILE_SCHEMA = (
@@ -53,73 +53,55 @@ def scan_json(spark: SparkSession, glob: str, schema: str | StructType) -> DataF
 
 
 def scan_json_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.json`` file at any depth under ``root``, schema inferred."""
-    return with_lineage(spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json").json(root))
+    """Every ``*.json`` file at any depth under ``root``, with the fields of all files.
+
+    Values are read as text, so files that disagree on a field's type load together."""
+    return with_lineage(spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json",
+                                           primitivesAsString="true").json(root))
+
+
+def _typed(text: Column, kind: str, width: int | None) -> Column:
+    """Text as a value of the given type; what does not convert, NaN included, is NULL.
+    With a ``width``, text is cleaned: blank becomes NULL, the rest is cut to so many bytes."""
+    if kind == "string":
+        return text if width is None else truncate_to_width(blank_to_null(text), width)
+    if kind == "timestamp_ntz":
+        return epoch_ms_to_timestamp(text.try_cast("bigint"))
+    value = text.try_cast(kind)
+    return nan_to_null(value) if kind in ("double", "float") else value
 
 
 def stage_json_by_paths(spark: SparkSession, src: str, spec: Sequence[tuple[str, str, str]],
-                        width: int = 256) -> DataFrame:
+                        width: int | None = 256) -> DataFrame:
     """Load JSON by paths: the n-th JSON path fills the n-th target column.
 
-    ``spec`` holds (JSON path such as ``$.userId``, column, type).  Text is
-    cleaned (blank to NULL, cut to ``width`` bytes); a ``ts`` column of epoch
-    milliseconds typed ``timestamp_ntz`` becomes UTC wall-clock time."""
-    lines = spark.read.text(src)
-    cols: list[Column] = []
-    for path, name, kind in spec:
-        raw = F.get_json_object("value", path)
-        if kind == "string":
-            value = truncate_to_width(blank_to_null(raw), width)
-        elif kind == "timestamp_ntz":
-            value = epoch_ms_to_timestamp(raw.try_cast("bigint"))
-        else:
-            value = raw.try_cast(kind)
-        cols.append(value.alias(name))
-    return lines.select(*cols)
+    ``spec`` holds (JSON path such as ``$.user.id``, column, type).  A ``timestamp_ntz``
+    is read from epoch milliseconds.  Each line is parsed once; a line that is not JSON
+    gives a row of NULLs.  ``width`` None keeps text exactly."""
+    parsed = spark.read.option("recursiveFileLookup", "true").text(src).select(F.try_parse_json("value").alias("line"))
+    return parsed.select(*[_typed(F.try_variant_get("line", path, "string"), kind, width).alias(name)
+                           for path, name, kind in spec])
 
 
 def stage_json_by_name(spark: SparkSession, src: str, spec: Sequence[tuple[str, str]],
-                       aliases: dict[str, str] | None = None, width: int = 256) -> DataFrame:
-    """Load JSON by matching keys to column names; a column without a key of
-    its name (or of its alias in ``aliases``) is NULL.  Text is cleaned."""
-    aliases = aliases or {}
-    keys = {name: aliases.get(name, name) for name, _ in spec}
-    read_schema = ", ".join(f"`{k}` string" for k in dict.fromkeys(keys.values()))
-    df = spark.read.schema(read_schema).json(src)
-    cols = []
-    for name, kind in spec:
-        raw = F.col(keys[name])
-        value = truncate_to_width(blank_to_null(raw), width) if kind == "string" else raw.try_cast(kind)
-        cols.append(value.alias(name))
-    return df.select(*cols)
+                       aliases: dict[str, str] | None = None, width: int | None = 256) -> DataFrame:
+    """Load a tree of JSON files by matching keys to column names.
 
+    ``spec`` holds (column, type); ``aliases`` names the key of a column that is called
+    otherwise in the files.  A column whose key no file has is NULL."""
+    found = scan_json_tree(spark, src)
+    keys = {name: (aliases or {}).get(name, name) for name, _ in spec}
+    return found.select(*[_typed(F.col(f"`{keys[name]}`") if keys[name] in found.columns else F.lit(None).cast("string"),
+                                 kind, width).alias(name) for name, kind in spec])
 
-CSV_READ = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
-            "nullValue": r"\N"}
 
-
-def scan_csv_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Many UTF-8 CSV files under ``root`` as text, each header skipped.
+def scan_csv_files(spark: SparkSession, root: str, columns: int, glob: str = "*.csv") -> DataFrame:
+    """Many UTF-8 CSV files under ``root`` as text columns ``_c0``, ``_c1``, ... with their
+    ``src_file``.  The header of each file is skipped, whatever it names the columns.
 
     Quoted line breaks need multi-line parsing, which reads each file whole;
     keep export files moderately sized."""
-    df = spark.read.options(**CSV_READ, recursiveFileLookup="true", pathGlobFilter=glob).csv(root)
+    schema = ", ".join(f"_c{k} string" for k in range(columns))
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", enforceSchema="true", recursiveFileLookup="true",
+                                           pathGlobFilter=glob).csv(root)
     return df.withColumn("src_file", F.col("_metadata.file_path"))
-
-
-def scan_csv_typed(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV with a header and column types inferred from the values."""
-    return spark.read.options(**CSV_READ, inferSchema="true").csv(path)
-
-
-def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A Parquet table; folder partitions come back as columns, typed by
-    ``schema`` when given (so a value like '007' stays text)."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
-
-
-def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL in which ``{name}`` refers to the DataFrame passed as ``name``."""
-    return spark.sql(sql, **frames)

@@ -1,15 +1,15 @@
-"""File readers: JSON, CSV and Parquet round trips and the relational helpers."""
+"""File readers: JSON and CSV files as they are delivered, and the history read from them."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 from collections import Counter
-
-from pyspark.sql import functions as F
+from decimal import Decimal
 
 from encore import sinks
-from encore.operators import relational as rel
+from encore.jobs.history import unified_history
 from encore.session import shared_dir
 from encore.sources import files, raw
 
@@ -72,29 +72,58 @@ def test_csv_exports_round_trip(spark, small_root):
     csv = raw.activity_csv(spark, small_root).drop("src_file", "src_line")
     # the writer must keep leading and trailing blanks, as the exports do
     sinks.write_quoted_csv(csv, path + "/event_data")
-    back = files.scan_csv_files(spark, path + "/event_data").drop("src_file")
-    assert Counter(back.collect()) == Counter(csv.collect())
-    typed = files.scan_csv_typed(spark, path + "/event_data")
-    assert dict(typed.dtypes)["status"] in ("int", "bigint")
-
-
-def test_sql_over_named_frames(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    out = files.sql_over_views(spark, "SELECT v FROM {t} WHERE k = 2", t=df)
-    assert [r.v for r in out.collect()] == ["b"]
-
-
-def test_relational_helpers(spark):
-    df = spark.createDataFrame([("NextSong", "a", 2), ("Home", "", 1), ("NextSong", None, 3), ("NextSong", " ", 1)],
-                               "page string, artist string, n int")
-    assert rel.filter_plays(df).count() == 3
-    assert rel.filter_non_empty(df, "artist").count() == 2
-    assert rel.filter_equals(df, page="NextSong", n=1).count() == 1
-    assert rel.project_positions(df, [2, 0], ["x", "y"]).columns == ["x", "y"]
-    assert [r.page for r in rel.value_counts(df, "page").collect()] == ["NextSong", "Home"]
-    assert rel.count_rows(df).first().rows == 4
-    assert [r.n for r in rel.preview(df, 2, ["n"]).collect()] == [1, 1]
-    assert [r.n for r in rel.preview_tail(df, 2, ["n"]).collect()] == [2, 3]
-    assert rel.union_all([df, df]).count() == 8
-    first = rel.first_row_per_group(df, ["page"], F.col("n"))
-    assert {r.page: r.n for r in first.collect()} == {"NextSong": 1, "Home": 1}
+    back = files.scan_csv_files(spark, path + "/event_data", len(csv.columns)).drop("src_file")
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, csv.collect()))
+
+
+def test_csv_keeps_marks_breaks_and_empty_text(spark):
+    path, _ = folder(spark, "csv-marks")
+    df = spark.createDataFrame([("\\N", 'a "b", c\nd\r\ne'), ("", " x "), (None, "NULL")], "a string, b string")
+    back = sinks.read_quoted_csv(spark, sinks.write_quoted_csv(df, path + "/out"), "a string, b string")
+    assert Counter(back.collect()) == Counter(df.collect())
+
+
+def test_json_trees_keep_every_field(spark):
+    path, local = folder(spark, "tree-fields")
+    for name, line in (("a", '{"song_id": "S1", "year": 2001}'), ("b", '{"song_id": 7, "note": "x"}')):
+        os.makedirs(os.path.join(local, name))
+        with open(os.path.join(local, name, "x.json"), "w") as fh:
+            fh.write(line + "\n")
+    rows = files.scan_json_tree(spark, path).select("song_id", "year", "note").collect()
+    assert sorted(map(tuple, rows)) == [("7", None, "x"), ("S1", "2001", None)]
+
+
+def test_nested_paths_and_bad_lines(spark):
+    path, local = folder(spark, "paths")
+    with open(os.path.join(local, "x.json"), "w") as fh:
+        fh.write('{"user": {"id": "7", "tags": ["a", "b"]}, "n": 1.50}\n{broken\n\n{"user": 3, "n": "NaN"}\n')
+    staged = files.stage_json_by_paths(spark, path, [("$.user.id", "id", "int"), ("$.user.tags[1]", "tag", "string"),
+                                                     ("$.n", "n", "double")])
+    assert Counter(map(tuple, staged.collect())) == Counter([(7, "b", 1.5), (None, None, None), (None, None, None), (None, None, None)])
+
+
+def test_history_of_both_feeds(spark):
+    path, local = folder(spark, "history")
+    for name in ("log", "songs", "csv"):
+        os.makedirs(os.path.join(local, name))
+    # made-up lines: the same play twice, another page, a track the catalog lacks, NaN and a line that is not JSON
+    play = '{"page": "NextSong", "ts": 1709251200123, "userId": "12", "sessionId": 3, "artist": "A", "song": " S", "length": 1.5}'
+    with open(os.path.join(local, "log", "a.json"), "w") as fh:
+        fh.write("\n".join([play, play, play.replace("NextSong", "Home"), play.replace("1.5", '"NaN"'), "{"]))
+    with open(os.path.join(local, "songs", "a.json"), "w") as fh:
+        fh.write('{"song_id": "S2", "title": " S", "artist_name": "A", "duration": 1.5}\n'
+                 '{"song_id": "S1", "title": " S", "artist_name": "A", "duration": 1.50}\n'
+                 '{"song_id": "S0", "title": " S", "artist_name": "A", "duration": "NaN"}\n')
+    fields = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level", "location", "method",
+              "page", "registration", "sessionId", "song", "status", "ts", "userId"]
+    row = dict.fromkeys(fields, "") | {"page": "NextSong", "artist": 'A "B", C\nD', "userId": "12.0", "ts": "1709251200123"}
+    for number, header in enumerate((fields, [f.upper() for f in fields])):  # one file names its columns otherwise
+        with open(os.path.join(local, "csv", f"{number}.csv"), "w") as fh:
+            values = row | {"itemInSession": str(number)}
+            fh.write(",".join(header) + "\n" + ",".join('"' + values[f].replace('"', '""') + '"' for f in fields) + "\n")
+    found = unified_history(spark, f"{path}/log", f"{path}/songs", f"{path}/csv", f"{path}/staged")
+    at = dt.datetime(2024, 3, 1, 0, 0, 0, 123000)
+    assert Counter(map(tuple, found.collect())) == Counter([
+        ("log", at, 12, 3, None, None, "A", " S", Decimal("1.50000"), "S1"), ("log", at, 12, 3, None, None, "A", " S", None, None),
+        ("csv", at, 12, None, 0, None, 'A "B", C\nD', None, None, None),
+        ("csv", at, 12, None, 1, None, 'A "B", C\nD', None, None, None)])
