@@ -46,6 +46,45 @@ FACT_BATCH_RELOAD_SQL = "WITH " + _HOURLY_SQL.strip() + """
 SELECT load_window, playid, start_time, userid, songid, artistid, sessionid FROM fact
 """
 
+# Every checked column's values as text, by window; NULL windows belong to all of them.
+HOURLY_LOAD_LOG_SQL = "WITH " + _HOURLY_SQL.strip() + """
+, loaded AS (SELECT * FROM fact WHERE playid IS NOT NULL AND start_time IS NOT NULL AND userid IS NOT NULL
+), users AS (
+  SELECT DISTINCT load_window, TRY_CAST(userId AS INTEGER) AS id, firstName, lastName, gender, level FROM plays
+  WHERE regexp_full_match(userId, '[0-9]+') AND TRY_CAST(userId AS INTEGER) IS NOT NULL
+), song_rows AS (
+  SELECT DISTINCT song_id, title, artist_id, year, CAST(duration AS DECIMAL(18,0)) FROM song_records WHERE song_id IS NOT NULL
+), artist_rows AS (
+  SELECT DISTINCT artist_id, artist_name, artist_location, CAST(artist_latitude AS DECIMAL(18,0)), CAST(artist_longitude AS DECIMAL(18,0))
+  FROM song_records WHERE artist_id IS NOT NULL
+), cells(w, t, c, v) AS (
+  SELECT load_window, 'songplays', unnest(['songplay_id', 'start_time', 'user_id', 'song_id', 'artist_id']),
+    unnest([playid, start_time::VARCHAR, userid::VARCHAR, songid, artistid]) FROM loaded
+  UNION ALL SELECT load_window, 'time', 'start_time', start_time::VARCHAR FROM loaded
+  UNION ALL SELECT load_window, 'users', unnest(['user_id', 'level']), unnest([id::VARCHAR, level]) FROM users
+  UNION ALL SELECT r.window_start, 'songs', unnest(['song_id', 'artist_id']), unnest([song_id, artist_id]) FROM song_rows, runs r
+  UNION ALL SELECT r.window_start, 'artists', 'artist_id', artist_id FROM artist_rows, runs r
+), counted AS (SELECT w, t, c, v, count(*) AS n FROM cells GROUP BY ALL
+), failed AS (
+  SELECT r.window_start AS w, q.rule_id FROM runs r CROSS JOIN quality_rules q
+  WHERE CASE q.check_name
+    WHEN 'not_empty' THEN NOT EXISTS (FROM counted x WHERE x.w = r.window_start AND x.t = q.table_name)
+    WHEN 'not_null' THEN EXISTS (FROM counted x WHERE x.w = r.window_start AND x.t = q.table_name AND x.c = q.column_name AND v IS NULL)
+    WHEN 'unique' THEN EXISTS (FROM counted x WHERE x.w = r.window_start AND x.t = q.table_name AND x.c = q.column_name
+                               AND v IS NOT NULL AND n > 1)
+    ELSE EXISTS (FROM counted x WHERE x.w = r.window_start AND x.t = q.table_name AND x.c = q.column_name AND v IS NOT NULL
+      AND NOT EXISTS (FROM counted y WHERE y.w = x.w AND y.t = q.ref_table AND y.c = q.ref_column AND y.v = x.v)) END
+), staged AS (
+  SELECT r.window_start AS w, count(*) AS n FROM (SELECT DISTINCT src_file, src_line, ts FROM activity_log) l JOIN runs r
+    ON epoch_ms(l.ts) >= CAST(r.window_start AS TIMESTAMP) AND epoch_ms(l.ts) < CAST(r.window_end AS TIMESTAMP) GROUP BY 1
+), sums AS (SELECT load_window AS w, count(*) AS n, count(*) FILTER (WHERE songid IS NULL) AS missed FROM loaded GROUP BY 1
+), faults AS (SELECT w, count(*) AS n, string_agg(rule_id::VARCHAR, ',' ORDER BY rule_id) AS rules FROM failed GROUP BY 1)
+SELECT r.run_id, coalesce(staged.n, 0) AS staged_events, coalesce(sums.n, 0) AS fact_rows, coalesce(missed, 0) AS unmatched_rows,
+  coalesce(faults.n, 0) AS failed_checks, coalesce(rules, '') AS failed_rules, if(faults.n > 0, 'failed', 'passed') AS status
+FROM load_runs r LEFT JOIN staged ON staged.w = r.window_start LEFT JOIN sums ON sums.w = r.window_start
+LEFT JOIN faults ON faults.w = r.window_start WHERE r.kind = 'hourly'
+"""
+
 DIMENSION_MERGE_LOAD_SQL = """
 WITH runs AS (SELECT DISTINCT window_start, window_end FROM load_runs WHERE kind = 'hourly'),
 p AS (
@@ -77,41 +116,42 @@ def run_hourly_loads(spark: SparkSession, root: str, runs: DataFrame | None = No
     All requested runs are processed set-wise in one pass; the latest run of
     each window decides its batch, exactly as running them one after the other
     in requested_at order would.  Passing a one-row ``runs`` frame runs a single
-    scheduled window.  After the fact batches are written the dimensions are
-    rebuilt from the plays of the windows, and the quality rules are evaluated
-    and stored in the run log with the run's status.
+    scheduled window.  A run stages the log lines of its window and all songs, appends
+    its fact batch, rebuilds the dimensions and checks the quality rules on its own
+    tables.  Each check's result and each run's counts and status are stored; the fact
+    rows of failed runs stay.
     """
     folder = folder or new_output_dir(spark, "hourly-star")
-    records, log = raw.song_records(spark, root), raw.activity_log(spark, root)
-    requested = runs if runs is not None else raw.load_runs(spark, root)
+    records, log = raw.distinct_lines(raw.song_records(spark, root)), raw.activity_log(spark, root)
+    requested = (runs if runs is not None else raw.load_runs(spark, root)).where(F.col("kind") == "hourly")
     chosen = windows.latest_runs(requested, "hourly")
-    staged_songs = spark.read.parquet(sinks.write_parquet(stage_songs(records), f"{folder}/staging_songs"))
-    plays = facts.play_lines(log, ["page", "song", "artist", "length", "ts", "userId", "level", "sessionId",
-                                   "location", "userAgent", "firstName", "lastName", "gender", *LINEAGE])
-    in_windows = materialize(windows.attach_windows(plays, chosen.select("run_id", "window_start", "window_end")),
-                             "hourly-plays")
-    song_keys = facts.stage_song_keys(records)
+    paths = {"staging_songs": sinks.write_parquet(stage_songs(records), f"{folder}/staging_songs")}
+    lines = raw.distinct_lines(log.select("page", "song", "artist", "length", "ts", "userId", "level", "sessionId", "location",
+                                          "userAgent", "firstName", "lastName", "gender", *LINEAGE))
+    events = materialize(windows.attach_windows(lines, chosen.select("run_id", "window_start", "window_end")), "hourly-events")
+    plays = raw.plays(events)
     # The star's fact needs its keys: plays without a session or a listener are not loaded.
-    fact = materialize(windows.hourly_fact(in_windows.drop("run_id", "window_start", "window_end"), song_keys,
+    fact = materialize(windows.hourly_fact(plays.drop("run_id", "window_start", "window_end"), facts.stage_song_keys(records),
                                            chosen).dropna(subset=["playid", "start_time", "userid"]), "hourly-fact")
-    paths = {"songplays": windows.append_batches(fact, f"{folder}/songplays")}
-    # Dimensions and checks read the compact copy, not the many batch folders.
-    stored = fact.drop("load_window")
-    dims = windows.pipeline_dimensions(in_windows, staged_songs, stored)
-    for name, df in dims.items():
+    paths["songplays"] = windows.append_batches(fact, f"{folder}/songplays")
+    tables = {"songplays": fact}
+    for name, df in windows.pipeline_dimensions(plays, records, fact).items():
         paths[name] = sinks.write_parquet(df, f"{folder}/{name}")
-    tables = {"songplays": stored, **{n: spark.read.parquet(p) for n, p in paths.items() if n != "songplays"}}
-    report = quality_report(windows.keyed_names(tables), raw.quality_rules(spark, root))
-    paths["quality_report"] = sinks.write_parquet(report, f"{folder}/quality_report")
-    report = spark.read.parquet(paths["quality_report"])
-    status = report.agg(F.count_if(~F.col("passed")).alias("failed_checks")).select(
-        F.when(F.col("failed_checks") > 0, F.lit("failed")).otherwise(F.lit("passed")).alias("status"),
-        "failed_checks")
-    run_log = chosen.crossJoin(F.broadcast(status))
-    paths["run_log"] = sinks.write_parquet(run_log, f"{folder}/run_log")
+        tables[name] = spark.read.parquet(paths[name])
+    hours = requested.select("run_id", F.col("window_start").alias("load_window"))
+    checks = quality_report(windows.keyed_names(tables), raw.quality_rules(spark, root), "load_window",
+                            hours.select("load_window").distinct())
+    paths["quality_report"] = sinks.write_parquet(hours.join(checks, "load_window").drop("load_window"), f"{folder}/quality_report")
+    paths["run_log"] = sinks.write_parquet(
+        windows.run_log(hours, events, fact, spark.read.parquet(paths["quality_report"])), f"{folder}/run_log")
     return paths
 
 
+def hourly_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """What every requested hourly run staged and loaded, which checks failed, and its status."""
+    return spark.read.parquet(run_hourly_loads(spark, root)["run_log"])
+
+
 def hourly_star_load(spark: SparkSession, root: str) -> DataFrame:
     """Run every requested hourly load; returns the final fact as stored."""
     paths = run_hourly_loads(spark, root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import sinks
-from encore.operators.quality import QualityCheckFailed, quality_report
+from encore.operators.quality import QualityCheckFailed, quality_report, record_run
 from encore.plans import star as builds
 from encore.session import new_output_dir
 from encore.sources import raw
@@ -51,12 +51,10 @@ def checked_star_publish(spark: SparkSession, root: str, folder: str | None = No
     run = new_output_dir(spark, "star-candidates")
     tables = _fill_candidates(spark, root, run)
     rules = raw.quality_rules(spark, root)
-    report = spark.read.parquet(sinks.write_parquet(quality_report(tables, rules), f"{run}/quality_report"))
+    record_run(quality_report(tables, rules), folder, run.split("/")[-1])
+    report = spark.read.parquet(f"{folder}/quality_report/run={run.split('/')[-1]}")
     failed = {r.table_name: r.failed for r in report.groupBy("table_name").agg(
         F.count_if(~F.col("passed")).alias("failed")).collect()}
-    n_failed = sum(failed.values())
-    spark.createDataFrame([(run, "failed" if n_failed else "passed", n_failed)],
-                          "run string, status string, failed_checks long").write.mode("append").parquet(f"{folder}/run_log")
     passed = {name for name in tables if not failed.get(name)}
     refers = [tuple(r) for r in rules.where("ref_table is not null").select("table_name", "ref_table").distinct().collect()]
     while blocked := {name for name, parent in refers if name in passed and parent not in passed}:

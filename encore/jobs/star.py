@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore import sinks
 from encore.functions import exact_decimal
-from encore.operators.quality import quality_report
+from encore.operators.quality import enforce, quality_report, record_run
 from encore.plans import dimensions as dims
 from encore.plans import facts
 from encore.plans import star as builds
@@ -167,16 +167,22 @@ def star_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(tables, raw.quality_rules(spark, root))
 
 
-def star_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Evaluate the quality rules over the keyed star; the report is stored
-    beside the tables and returned.  Use :func:`encore.operators.quality.enforce`
-    to stop a pipeline on a failing check."""
+def star_quality_gate(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Evaluate the quality rules over the keyed star.  The report and the run's status are
+    stored under ``folder``, and the report is returned whether or not all checks passed."""
+    folder = folder or new_output_dir(spark, "quality-gate")
     paths = relational_star_build(spark, root)
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
-    report = quality_report(tables, raw.quality_rules(spark, root))
-    out = new_output_dir(spark, "quality-report")
-    report.write.parquet(out)
-    return spark.read.parquet(out)
+    run = paths["songplays"].split("/")[-2]
+    record_run(quality_report(tables, raw.quality_rules(spark, root)), folder, run)
+    return spark.read.parquet(f"{folder}/quality_report/run={run}")
+
+
+def checked_fact(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The keyed star's fact for loads that depend on the gate: an error that names the
+    failed checks if there are any."""
+    enforce(star_quality_gate(spark, root, folder))
+    return relational_star_load(spark, root)
 
 
 def _warehouse(spark: SparkSession, root: str) -> builds.Star:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from encore.operators.keys import no_null_key
+from encore.session import materialize
 
 
 def reject_nulls(df: DataFrame, rules: Sequence[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
@@ -39,54 +41,71 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str |
     return child.where(F.col(key).isNotNull()).join(parents, F.col(key) == F.col("_pk"), "left_anti")
 
 
-def _rule_value(tables: Mapping[str, DataFrame], check: str, table: str, column: str | None,
-                ref_table: str | None, ref_column: str | None) -> DataFrame:
-    df = tables[table]
-    if check == "not_empty":
-        return df.agg(F.count(F.lit(1)).alias("observed"))
-    if check == "not_null":
-        return df.agg(F.count_if(F.col(column).isNull()).alias("observed"))
-    if check == "unique":
-        return duplicate_keys(df.select(column), [column]).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("observed"))
-    if check == "references":
-        return orphan_keys(df.select(column), tables[ref_table], column, ref_column).agg(
-            F.count(F.lit(1)).alias("observed"))
-    raise ValueError(f"unknown check {check!r}")
-
-
-def quality_report(tables: Mapping[str, DataFrame], rules: DataFrame) -> DataFrame:
+def _observed(tables: Mapping[str, DataFrame], specs: Sequence[Row], by: str | None) -> DataFrame:
+    """(by, rule_id, observed) of every rule; ``by`` is NULL for tables without that column.
+    Rows and NULLs of a table are counted together, in one pass over it."""
+    parts = []
+    for table, df in tables.items():
+        own = [by] if by and by in df.columns else []
+        group = F.col(by) if own else F.lit(None)
+        rules = [s for s in specs if s.table_name == table]
+        counts = {s.rule_id: F.count(F.lit(1)) if s.check_name == "not_empty" else F.count_if(F.col(s.column_name).isNull())
+                  for s in rules if s.check_name in ("not_empty", "not_null")}
+        if counts:
+            values = F.array(*[F.struct(F.lit(i).alias("rule_id"), F.col(f"rule_{i}").alias("observed")) for i in counts])
+            parts.append(df.groupBy(*own).agg(*[c.alias(f"rule_{i}") for i, c in counts.items()])
+                         .select(group.alias("_by"), F.explode(values).alias("v")).select("_by", "v.*"))
+        for s in rules:
+            if s.check_name == "unique":
+                found = duplicate_keys(df.select(*own, s.column_name), [*own, s.column_name])
+            elif s.check_name == "references":
+                parent = tables[s.ref_table]
+                scope = own if own and by in parent.columns else []
+                parents = parent.select(*scope, F.col(s.ref_column).alias(s.column_name)).distinct()
+                found = df.select(*own, s.column_name).where(F.col(s.column_name).isNotNull()) \
+                    .join(parents, [*scope, s.column_name], "left_anti").withColumn("rows", F.lit(1))
+            elif s.check_name in ("not_empty", "not_null"):
+                continue
+            else:
+                raise ValueError(f"unknown check {s.check_name!r}")
+            parts.append(found.groupBy(*own).agg(F.sum("rows").alias("observed"))
+                         .select(group.alias("_by"), F.lit(s.rule_id).alias("rule_id"), "observed"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def quality_report(tables: Mapping[str, DataFrame], rules: DataFrame, by: str | None = None,
+                   groups: DataFrame | None = None) -> DataFrame:
     """One row per rule: rule_id, table_name, check_name, column_name, observed,
     expected, passed.
 
     ``not_empty`` counts rows (expected 1, meaning at least one); ``not_null``
     counts NULLs; ``unique`` counts rows whose value occurs more than once;
     ``references`` counts non-NULL child values without a parent.  The rules are
-    a short configuration table, so they are read to plan one small aggregate
-    per rule; table rows never reach the driver.
+    a short configuration table, so they are read to plan the counts; table rows
+    never reach the driver.
+
+    With ``by``, the rows of each value of that column are checked on their own, for
+    the values in ``groups``, and the report has that column too.  A table without the
+    column is part of every group.
     """
-    specs = rules.select("rule_id", "table_name", "check_name", "column_name",
-                         "ref_table", "ref_column").orderBy("rule_id").collect()
-    parts = []
-    for r in specs:
-        value = _rule_value(tables, r.check_name, r.table_name, r.column_name, r.ref_table, r.ref_column)
-        parts.append(value.select(
-            F.lit(r.rule_id).cast("int").alias("rule_id"),
-            F.lit(r.table_name).alias("table_name"),
-            F.lit(r.check_name).alias("check_name"),
-            F.lit(r.column_name).cast("string").alias("column_name"),
-            F.col("observed").cast("bigint").alias("observed"),
-        ))
-    if not parts:
-        schema = "rule_id int, table_name string, check_name string, column_name string, observed bigint"
-        report = rules.sparkSession.createDataFrame([], schema)
+    columns = ["rule_id", "table_name", "check_name", "column_name"]
+    specs = rules.select(*columns, "ref_table", "ref_column").orderBy("rule_id").collect()
+    listed = rules.select(F.col("rule_id").cast("int").alias("rule_id"), *columns[1:])
+    if not specs:
+        observed = listed.select("rule_id", F.lit(0).alias("observed"))
     else:
-        report = parts[0]
-        for p in parts[1:]:
-            report = report.unionByName(p)
+        observed = _observed(tables, specs, by).withColumn("rule_id", F.col("rule_id").cast("int"))
+    if by and specs:
+        observed = materialize(observed, "quality-counts")
+        every = groups.select(by, F.explode(F.array(*[F.lit(s.rule_id).cast("int") for s in specs])).alias("rule_id"))
+        shared = observed.where("_by is null").select("rule_id", F.col("observed").alias("_shared"))
+        observed = every.join(observed.select(F.col("_by").alias(by), "rule_id", "observed"), [by, "rule_id"], "left") \
+            .join(shared, "rule_id", "left").withColumn("observed", F.coalesce("observed", "_shared"))
     not_empty = F.col("check_name") == "not_empty"
+    report = listed.join(observed, "rule_id", "left") \
+        .withColumn("observed", F.coalesce("observed", F.lit(0)).cast("bigint"))
     return report.select(
-        "*",
+        *([by] if by and specs else []), *columns, "observed",
         F.when(not_empty, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("expected"),
         F.when(not_empty, F.col("observed") >= 1).otherwise(F.col("observed") == 0).alias("passed"),
     )
@@ -96,6 +115,16 @@ class QualityCheckFailed(RuntimeError):
     """Raised when a data-quality gate finds a failing check."""
 
 
+def record_run(report: DataFrame, folder: str, run: str) -> str:
+    """Store a report, then the run's status: 'failed' when any check did not pass."""
+    report.write.parquet(f"{folder}/quality_report/run={run}")
+    failed = report.sparkSession.read.parquet(f"{folder}/quality_report/run={run}").where(~F.col("passed")).count()
+    status = "failed" if failed else "passed"
+    report.sparkSession.createDataFrame([(run, status, failed)], "run string, status string, failed_checks long") \
+        .coalesce(1).write.mode("append").parquet(f"{folder}/run_log")
+    return status
+
+
 def enforce(report: DataFrame) -> DataFrame:
     """Fail when any check of a (small) quality report did not pass."""
     failed = report.where(~F.col("passed")).select("rule_id", "table_name", "check_name", "column_name",

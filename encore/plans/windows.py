@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import sinks
-from encore.functions import whole_number
+from encore.functions import round_to_scale, whole_number
 from encore.operators.merge import insert_if_absent, last_per_key, upsert
 from encore.operators.sequence import HOUR_MS
 from encore.plans import facts
@@ -85,25 +85,42 @@ def append_batches(fact: DataFrame, path: str) -> str:
     return path
 
 
-def pipeline_dimensions(play_rows_in_windows: DataFrame, staged_songs: DataFrame, fact: DataFrame) -> dict:
-    """Dimensions rebuilt by the hourly load: distinct users of the plays, distinct
-    staged songs and artists, and one time row per fact row (Sunday = 0)."""
-    users = play_rows_in_windows.select(
-        whole_number("userId").alias("userid"), F.col("firstName").alias("first_name"),
-        F.col("lastName").alias("last_name"), "gender", "level").where(F.col("userid").isNotNull()).distinct()
-    songs = staged_songs.select(F.col("song_id").alias("songid"), "title", F.col("artist_id").alias("artistid"),
-                                "year", "duration").distinct()
-    artists = staged_songs.select(F.col("artist_id").alias("artistid"), F.col("artist_name").alias("name"),
-                                  F.col("artist_location").alias("location"),
-                                  F.col("artist_latitude").alias("lattitude"),
-                                  F.col("artist_longitude").alias("longitude")).distinct()
-    time = fact.select("start_time", F.hour("start_time").alias("hour"), F.dayofmonth("start_time").alias("day"),
+def pipeline_dimensions(plays: DataFrame, records: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
+    """Dimensions rebuilt by the hourly load: for each window the distinct users of its plays
+    and one time row per fact row (Sunday = 0), and the distinct songs and artists of all
+    records, with lengths and coordinates as whole numbers."""
+    users = plays.select(
+        F.col("window_start").alias("load_window"), whole_number("userId").alias("userid"),
+        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level") \
+        .where(F.col("userid").isNotNull()).distinct()
+    songs = records.select(F.col("song_id").alias("songid"), "title", F.col("artist_id").alias("artistid"), "year",
+                           round_to_scale("duration").alias("duration")).where(F.col("songid").isNotNull()).distinct()
+    artists = records.select(F.col("artist_id").alias("artistid"), F.col("artist_name").alias("name"),
+                             F.col("artist_location").alias("location"),
+                             round_to_scale("artist_latitude").alias("lattitude"),
+                             round_to_scale("artist_longitude").alias("longitude")).where(F.col("artistid").isNotNull()).distinct()
+    time = fact.select("load_window", "start_time", F.hour("start_time").alias("hour"), F.dayofmonth("start_time").alias("day"),
                        F.weekofyear("start_time").alias("week"), F.month("start_time").alias("month"),
                        F.year("start_time").alias("year"),
                        (F.dayofweek("start_time") - 1).cast("string").alias("weekday"))
     return {"users": users, "songs": songs, "artists": artists, "time": time}
 
 
+def run_log(runs: DataFrame, events: DataFrame, fact: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row per run (run_id, load_window): its staged events, loaded and unmatched fact
+    rows, failed checks with their rules, and status."""
+    staged = events.groupBy(F.col("window_start").alias("load_window")).agg(F.count("*").alias("staged_events"))
+    loaded = fact.groupBy("load_window").agg(F.count("*").alias("fact_rows"),
+                                             F.count_if(F.col("songid").isNull()).alias("unmatched_rows"))
+    failed = checks.where(~F.col("passed")).groupBy("run_id").agg(F.sort_array(F.collect_list("rule_id")).alias("rules"))
+    rules = F.coalesce("rules", F.array().cast("array<int>"))
+    return runs.join(staged, "load_window", "left").join(loaded, "load_window", "left").join(failed, "run_id", "left").select(
+        "run_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("staged_events", "fact_rows", "unmatched_rows")],
+        F.size(rules).cast("bigint").alias("failed_checks"),
+        F.array_join(rules.cast("array<string>"), ",").alias("failed_rules"),
+        F.when(F.size(rules) > 0, "failed").otherwise("passed").alias("status"))
+
+
 # Quality rules name the keyed star's columns; the hourly star spells some differently.
 HOURLY_COLUMN_NAMES = {
     "songplays": {"songplay_id": "playid", "user_id": "userid", "song_id": "songid", "artist_id": "artistid"},

@@ -135,5 +135,5 @@ def test_zone_less_text_and_parts_inside_a_daylight_saving_gap(spark):
 
 def test_a_number_before_a_line_break_is_not_a_number(spark):
     df = spark.createDataFrame([("12\n",), ("12.0\n",), ("12",)], "t string")
-    rows = df.select(fn.whole_number("t").alias("a"), fn.whole_number("t", allow_fraction_zero=True).alias("b")).collect()
+    rows = df.select(whole_number("t").alias("a"), whole_number("t", allow_fraction_zero=True).alias("b")).collect()
     assert [tuple(r) for r in rows] == [(None, None), (None, None), (12, 12)]

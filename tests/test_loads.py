@@ -15,7 +15,6 @@ from helpers import assert_same
 
 def test_single_scheduled_window(spark, small_root):
     runs = raw.load_runs(spark, small_root).where(F.col("run_id") == 20)
-    start = runs.first().window_start
     paths = loads.run_hourly_loads(spark, small_root, runs=runs)
     got = windows.read_batches(spark, paths["songplays"]).select(
         "playid", "start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent")
@@ -23,7 +22,34 @@ def test_single_scheduled_window(spark, small_root):
                                              "FROM load_runs WHERE kind = 'hourly' AND run_id = 20")
     assert_same(got, small_root, sql)
     log = spark.read.parquet(paths["run_log"]).collect()
-    assert [r.window_start for r in log] == [start] and log[0].status in ("passed", "failed")
+    assert [(r.run_id, r.fact_rows) for r in log] == [(20, got.count())]
+
+
+def test_each_run_has_its_own_counts_and_checks(spark, tmp_path):
+    # made-up landed tables: one clean hour, one in which a listener changes level, one without events, and a retry
+    hour, start = 3_600_000, 1709251200000
+    log = [(start + k * 60_000, "7", "free" if k < 2 else "paid", k) for k in range(2)] \
+        + [(start + hour + k, "7", ("free", "paid")[k], 10 + k) for k in range(2)]
+    lines = spark.createDataFrame([(ts, user, level, n) for ts, user, level, n in log],
+                                  "ts long, userId string, level string, src_line int").selectExpr(
+        "'NextSong' page", "'S' song", "'A' artist", "1.4D length", "*", "3 sessionId", "'' location", "'' userAgent",
+        "'F' firstName", "'L' lastName", "'F' gender", "'f' src_file")
+    lines.unionByName(lines).write.parquet(f"{tmp_path}/activity_log.parquet")  # the file is listed twice
+    spark.sql("""SELECT 'S1' song_id, 'S' title, 'R1' artist_id, 'A' artist_name, 2000 year, 1.2D duration, '' artist_location,
+        1D artist_latitude, 1D artist_longitude, 1 num_songs, 'g' src_file, 1 src_line, current_timestamp() arrived_at""") \
+        .write.parquet(f"{tmp_path}/song_records.parquet")
+    spark.range(4).selectExpr(
+        "id run_id", f"timestamp_millis({start} + {hour} * least(id, 2)) window_start",
+        f"timestamp_millis({start} + {hour} * (least(id, 2) + 1)) window_end", "timestamp_seconds(id) requested_at",
+        "'hourly' kind", "1 attempt").write.parquet(f"{tmp_path}/load_runs.parquet")
+    spark.createDataFrame(
+        [(1, "songplays", "not_empty", None, None, None), (2, "users", "unique", "user_id", None, None),
+         (3, "songplays", "references", "song_id", "songs", "song_id"), (4, "songs", "not_null", "song_id", None, None)],
+        "rule_id long, table_name string, check_name string, column_name string, ref_table string, ref_column string") \
+        .write.parquet(f"{tmp_path}/quality_rules.parquet")
+    found = loads.hourly_load_log(spark, str(tmp_path)).orderBy("run_id").collect()
+    assert [tuple(r) for r in found] == [
+        (0, 2, 2, 0, 0, "", "passed"), (1, 2, 2, 0, 1, "2", "failed"), (2, 0, 0, 0, 1, "1", "failed"), (3, 0, 0, 0, 1, "1", "failed")]
 
 
 def test_retry_replaces_only_its_batch(spark, small_root):
