@@ -48,9 +48,12 @@ def held_out_of_training(doc_id: Column) -> Column:
 
 
 def fit_document_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """Fit on the labelled documents that are not held out."""
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id").where(~held_out_of_training(F.col("doc_id")))
+    """Fit on the labelled documents that are not held out.  The labels to learn from are
+    picked first, and only their documents' texts are fetched."""
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label")) \
+        .where(~held_out_of_training(F.col("doc_id")))
+    picked = toxicity.pick_labels(known, "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     return toxicity.fit(rows.select(F.col("doc_id").alias("key"), "text", "label"))
 
 

@@ -37,7 +37,6 @@ SECOND_PERSON = ["you", "your", "you're", "u", "ur", "yourself", "du", "dich", "
 NEAR_WORDS = 4
 FEATURES = ["insults", "insulted_you", "distinct_insults", "learned_density", "learned_sum", "learned_words",
             "capitals", "exclamations", "punctuation", "obfuscated"]
-MAX_LEARNED_WORDS = 5_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _MASKED = re.compile(r"(?<!\S)[^\W\d_]+[@$*!0-9][@$*!0-9a-z]*[^\W\d_]+(?!\S)")
@@ -94,7 +93,7 @@ def learn_words(rows: DataFrame) -> tuple[dict[str, float], ...]:
 
     Returns three lexicons: from fold 0, from fold 1 and from both.  A word's weight
     is the log of how much oftener toxic texts hold it, less one standard error, so
-    rare words need a clearer difference.
+    rare words need a clearer difference.  The words are those of a bounded sample.
     """
     words = rows.select("fold", "label", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
@@ -108,9 +107,8 @@ def learn_words(rows: DataFrame) -> tuple[dict[str, float], ...]:
         toxic, clean = (sum((F.col(f"{kind}{f}") for f in folds), F.lit(0.5)) for kind in ("toxic", "clean"))
         n_toxic, n_clean = (1 + sum(texts.get((f, label), 0) for f in folds) for label in (1, 0))
         weight = F.log(toxic / n_toxic) - F.log(clean / n_clean) - F.sqrt(1 / toxic + 1 / clean)
-        best = counts.select("word", weight.alias("weight")).where("weight > 1.5") \
-            .orderBy(F.desc("weight"), "word").limit(MAX_LEARNED_WORDS).collect()
-        lexicons.append({r.word: r.weight for r in best})
+        typical = counts.select("word", weight.alias("weight")).where("weight > 1.5").collect()
+        lexicons.append({r.word: r.weight for r in typical})
     return tuple(lexicons)
 
 
@@ -133,18 +131,24 @@ class ToxicityModel:
         return 0.99 * level + 0.01 * raw
 
 
-def fit(labelled: DataFrame, max_rows: int = 40_000, trees: int = 15, depth: int = 3, seed: int = 7) -> ToxicityModel:
-    """Fit on rows (key, text, label 0/1); rows with a NULL label or key are ignored.
+def pick_labels(labels: DataFrame, key_col: str, max_rows: int = 40_000, seed: int = 7) -> DataFrame:
+    """At most about ``max_rows`` of the labels, picked by a hash of their key."""
+    labels = materialize(labels, "toxicity-labels")
+    count = labels.count()
+    if count <= max_rows:
+        return labels
+    return labels.where(F.pmod(F.xxhash64(key_col, F.lit(seed)), F.lit(1_000_000)) < int(1e6 * max_rows / count))
 
-    At most about ``max_rows`` labelled rows are used, picked by a hash of their
-    key.  Words are learned in two halves and each text's features come from the
-    half it is not in, so the trees see learned words as they will be on new texts;
-    a quarter of the texts is kept from the trees for the calibration.
+
+def fit(labelled: DataFrame, trees: int = 15, depth: int = 3, seed: int = 7) -> ToxicityModel:
+    """Fit on rows (key, text, label 0/1), as many as :func:`pick_labels` leaves; rows with
+    a NULL label or key are ignored.
+
+    Words are learned in two halves and each text's features come from the half it is
+    not in, so the trees see learned words as they will be on new texts; a quarter of the
+    texts is kept from the trees for the calibration.
     """
     known = labelled.where("label is not null and key is not null")
-    count = known.count()
-    if count > max_rows:
-        known = known.where(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1_000_000)) < int(1e6 * max_rows / count))
     part = F.pmod(F.xxhash64("key", F.lit(seed + 1)), F.lit(8)).cast("int")
     rows = materialize(known.select((part % 2).alias("fold"), (part < 2).alias("calibrate"),
                                     F.col("label").cast("int").alias("label"),
