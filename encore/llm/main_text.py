@@ -5,9 +5,9 @@ negative, and one linear scan finds the contiguous run with the best sum: the
 content.  How much a tag costs is learned from labelled pages, those that mark their
 own content with an article element.  Tags that occur inside content cost next to
 nothing; tags that stand outside it or delimit it cost many words.  Elements that are
-never content (menus, footers, forms) are left out with all they hold, also in the
-middle of an article.  So are those whose names tell of adverts, comments and the like,
-unless they hold more words than their tag costs.
+never content (menus, footers, forms) are left out with all they hold, however much that
+is, also in the middle of an article.  So are those whose class, id or role names an
+advert, a sidebar, reader comments or the like.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,20 +31,27 @@ CONTENT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre code figcaption b i em s
                     "mark br hr img wbr a ul ol li dl dt dd table thead tbody tfoot tr td th caption figure picture "
                     "source time abbr var kbd samp del ins div section body html".split())
 AROUND = frozenset("nav footer aside form button header menu dialog fieldset input label".split())
-# Parts of class, id and role names that tell what an element is for.
-HINTS = re.compile(r"(?<![a-z])(?:nav\w*|menu\w*|side-?bar|footer|masthead|breadcrumbs?|ads?|advert\w*|sponsor\w*|promo\w*|"
-                   r"banner|cookies?|consent|notice|alert|popup|modal|comments?|disqus|replies|respond|share|sharing|"
-                   r"social|related|recommend\w*|newsletter|subscribe|signup|login|search|widget|pagination|toolbar|"
-                   r"complementary|contentinfo|navigation)(?![a-z])")
+# Class, id and role names tell what an element is for.  A name does when all its parts are
+# among these, and one of them is in NAMED_AROUND.
+NAMED_AROUND = re.compile(r"nav\w*|menus?|submenu|side|sidebars?|footer|masthead|breadcrumbs?|ads?\d*|adverts?|advertisements?|"
+                          r"advertising|sponsor\w*|promos?|promotions?|banners?|cookies?|consent|gdpr|notices?|alerts?|popups?|"
+                          r"modals?|comments?|disqus|replies|respond|shar(?:e|es|ing)|social|related|recommend\w*|newsletter|"
+                          r"subscribe|signup|login|search|widgets?|pagination|toolbar|complementary|contentinfo")
+PLACED = re.compile(r"area|lists?|section|box|boxes|containers?|wrap|wrapper|blocks?|items?|groups?|panels?|bars?|top|bottom|"
+                    r"left|right|site|page|global|primary|secondary|inner|outer|links?|buttons?|icons?|posts?|stories|form|"
+                    r"thread|sticky|fixed|slots?|units?|inline|reader|user|\d+\w*|")
+OF_COMMENTS = re.compile(r"body|content|text|author|meta|entry")
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption ul ol li dl dt dd table tr caption figure div section "
                    "article main body html hr header address details summary".split())
 GAPS = frozenset("br td th img".split())
+INLINE = frozenset("button input label".split())  # of AROUND
+IMPLIED_END = frozenset("li dt dd tr td th option".split())  # end where the next one starts
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MARKED = frozenset(("article", "main"))
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
-_PIECE = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)"
-                    r"|[^<]+|<", re.S)
+_PIECE = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*+>|<\?[^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)|[^<]++|<", re.S)
+_TAG_END = re.compile(r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>""")
 _NAMED = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _RAW_END = {name: re.compile(f"</{name}", re.I) for name in ("script", "style", "title", "textarea", "noscript",
                                                              "template", "iframe", "svg")}
@@ -53,7 +61,7 @@ _WORDS_PER_NAT = 50.0  # a tag's cost in words for each unit of log odds
 def pieces(page: str) -> Iterator[tuple[str, str, str]]:
     """The page as (kind, key, text): kind is 'text', 'open' or 'close'.  The key is the
     element's name, with '!' when its class, id or role names something around content."""
-    at = 0
+    at, last_end, quotes = 0, page.rfind(">"), True
     while at < len(page):
         match = _PIECE.match(page, at)
         at = match.end()
@@ -62,30 +70,39 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
             if not match[0].startswith(("<!", "<?")):
                 yield "text", "", match[0]
             continue
+        if at > last_end:  # the page breaks off inside a tag
+            return
+        end = _TAG_END.match(page, at) if quotes else None
+        quotes = end is not None  # after a quote that stays open, quotes mean nothing more
+        attributes = page[at:end.end() - 1 if end else page.index(">", at)]
+        at += len(attributes) + 1
         name = name.lower()
         if match[1]:
             yield "close", name, ""
             continue
-        if name in _RAW_END and not match[3].endswith("/"):  # holds no tags of its own
+        if name in _RAW_END and not attributes.endswith("/"):  # holds no tags of its own
             end = _RAW_END[name].search(page, at)
             at = end.start() if end else len(page)
             close = page.find(">", at)
             at = len(page) if close < 0 else close + 1
             continue
-        yield "open", name + ("!" if match[3] and _hinted(name, match[3]) else ""), ""
+        yield "open", name + ("!" if attributes and _hinted(name, attributes) else ""), ""
 
 
 def _hinted(name: str, attributes: str) -> bool:
-    """Whether class, id or role tell of something around content.  Ids of headings and
+    """Whether class, id or role name something around content.  Ids of headings and
     sections are often made from their titles: a section's counts only as a whole."""
-    for kind, *values in _NAMED.findall(attributes):
-        value = "".join(values).lower().replace("_", "-")
-        if kind.lower() == "id" and name in TITLED:
-            if name == "section" and HINTS.fullmatch(value):
-                return True
-        elif HINTS.search(value):
-            return True
-    return False
+    return any(_around(value) for kind, *values in _NAMED.findall(attributes) for value in "".join(values).split()
+               if not (kind.lower() == "id" and name in TITLED
+                       and not (name == "section" and NAMED_AROUND.fullmatch(value.lower()))))
+
+
+@lru_cache(maxsize=10_000)
+def _around(value: str) -> bool:
+    parts = re.split("[-_:]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", value).lower())
+    named = [p for p in parts if NAMED_AROUND.fullmatch(p)]
+    of_comments = any(p.startswith("comment") for p in named)
+    return bool(named) and all(p in named or PLACED.fullmatch(p) or of_comments and OF_COMMENTS.fullmatch(p) for p in parts)
 
 
 def _prior(key: str) -> tuple[float, float]:
@@ -164,38 +181,27 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
     marks: list[tuple[int, float]] = []  # (number of the block before which a cost lies, the cost)
     stack: list[str] = []
     skipped = None  # depth of the element that is left out
-    doubted: list[tuple[int, int, int, int, float]] = []  # (depth, block, place in it, marks so far, cost) of hinted elements
-
-    def weigh(depth: int) -> bool:
-        """Drop hinted elements from ``depth`` on that hold no more words than they cost."""
-        dropped = False
-        while doubted and doubted[-1][0] >= depth:
-            _, block, place, marked, cost = doubted.pop()
-            held = [blocks[block][place:], *blocks[block + 1:]]
-            if sum(len("".join(b).split()) for b in held) <= cost:
-                del blocks[block][place:], blocks[block + 1:], marks[marked:]
-                dropped = True
-        return dropped
-
+    wraps = False  # it may hold the page all the same
     for kind, key, text in pieces(page or ""):
         if kind == "text":
             if skipped is None:
                 blocks[-1].append(text)
             continue
         name = key.rstrip("!")
-        breaks = name in BLOCKS or name in AROUND or name in MARKED
+        breaks = name in BLOCKS or name in MARKED or name in AROUND and name not in INLINE
         if kind == "open":
             cost = costs.get(key, 0.0)
+            if stack and (stack[-1] == "p" and breaks or stack[-1] == name and name in IMPLIED_END):
+                stack.pop()
+                if skipped is not None and len(stack) < skipped:
+                    skipped, wraps = None, False
             if name not in VOID:
                 stack.append(name)
-                if key in MARKED:
-                    skipped = None  # what marks content counts, whatever it lies in
-                    weigh(0)
-                elif skipped is None and name in AROUND and (cost > 0 or key.endswith("!")):
-                    skipped = len(stack)
-                elif skipped is None and key.endswith("!") and name not in ("body", "html", *MARKED):
-                    cost = costs.get(key, costs["div!"])
-                    doubted.append((len(stack), len(blocks) - 1, len(blocks[-1]), len(marks), cost))
+                if skipped is None and name not in ("html", "body") and (
+                        key.endswith("!") or name in HIDDEN or name in AROUND and cost > 0):
+                    skipped, wraps = len(stack), name in ("form", "head") and not key.endswith("!")
+                elif wraps and name in ("body", *MARKED) and not key.endswith("!"):
+                    skipped, wraps = None, False
         else:
             if name not in stack:
                 continue
@@ -203,10 +209,9 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
                 pass
             cost = costs.get(name, 0.0)
             if skipped is not None and len(stack) < skipped:
-                skipped = None
-                breaks = True
-            if weigh(len(stack) + 1):
-                blocks.append([])
+                skipped, wraps = None, False
+                if breaks:
+                    blocks.append([])
                 continue
         if skipped is not None:
             continue
@@ -216,7 +221,6 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
             blocks.append([])
         if cost > 0 and name not in VOID and name not in ("body", "html"):
             marks.append((len(blocks) - 1, cost))
-    weigh(0)
     texts = [" ".join(html.unescape("".join(b)).split()) for b in blocks]
     cost_before = Counter()
     for number, cost in marks:
