@@ -24,6 +24,7 @@ from encore.session import materialize
 
 _END = "\r\n\r\n"
 _NEXT = _END + "WARC/1."  # the end of a record and the start of the next one
+_START = b"WARC/1."
 RECORD = """type string, record_id string, concurrent_to array<string>, refers_to string, target_uri string,
             date string, http_status int, payload_bytes long, payload_digest string, payload binary"""
 _SHOWN = 10_000_000
@@ -140,43 +141,59 @@ def _bare(uri: str | None) -> str | None:
     return uri.strip("<> ") if uri else None
 
 
-def _missing(record: bytes) -> int:
-    """How many bytes of a record's block are still to come."""
-    end = record.find(b"\r\n\r\n")
-    size = re.search(rb"\r\ncontent-length:[ \t]*([0-9]+)", record[:end if end >= 0 else len(record)], re.I)
-    return end + 4 + int(size[1]) - len(record) if end >= 0 and size else 0
+def _record_size(data: bytes) -> int:
+    """The length of the record that ``data`` starts with, as its header states it; all of
+    ``data`` if the header is cut short or states none."""
+    end = data.find(b"\r\n\r\n")
+    size = re.search(rb"\r\ncontent-length:[ \t]*([0-9]+)", data[:end if end >= 0 else len(data)], re.I)
+    return end + 4 + int(size[1]) if end >= 0 and size else len(data)
+
+
+def cut_records(pieces: Iterator[tuple[str, bytes]]) -> Iterator[bytes]:
+    """The records, from their version on, of (file, piece), where a file's pieces are what
+    lies between occurrences of a record's end and start.
+
+    A payload may hold such an occurrence, and the source may overlook one behind line
+    breaks.  So pieces are joined until a record has its stated length, and what follows a
+    record within a piece is cut in the same way.
+    """
+    parts: list[bytes] = []
+    source, missing = None, 0
+    for file, piece in pieces:
+        if missing > 0 and file == source:
+            parts.append(piece)
+            missing -= len(piece) + len(_NEXT)
+        else:
+            if missing > 0:
+                yield _NEXT.encode().join(parts)  # its file broke off
+            parts, source = [piece], file
+            missing = _record_size(piece) - len(piece)
+        while missing <= 0 and parts:
+            data = _NEXT.encode().join(parts)
+            size = _record_size(data)
+            if data.strip():
+                yield data[:size]
+            after = data.find(_START, size)
+            parts = [data[after + len(_START):]] if after >= 0 else []
+            missing = _record_size(parts[0]) - len(parts[0]) if parts else 0
+    if missing > 0:
+        yield _NEXT.encode().join(parts)
 
 
 def read_records(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """The records of the archives under ``path`` as rows of RECORD.
 
-    A payload that itself holds a record's end and start is put together again by the
-    record's length.  Archives must be gzip files for that, which are read in order.
+    Archives must be gzip files, which are read in order, or files that are read whole.
     """
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[bytes] = []
-        source, missing = None, 0
-
-        def done() -> tuple:
-            return parse_record(_NEXT.encode().join(parts), with_payload)
-
-        for batch in batches:
-            rows, size = [], 0
-            for file, piece in zip(batch["file"], batch["piece"]):
-                piece = bytes(piece)
-                if missing > 0 and file == source:
-                    parts.append(piece)
-                    missing -= len(piece) + len(_NEXT)
-                else:
-                    parts, source = [piece], file
-                    missing = _missing(piece)
-                if missing <= 0 and piece.strip():
-                    rows.append(done())
-                    size += len(piece) if with_payload else 0
-                    if size > _SHOWN:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows, size = [], 0
-            yield pd.DataFrame(rows, columns=columns)
+        rows, size = [], 0
+        for record in cut_records((f, bytes(p)) for batch in batches for f, p in zip(batch["file"], batch["piece"])):
+            rows.append(parse_record(record, with_payload))
+            size += len(record) if with_payload else 500
+            if size > _SHOWN:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns)
 
     columns = [c.split()[0] for c in RECORD.split(",")]
     pieces = spark.read.option("lineSep", _NEXT).text(path) \
