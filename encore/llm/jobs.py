@@ -74,13 +74,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to piece ids and decoded again, as counts and digests."""
-    model = piece_tokens.read_model()
-    ids = read_table(spark, root, "documents", ["doc_id", "text"]) \
-        .select("doc_id", piece_tokens.encode_column(F.col("text"), model).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    return piece_tokens.encode_documents(docs, piece_tokens.read_model()).select(
+        "row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(piece_tokens.decode_column(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -18,18 +18,21 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 SPACE = "▁"
 _CACHED_CHARS = 48
 _CACHED_ITEMS = 400_000
+_IDS_AT_ONCE = 500_000
 _NEVER = float("-inf")
 _OUTSIDE = -1  # stands for a character outside the vocabulary
 _LETTER, _MARK = "[A-Za-zÀ-ɏ]", r"[!-/:-@\[-`{-~]"
@@ -205,22 +208,27 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_column(text: Column, model: bytes) -> Column:
-    """The piece ids of each text, the end id last.  NULL and empty texts have
-    only the end id."""
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        encode = codec(model).encode
-        return pd.Series([encode(t) for t in texts], dtype=object)
-
-    return encoded(text)
-
-
-def decode_column(ids: Column, model: bytes) -> Column:
-    """The text of each array of piece ids; NULL and empty arrays give ''."""
-    @F.pandas_udf("string")
-    def decoded(rows: pd.Series) -> pd.Series:
-        decode = codec(model).decode
-        return pd.Series(["" if r is None else decode(r) for r in rows], dtype=object)
-
-    return decoded(ids)
+def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+    """Each row of ``docs`` without its text, as struct ``row``, with the text's piece ids
+    (``ids``, the end id last) and the text that these decode to (``decoded``).
+
+    NULL and empty texts have only the end id, which decodes to ''.  Results leave in small
+    runs of rows, so a task holds the ids of a few texts at a time.
+    """
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = codec(model)
+        for batch in batches:
+            first, ids, size = 0, [], 0
+            for k, text in enumerate(batch.column("text")):
+                ids.append(coder.encode(text.as_py()))
+                size += len(ids[-1])
+                if size > _IDS_AT_ONCE or k == batch.num_rows - 1:
+                    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("row").slice(first, len(ids)), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
+                         pa.array([coder.decode(i) for i in ids], pa.string())], ["row", "ids", "decoded"])
+                    first, ids, size = k + 1, [], 0
+
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != text_col]).alias("row"), F.col(text_col).alias("text"))
+    schema = StructType([rows.schema["row"]]).add("ids", ArrayType(IntegerType())).add("decoded", "string")
+    return rows.mapInArrow(encoded, schema)

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import sentencepiece
@@ -35,6 +36,19 @@ def test_piece_codec_equals_the_library():
         assert codec.decode(ids) == library.decode(ids.tolist()), text[:80]
 
 
+def test_documents_are_encoded_and_decoded_in_spark(spark):
+    model = piece_tokens.read_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    docs = spark.createDataFrame([(k, t, k, "x") for k, t in enumerate(ODD * 30)], "doc_id long, text string, ids int, decoded string")
+    rows = piece_tokens.encode_documents(docs, model).select("row.*", F.col("ids").alias("i"), F.col("decoded").alias("d")).collect()
+    assert len(rows) == len(ODD) * 30 and all(r.doc_id == r.ids and r.decoded == "x" for r in rows)
+    known = {t: library.encode(t or "", add_eos=True) for t in ODD}
+    for r in rows:
+        ids = known[(ODD * 30)[r.doc_id]]
+        assert (r.i, r.d) == (ids, library.decode(ids))
+    assert piece_tokens.encode_documents(docs.limit(0), model).count() == 0
+
+
 def test_text_statistics_match_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     for row in quality_votes.text_statistics(docs, keep={"doc_id": F.col("doc_id")}).collect():
@@ -132,6 +146,40 @@ def test_archive_round_trip(spark):
         assert row.type == "revisit" or bytes(row.payload) == data
 
 
+def test_archive_gives_back_every_small_page(spark):
+    pages = spark.range(120_000).select(
+        F.col("id").alias("page_id"), F.lit("http://a/").alias("url"),
+        F.concat(F.repeat(F.lit("x"), (F.col("id") % 97).cast("int")), F.col("id").cast("string"),
+                 F.repeat(F.lit("\r\n"), (F.col("id") % 5).cast("int"))).alias("html"))
+    path = new_output_dir(spark, "test-archive")
+    warc.write_pages(pages.repartition(3), path)
+    records = warc.read_records(spark, path, with_payload=False)
+    assert {r.type: (r["count"], r.n) for r in records.groupBy("type").agg(
+        F.count("*").alias("count"), F.count_distinct("record_id").alias("n")).collect()} == {
+        t: (120_000, 120_000) for t in ("response", "request", "metadata")}
+
+
+def test_archive_of_nothing_of_repeated_rows_and_of_null_keys(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "p", 0), (1, "http://a/", "p", 0), (None, None, "p", 0)],
+                                  "page_id long, url string, html string, digest int")
+    for rows, kinds in ((pages, ["response", "response", "revisit"]), (pages.limit(0), [])):
+        path = new_output_dir(spark, "test-archive")
+        warc.write_pages(rows, path)
+        assert sorted(r.type for r in warc.captures(warc.read_records(spark, path)).collect()) == kinds
+
+
+def test_records_are_cut_by_their_length():
+    def record(body: str) -> str:
+        return f"1\r\nWARC-Type: resource\r\nContent-Length: {len(body)}\r\n\r\n{body}"
+
+    bodies = ["a", "", "\r\n\r\n", "x\r\n\r\nWARC/1.y", "b\r\n"]
+    joined = "\r\n\r\nWARC/1.".join(map(record, bodies)) + "\r\n\r\n"
+    expected = [record(b).encode() for b in bodies]
+    assert list(warc.cut_records([("f", p.encode()) for p in joined.split("\r\n\r\nWARC/1.")])) == expected
+    assert list(warc.cut_records([("f", joined.encode())])) == expected  # every mark overlooked
+    assert list(warc.cut_records([("f", expected[0][:-1]), ("g", expected[1])])) == [expected[0][:-1], expected[1]]
+
+
 def test_url_rules_and_templates(spark):
     urls = [(1, "http://www.Example.com/en/1"), (2, "http://a.example.com/en/2?x#y"), (3, "https://b.net/es/9"), (4, None),
             (5, "no scheme"), (6, "http://x.org"), (7, "http://c.com/de/")]
@@ -174,6 +222,39 @@ def test_main_text_keeps_content_in_costly_or_hinted_elements():
     assert main_text.main_text(page, costs) == f"{body}\n\nSearch\n\nOthers did."
 
 
+def test_main_text_without_what_surrounds_it_however_long():
+    costs = main_text.costs_from({})
+    body, more = " ".join(["word"] * 300), " ".join(["other"] * 800)
+    for around in ("<div class='comments'>{}</div>", "<aside>{}</aside>", "<div id='comments' class='comments-area'><article "
+                   "class='comment-body'>{}</article></div>", "<div class='sidebar-left widget-2'><p>{}</p></div>",
+                   "<video>{}</video>", "<select><option>{}</select>", "<div class='ad-slot'>{}</div>", "<p class=cookie-notice>{}"):
+        page = f"<body><article><h1>Title</h1><p>{body}</p></article>{around.format(more)}</body>"
+        assert main_text.main_text(page, costs) == f"Title\n\n{body}", around
+        page = f"<body><div class='content-sidebar-wrap'>{around.format(more)}<article><p>{body}</article></div></body>"
+        assert main_text.main_text(page, costs) == body, around
+    page = f"<form id='page'><article>Some <button>Like</button> words {body}</article></form>"  # the whole page is a form
+    assert main_text.main_text(page, costs) == f"Some words {body}"
+
+
+def test_main_text_takes_time_in_proportion_to_the_page():
+    costs = main_text.costs_from({})
+    started = time.perf_counter()
+    for page in ("<a " * 300_000 + '"', "<a '" * 250_000 + ">", '<p class="x>' * 80_000, "<p>" * 300_000, "<!--" * 250_000,
+                 "<i x='>" * 140_000, "&amp" * 250_000):
+        main_text.main_text(page, costs)
+    assert time.perf_counter() - started < 15
+
+
+def test_tag_costs_are_learned_from_pages_that_mark_their_content(spark):
+    page = "<body><div><ul><li>a</ul></div><article><p>one<p>two</article></body>"
+    pages = spark.createDataFrame([(page,)] * 30 + [(None,), ("",), ("<article",)], "html string")
+    costs = main_text.learn_costs(pages)
+    assert costs["p"] == 0 < costs["div"] and costs["nav"] > 100
+    assert main_text.learn_costs(pages.limit(0)) == main_text.costs_from({})
+    texts = pages.select(main_text.main_text_column(F.col("html"), costs).alias("text")).distinct().collect()
+    assert {r.text for r in texts} == {"one\n\ntwo", ""}
+
+
 def test_licences_in_order():
     text = "Intro.\nReleased under the MIT License.\nThis work is licensed under the GNU General Public License, version 3."
     found = licence_rules.find_licences(text)
