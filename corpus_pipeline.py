@@ -40,10 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The piece ids of each document, their number, and whether they decode to its text."""
-    model = piece_tokens.read_model()
-    return docs.select("doc_id", "text", piece_tokens.encode_column(F.col("text"), model).alias("ids")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        (piece_tokens.decode_column(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("restored"), "ids")
+    texts = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
+    return piece_tokens.encode_documents(texts, piece_tokens.read_model()).select(
+        "row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        (F.xxhash64("decoded") == F.col("row.digest")).alias("restored"), "ids")
 
 
 STAGES = [
