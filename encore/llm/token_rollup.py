@@ -88,9 +88,9 @@ def apply_batch(changes: DataFrame, store: str, batch: str, vocabularies: dict[s
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """The current totals: source, lang, tokenizer, documents, tokens.  Groups whose
     documents have all been deleted are gone."""
-    attempts = [r.attempt for r in _committed(spark, store).collect()]
-    if not attempts:
+    committed = _committed(spark, store)
+    if committed.isEmpty():
         return spark.createDataFrame([], TOTALS)
-    paths = [os.path.join(store, "totals", f"attempt={a}") for a in attempts]
-    return spark.read.schema(TOTALS).parquet(*paths).groupBy(*KEYS).agg(
+    counted = spark.read.schema(f"{TOTALS}, attempt string").parquet(os.path.join(store, "totals"))
+    return counted.join(committed, "attempt", "left_semi").groupBy(*KEYS).agg(
         F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0 or tokens != 0")
