@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore import sinks
@@ -138,30 +138,21 @@ def song_listeners(spark: SparkSession, root: str, song: str = "Lantern Over Cop
             .orderBy("user_id"))
 
 
-def lookup_tables_refresh(spark: SparkSession, root: str, batch_days: int = 7) -> DataFrame:
+def lookup_tables_refresh(spark: SparkSession, root: str, batches: int = 5) -> DataFrame:
     """Apply the CSV exports to the three lookup tables batch by batch.
 
-    Files are grouped into batches of ``batch_days`` export days in file order;
-    each batch is merged into all three tables and every merged version is
-    written to a new folder, never over the version it was read from.  Returns
+    The files are taken in the order of their names, whatever these are, in ``batches``
+    groups of as many files; each group is merged into all three tables and every merged
+    version is written to a new folder, never over the version it was read from.  Returns
     the final user_sessions table.
     """
     events = materialize(_events(spark, root), "consolidated-events")
-    day = F.to_date(F.regexp_extract("src_file", r"(\d{4}-\d{2}-\d{2})", 1))
-    dated = events.withColumn("_day", day)
-    first = dated.agg(F.min("_day")).first()[0]
-    last = dated.agg(F.max("_day")).first()[0]
+    turns = events.select("src_file").distinct().withColumn("_turn", F.ntile(batches).over(Window.orderBy("src_file")))
+    turns = materialize(turns, "export-files")
     tables = lookups.empty_tables(spark)
-    if first is not None:
-        n_batches = (last - first).days // batch_days + 1
-        for b in range(n_batches):
-            lo = F.date_add(F.lit(first), b * batch_days)
-            hi = F.date_add(F.lit(first), (b + 1) * batch_days)
-            batch = dated.where((F.col("_day") >= lo) & (F.col("_day") < hi)).drop("_day")
-            merged = lookups.refresh_tables(tables, batch)
-            folder = new_output_dir(spark, f"lookup-refresh-{b}")
-            tables = {}
-            for name, df in merged.items():
-                df.write.parquet(f"{folder}/{name}")
-                tables[name] = spark.read.parquet(f"{folder}/{name}")
+    for turn in range(1, batches + 1):
+        batch = events.join(turns.where(F.col("_turn") == turn).select("src_file"), "src_file", "left_semi")
+        merged = lookups.refresh_tables(tables, batch)
+        folder = new_output_dir(spark, f"lookup-refresh-{turn}")
+        tables = {name: spark.read.parquet(sinks.write_parquet(df, f"{folder}/{name}")) for name, df in merged.items()}
     return tables["user_sessions"].drop("_order")

@@ -78,8 +78,9 @@ def with_batch_partition(fact: DataFrame) -> DataFrame:
 
 def append_batches(fact: DataFrame, path: str) -> str:
     """Write fact batches partitioned by (year, month, batch); with dynamic
-    overwrite a batch written again replaces only its own folder."""
-    (sinks.spread_for_write(with_batch_partition(fact), ["year", "month", "batch"]).write
+    overwrite a batch written again replaces only its own folder.  A batch is one
+    window's plays, which one task writes."""
+    (sinks.spread_for_write(with_batch_partition(fact), ["year", "month", "batch"], splits=1).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "batch").parquet(path))
     return path

@@ -12,24 +12,22 @@ from pyspark.sql import functions as F
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def spread_for_write(df: DataFrame, by: Sequence[str], tasks: int | None = None) -> DataFrame:
+def spread_for_write(df: DataFrame, by: Sequence[str], splits: int | None = None) -> DataFrame:
     """Arrange rows for a partitioned write.
 
-    Rows are range-partitioned on the partition columns followed by a hash of
-    the whole row, into an explicit number of tasks: each folder is written by
-    one task or a few neighbouring ones, a hot partition value is split across
-    several tasks, and adaptive execution cannot merge the tasks into one that
-    would then write every folder alone.
+    Rows go to an explicit number of tasks by the partition columns and a hash of the
+    row, so each folder is written by up to ``splits`` tasks (by default all) and a hot
+    partition value is never one task's work.  Nothing is sampled, so the input runs once.
+    Give 1 for many small folders.
     """
-    n = tasks or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                     df.sparkSession.sparkContext.defaultParallelism)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(n, *[F.col(c) for c in by], row_hash)
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.sparkSession.sparkContext.defaultParallelism)
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(splits or n))
+    return df.repartition(n, *by, part)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> str:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite", splits: int | None = None) -> str:
     """Replace a Parquet table laid out in folders by the ``by`` columns."""
-    (spread_for_write(df, by).write.partitionBy(*by).mode(mode)
+    (spread_for_write(df, by, splits).write.partitionBy(*by).mode(mode)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path))
     return path
 
@@ -40,9 +38,9 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_once(df: DataFrame, path: str, by: Sequence[str] = ()) -> str:
+def write_once(df: DataFrame, path: str, by: Sequence[str] = (), splits: int | None = None) -> str:
     """Write a table that must not exist yet; an existing folder is refused."""
-    writer = (spread_for_write(df, by) if by else df).write.mode("errorifexists")
+    writer = (spread_for_write(df, by, splits) if by else df).write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(*by)
     writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)

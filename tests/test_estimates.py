@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 from encore.jobs import approx, models
+from encore.plans import models as plans
 from helpers import duck
 
 LINES = "(SELECT DISTINCT ON (src_file, src_line) * FROM activity_log)"
@@ -72,6 +73,22 @@ def test_churn_model_scores_everyone(spark, data_root):
     assert len({r.user_id for r in scores}) == len(scores)
 
 
+def test_churn_is_foreseen_from_what_came_before(spark):
+    # made-up log of ten days: unhappy listeners cancel on the last day, and only their earlier thumbs tell
+    day, rows = 86_400_000, []
+    for user in range(600):
+        unhappy = user % 3 == 0
+        for k in range(12):
+            page = "Thumbs Down" if unhappy and k % 3 == 0 else "Thumbs Up" if k % 3 == 0 else "NextSong"
+            rows.append((k * day * 6 // 12, str(user), page, "free", user, 200.0))
+        rows.append((10 * day, str(user), "Cancellation Confirmation" if unhappy else "Home", "free", user, None))
+    log = spark.createDataFrame([(*r, "f", n) for n, r in enumerate(rows)],
+                                "ts long, userId string, page string, level string, sessionId int, length double, "
+                                "src_file string, src_line int")
+    scores, area = plans.churn_scores(log)
+    assert area > 0.95 and scores.count() == 600
+
+
 def test_recommendations_are_unheard(spark, data_root):
     recs = models.song_recommendations(spark, data_root)
     heard = {(u, s, a) for u, s, a in duck(data_root).execute(

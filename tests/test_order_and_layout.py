@@ -3,6 +3,8 @@ quality report's meaning."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from encore.jobs import analytics, lookups, star
@@ -26,9 +28,11 @@ def test_lookup_queries_in_key_order(spark, data_root):
 
 
 def test_month_read_prunes_partitions(spark, small_root):
+    files = star.month_partition_read(spark, small_root).select("_metadata.file_path").distinct().collect()
+    assert files and all("/year=2024/month=3/" in f.file_path for f in files)
     df = star.month_partition_read(spark, small_root)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "year" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year[^\]]*= 2024", plan)
 
 
 def test_rejects_plus_fact_equal_all_plays(spark, small_root):
