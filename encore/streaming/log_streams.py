@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from encore.functions import epoch_ms_to_timestamp, whole_number
 from encore.operators.keys import minute_bucket, surrogate_key
@@ -16,7 +18,7 @@ from encore.operators.merge import upsert
 from encore.plans import dimensions as dims
 from encore.plans import facts
 from encore.session import materialize
-from encore.sources.raw import LINEAGE, LOG_FIELDS, distinct_lines
+from encore.sources.raw import LINEAGE, LOG_FIELDS
 
 # Schema of a landed activity-log line.
 LOG_SCHEMA = (
@@ -38,9 +40,10 @@ def log_stream(spark: SparkSession, landing: str, max_files: int | None = None)
     return reader.json(landing)
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  mode: str = "append") -> None:
     """Process every file that has landed, in batches, then stop."""
-    query: StreamingQuery = (stream.writeStream.foreachBatch(handler)
+    query: StreamingQuery = (stream.writeStream.foreachBatch(handler).outputMode(mode)
                              .option("checkpointLocation", checkpoint)
                              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -122,10 +125,16 @@ def ingest_log_stream(spark: SparkSession, landing: str, catalog: DataFrame, out
                       max_files: int | None = None) -> None:
     """Load newly landed log files into the fact and time tables.
 
-    The catalog is read whole once per run and stored, so every micro-batch
-    joins against the same small table instead of recomputing it."""
-    stored = materialize(catalog, "stream-catalog")
-    run_available(log_stream(spark, landing, max_files), persisted(fact_handler(stored, out)), checkpoint)
+    The first micro-batch stores the catalog, so all join against the same small table
+    instead of recomputing it, and a start without new files writes nothing."""
+    stored: list[DataFrame] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not stored:
+            stored.append(materialize(catalog, "stream-catalog"))
+        fact_handler(stored[0], out)(batch, batch_id)
+
+    run_available(log_stream(spark, landing, max_files), persisted(handle), checkpoint)
 
 
 # --- users upsert ------------------------------------------------------------
@@ -164,68 +173,46 @@ def current_users(spark: SparkSession, out: str) -> DataFrame:
 
 # --- hourly plays with late updates -------------------------------------------
 
-HOURLY_SCHEMA = "window_start timestamp_ntz, plays bigint, late_plays bigint"
-PAIRS_SCHEMA = "window_start timestamp_ntz, user_id int"
-LINES_SCHEMA = "src_file string, src_line int, window_start timestamp_ntz"
-
+HOURLY_SCHEMA = "window_start timestamp_ntz, user_id int, part int, plays bigint, late_plays bigint"
 
-def hourly_handler(out: str, late_ms: int = 3_600_000) -> Callable[[DataFrame, int], None]:
-    """A batch handler that adds the batch's plays to their event-hour windows.
 
-    Per batch it writes the updated windows (update-mode output) and a new
-    version of the state: per-window counts and the (window, listener) pairs
-    from which distinct listeners are counted exactly."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        play_rows = distinct_lines(facts.plays(batch).where(F.col("ts").isNotNull()).select(
-            *LINEAGE, "ts", "userId", "arrived_at"))
-        hour = F.floor(F.col("ts") / 3_600_000)
-        window_end_ms = (hour + 1) * 3_600_000
-        rows = play_rows.select(
-            *LINEAGE, F.timestamp_add("HOUR", hour, F.lit("1970-01-01").cast("timestamp_ntz")).alias("window_start"),
-            whole_number("userId").alias("user_id"),
-            (F.unix_millis("arrived_at") > window_end_ms + late_ms).alias("late"))
-        counts = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("plays"),
-                                                  F.count_if("late").alias("late_plays"))
-        prev_counts = previous_version(spark, f"{out}/state_counts", batch_id, HOURLY_SCHEMA)
-        new_counts = prev_counts.unionByName(counts).groupBy("window_start").agg(
-            F.sum("plays").cast("bigint").alias("plays"), F.sum("late_plays").cast("bigint").alias("late_plays"))
-        prev_pairs = previous_version(spark, f"{out}/state_pairs", batch_id, PAIRS_SCHEMA)
-        pairs = prev_pairs.unionByName(rows.where(F.col("user_id").isNotNull())
-                                       .select("window_start", "user_id")).distinct()
-        _write_batch(new_counts, f"{out}/state_counts", batch_id)
-        _write_batch(pairs, f"{out}/state_pairs", batch_id)
-        counts_v = spark.read.schema(HOURLY_SCHEMA).parquet(f"{out}/state_counts/batch={batch_id}")
-        pairs_v = spark.read.schema(PAIRS_SCHEMA).parquet(f"{out}/state_pairs/batch={batch_id}")
-        touched = counts.select("window_start")
-        listeners = pairs_v.join(touched, "window_start", "left_semi").groupBy("window_start") \
-            .agg(F.count(F.lit(1)).alias("listeners"))
-        updates = counts_v.join(touched, "window_start", "left_semi").join(listeners, "window_start", "left") \
-            .select("window_start", "plays", F.coalesce("listeners", F.lit(0)).cast("bigint").alias("listeners"),
-                    "late_plays")
-        _write_batch(updates, f"{out}/updates", batch_id)
+def hourly_plays(log: DataFrame, late_ms: int = 3_600_000, splits: int = 16) -> DataFrame:
+    """Plays and late plays per event hour and listener of a stream, as a running aggregate.
 
-    return handle
+    Spark's streaming state holds the lines counted so far, so a file that lands twice counts
+    once.  It is kept for every hour, because late lines count however late they are.  A
+    listener's hour is divided into ``splits`` parts, so no single entry holds a busy one."""
+    hour = F.floor(F.col("ts") / 3_600_000)
+    late = F.unix_millis("arrived_at") > (hour + 1) * 3_600_000 + late_ms
+    rows = facts.plays(log).where(F.col("ts").isNotNull()).select(
+        F.timestamp_add("HOUR", hour, F.lit("1970-01-01").cast("timestamp_ntz")).alias("window_start"),
+        whole_number("userId").alias("user_id"), F.pmod(F.xxhash64(*LINEAGE), F.lit(splits)).cast("int").alias("part"),
+        F.struct(*LINEAGE, F.coalesce(late, F.lit(False)).alias("late")).alias("line"))
+    return rows.groupBy("window_start", "user_id", "part").agg(F.collect_set("line").alias("lines")).select(
+        "window_start", "user_id", "part", F.size("lines").cast("bigint").alias("plays"),
+        F.size(F.filter("lines", lambda line: line["late"])).cast("bigint").alias("late_plays"))
 
 
 def count_hourly_plays(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        max_files: int | None = None) -> None:
-    run_available(log_stream(spark, landing, max_files), persisted(hourly_handler(out)), checkpoint)
+    """Write, for each batch, the hours and listeners whose counts it changed."""
+    run_available(hourly_plays(log_stream(spark, landing, max_files)),
+                  lambda batch, batch_id: _write_batch(batch, f"{out}/updates", batch_id), checkpoint, "update")
 
 
 def hourly_result(spark: SparkSession, out: str) -> DataFrame:
-    """The latest emitted row of every window."""
-    updates = read_batches(spark, f"{out}/updates",
-                           "window_start timestamp_ntz, plays bigint, listeners bigint, late_plays bigint")
-    latest = updates.groupBy("window_start").agg(
-        F.max_by(F.struct("plays", "listeners", "late_plays"), "batch").alias("_r"))
-    return latest.select("window_start", "_r.plays", "_r.listeners", "_r.late_plays")
+    """Plays, listeners and late plays of every hour after the last committed batch."""
+    latest = read_batches(spark, f"{out}/updates", HOURLY_SCHEMA).groupBy("window_start", "user_id", "part").agg(
+        F.max_by(F.struct("plays", "late_plays"), "batch").alias("_r"))
+    listeners = latest.groupBy("window_start", "user_id").agg(F.sum("_r.plays").alias("plays"),
+                                                              F.sum("_r.late_plays").alias("late_plays"))
+    return listeners.groupBy("window_start").agg(
+        F.sum("plays").cast("bigint").alias("plays"), F.count("user_id").alias("listeners"),
+        F.sum("late_plays").cast("bigint").alias("late_plays"))
 
 
 # --- de-duplication of redelivered events ---------------------------------------
 
-SEEN_SCHEMA = "_content string, clock bigint"
 # Files land up to two days after their events, and events are delivered again within two more.
 SEEN_FOR_MS = 5 * 86_400_000
 DEDUP_SCHEMA = ("src_file string, src_line int, user_id string, session_id int, item_in_session int, "
@@ -237,39 +224,46 @@ def content_key():
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in LOG_FIELDS])), 256)
 
 
-def dedup_handler(out: str, horizon_ms: int = SEEN_FOR_MS) -> Callable[[DataFrame, int], None]:
-    """A batch handler that emits each event content once, from its first
-    arrival, remembering seen contents for ``horizon_ms``.
-
-    An event's clock is its time or its arrival, whichever is earlier, so one line
-    dated in the future does not make the stream forget the others."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = distinct_lines(batch).withColumn("_content", content_key())
-        first = rows.groupBy("_content").agg(F.min_by(F.struct(
-            "src_file", "src_line", "userId", "sessionId", "itemInSession", "ts", "page",
-            F.least("ts", F.unix_millis("arrived_at")).alias("clock")),
-            F.struct("arrived_at", "src_file", "src_line")).alias("_r"))
-        seen = previous_version(spark, f"{out}/state_seen", batch_id, SEEN_SCHEMA)
-        fresh = first.join(seen, "_content", "left_anti")
-        emitted = fresh.select(F.col("_r.src_file").alias("src_file"), F.col("_r.src_line").alias("src_line"),
-                               F.col("_r.userId").alias("user_id"), F.col("_r.sessionId").alias("session_id"),
-                               F.col("_r.itemInSession").alias("item_in_session"), F.col("_r.ts").alias("ts"),
-                               F.col("_r.page").alias("page"))
-        _write_batch(emitted, f"{out}/events", batch_id)
-        both = seen.unionByName(fresh.select("_content", "_r.clock"))
-        newest = both.agg(F.max("clock")).first()[0]
-        kept = both if newest is None else both.where(F.col("clock").isNull()
-                                                      | (F.col("clock") >= F.lit(newest - horizon_ms)))
-        _write_batch(kept, f"{out}/state_seen", batch_id)
-
-    return handle
+def first_arrivals(log: DataFrame, horizon_ms: int = SEEN_FOR_MS, splits: int = 1024) -> DataFrame:
+    """Each event content of a stream once, from its first arrival.
+
+    Contents are spread over ``splits`` groups by hash.  Spark's keyed state remembers the
+    contents of each group until their clock is ``horizon_ms`` behind the newest one there;
+    take more splits when so many events come in that time that a group grows large.  An
+    event's clock is its time or its arrival, whichever is earlier, so one line dated in the
+    future does not make the stream forget the others.  No line is dropped for being late."""
+    arrival = F.unix_micros("arrived_at")
+    rows = log.select(
+        content_key().alias("content"), F.coalesce(arrival, F.lit(-1)).alias("arrival"),
+        F.coalesce("src_file", F.lit("")).alias("file"), F.coalesce("src_line", F.lit(-1)).alias("line"),
+        F.coalesce(F.least("ts", F.unix_millis("arrived_at")), F.lit(1 << 62)).alias("clock"),
+        F.to_json(F.struct("src_file", "src_line", F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
+                           F.col("itemInSession").alias("item_in_session"), "ts", "page")).alias("event")) \
+        .withColumn("part", F.pmod(F.xxhash64("content"), F.lit(splits)))
+
+    def unseen(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = dict(zip(*state.get)) if state.exists else {}
+        first: dict[str, tuple] = {}
+        for batch in batches:
+            for content, *row in batch[["content", "arrival", "file", "line", "clock", "event"]].itertuples(index=False):
+                if content not in seen and (content not in first or row < first[content]):
+                    first[content] = row
+        seen.update((content, row[3]) for content, row in first.items())
+        newest = max((clock for clock in seen.values() if clock < 1 << 62), default=0)
+        kept = {content: clock for content, clock in seen.items() if clock >= newest - horizon_ms}
+        state.update((list(kept), [int(clock) for clock in kept.values()]))
+        yield pd.DataFrame({"event": [row[4] for row in first.values()]}, dtype=object)
+
+    fresh = rows.groupBy("part").applyInPandasWithState(
+        unseen, "event string", "contents array<string>, clocks array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    return fresh.select(F.from_json("event", DEDUP_SCHEMA).alias("event")).select("event.*")
 
 
 def dedup_events_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                         max_files: int | None = None) -> None:
-    run_available(log_stream(spark, landing, max_files), persisted(dedup_handler(out)), checkpoint)
+    """Write, for each batch, the events that had not arrived before."""
+    run_available(first_arrivals(log_stream(spark, landing, max_files)),
+                  lambda batch, batch_id: _write_batch(batch, f"{out}/events", batch_id), checkpoint)
 
 
 def ingested_fact(spark: SparkSession, out: str) -> DataFrame:
