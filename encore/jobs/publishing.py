@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import sinks
 from encore.operators.quality import QualityCheckFailed, quality_report, record_run
 from encore.plans import star as builds
+from encore.plans.windows import load_dimension
 from encore.session import new_output_dir
 from encore.sources import raw
 
@@ -19,6 +21,16 @@ def _publications(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(_PUBLISHED).parquet(f"{folder}/published").where(F.col("table_name") == table)
 
 
+def is_published(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether the table has a published version."""
+    try:
+        return not _publications(spark, folder, table).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def published_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The newest published version of a table; an error when there is none."""
     newest = _publications(spark, folder, table).orderBy(F.desc("published_at")).first()
@@ -27,6 +39,31 @@ def published_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(newest.path)
 
 
+def published_parts(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """All published parts of a table that only grows, as one; None before the first."""
+    paths = [r.path for r in _publications(spark, folder, table).select("path").distinct().collect()]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def publish(spark: SparkSession, folder: str, paths: dict[str, str]) -> None:
+    """Make stored tables the newest versions, all at once: readers see the ones before or these."""
+    spark.createDataFrame(sorted(paths.items()), "table_name string, path string") \
+        .withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{folder}/published")
+
+
+def load_published_dimension(spark: SparkSession, folder: str, table: str, batch: DataFrame, mode: str,
+                             key: list[str] | None = None) -> DataFrame:
+    """Replace a published dimension, append to it, merge into it or insert new keys (see
+    :func:`~encore.plans.windows.load_dimension`), and return the version published.
+
+    The result is stored beside the version before, which readers keep until it is whole."""
+    first = not is_published(spark, folder, table)
+    current = batch.limit(0) if first else published_table(spark, folder, table)
+    path = sinks.write_parquet(load_dimension(current, batch, mode, key), new_output_dir(spark, table))
+    publish(spark, folder, {table: path})
+    return spark.read.parquet(path)
+
+
 def _fill_candidates(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
     """The keyed star in new typed tables, parents before the fact."""
     star = builds.relational_star(*builds.relational_inputs(raw.song_records(spark, root), raw.activity_log(spark, root)))
@@ -59,8 +96,7 @@ def checked_star_publish(spark: SparkSession, root: str, folder: str | None = No
     refers = [tuple(r) for r in rules.where("ref_table is not null").select("table_name", "ref_table").distinct().collect()]
     while blocked := {name for name, parent in refers if name in passed and parent not in passed}:
         passed -= blocked
-    spark.createDataFrame([(name, f"{run}/{name}") for name in sorted(passed)], "table_name string, path string") \
-        .withColumn("published_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{folder}/published")
+    publish(spark, folder, {name: f"{run}/{name}" for name in passed})
     rows = [(name, df.count(), failed.get(name, 0), name in passed,
              0 if _publications(spark, folder, name).isEmpty() else published_table(spark, folder, name).count())
             for name, df in tables.items()]
