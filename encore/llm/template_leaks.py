@@ -4,9 +4,9 @@ Texts are reduced to templates: numbers, names and units become typed slots, oth
 words are compared in lower case.  Windows of template words and of the words themselves
 are joined by hash between the benchmark and the corpus, and windows of either kind that
 lie equally far apart in both texts form a passage.  Passages that are long enough are then compared word by word: one counts
-when its slots are filled consistently, that is, each value in a benchmark's slot is
-always replaced by the same value, or when a long enough part of it is copied word for word.  "Ann has 3 apples" asked again as "Bob has 7 apples"
-is found.
+when a long enough stretch of it has its slots filled consistently, that is, each value in a
+benchmark's slot is always replaced by the same value.  "Ann has 3 apples" asked again as
+"Bob has 7 apples" is found.  Items too short for a window are found where they stand whole.
 
 The corpus is not shuffled while the benchmark's windows are few: they are counted first,
 broadcast below a bound, and joined by shuffle above it.
@@ -73,7 +73,7 @@ def _windows(texts: DataFrame, id_name: str, words: Column, window: int) -> Data
         width *= 2
         level = level.select(id_name, F.posexplode(pairs).alias("at", "key") if width == window
                              else F.inline(F.array(F.struct(pairs.alias("hashes")))))
-    return level
+    return level if window > 1 else level.select(id_name, F.posexplode("hashes").alias("at", "key"))
 
 
 def _slots_in(words: Column) -> Column:
@@ -93,11 +93,45 @@ def _mark(place: Column) -> Column:
     return F.when(place["a"] == place["b"], "=").when(place["t"] == place["d"], "~").otherwise(".")
 
 
-def _consistent(places: Column) -> Column:
-    """Whether each benchmark word in a slot stands for one word of the document."""
-    slots = F.filter(places, lambda p: p["t"].isin(NUMBER_SLOT, NAME_SLOT, UNIT_SLOT) & (_mark(p) != "."))
-    pairs = F.array_distinct(F.transform(slots, lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"))))
-    return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["a"])))
+def _consistent_parts(places: Column, marks: Column) -> Column:
+    """The marks of each longest stretch in which a benchmark value always stands for one value.
+
+    A stretch may not hold two neighbouring uses of a value that are replaced differently."""
+    slots = F.array_sort(F.filter(
+        F.transform(places, lambda p, i: F.struct(p["a"].alias("a"), i.alias("at"), p["b"].alias("b"),
+                                                  (p["t"].isin(NUMBER_SLOT, NAME_SLOT, UNIT_SLOT) & (_mark(p) != ".")).alias("slot"))),
+        lambda p: p["slot"]))
+    pairs = F.arrays_zip(slots.alias("one"), F.slice(slots, 2, F.greatest(F.size(slots), F.lit(1))).alias("next"))
+    conflicts = F.array_sort(F.transform(
+        F.filter(pairs, lambda p: (p["one"]["a"] == p["next"]["a"]) & (p["one"]["b"] != p["next"]["b"])),
+        lambda p: F.struct(p["next"]["at"].alias("end"), (p["one"]["at"] + 1).alias("start"))))
+    return F.aggregate(
+        conflicts, F.struct(F.lit(0).alias("start"), F.lit("").alias("parts")),
+        lambda done, c: F.struct(F.greatest(done["start"], c["start"]).alias("start"), F.concat(
+            done["parts"], F.substring(marks, done["start"] + 1, c["end"] - done["start"]), F.lit(" ")).alias("parts")),
+        lambda done: F.split(F.concat(done["parts"], F.substring(marks, done["start"] + 1, F.length(marks))), " "))
+
+
+def _short_items(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """(id, name, words, exact) of the items of fewer than ``window`` words that a text holds whole.
+
+    The first and the last words of an item, as many as the largest power of two that it
+    has, cover it, and both must stand in the text as far apart."""
+    short = items.select("item", "name", F.filter("plain", lambda w: w != "").alias("plain")) \
+        .withColumn("n", F.size("plain")).where(F.col("n").between(1, window - 1))
+    found = texts.sparkSession.createDataFrame([], texts.select("id").schema).join(
+        items.select("name").limit(0)).select("id", "name", F.lit(0).alias("words"), F.lit(True).alias("exact"))
+    for width in [w for w in (1 << k for k in range(window.bit_length())) if w < window]:
+        some = short.where(F.col("n").between(width, 2 * width - 1))
+        if some.isEmpty():
+            continue
+        ends = _windows(some, "item", F.col("plain"), width).join(some.select("item", "n"), "item") \
+            .where((F.col("at") == 0) | (F.col("at") == F.col("n") - width))
+        shared = _shared_windows(texts, ends.select("item", F.col("at").alias("item_at"), "key"), plain_words, width)
+        whole = shared.groupBy("id", "item", "shift").agg(F.count_distinct("item_at").alias("ends")) \
+            .join(some, "item").where(F.col("ends") == F.when(F.col("n") == width, 1).otherwise(2))
+        found = found.unionByName(whole.select("id", "name", F.col("n").alias("words"), F.lit(True).alias("exact")))
+    return found
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -105,31 +139,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                min_words: int = 13) -> DataFrame:
     """Rows (id, item id, words, exact): the benchmark items that each document holds.
 
-    ``words`` is the length of the longest passage found, ``exact`` whether its words
-    are those of the benchmark, upper and lower case aside.  A passage needs
+    ``exact`` says whether a passage has the benchmark's own words, upper and lower case
+    aside, and ``words`` is the length of the longest such passage, or without one of the
+    longest with other values.  A passage needs
     ``min_words`` words, or all but one of a shorter item, and at least ``window``;
-    shorter items have no window and are not looked for.  Windows with more than
-    ``max_slots`` slots say too little as templates to find a document by; their
-    templates count only beside another window that the document shares.
-    NULL and empty texts hold nothing, repeated rows count once, and rows with a NULL id
-    are not reported.
+    items with fewer words than that must stand in the document whole, word for word.
+    Windows with more than ``max_slots`` slots say little as templates: they are searched only
+    for items that have no others, and else count beside another window that the document shares.
+    NULL and empty texts hold nothing, repeated rows count once, several texts of one item
+    id are all looked for, and rows with a NULL id are not reported.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")) \
-        .where("item is not null").groupBy("item").agg(F.max("text").alias("text"))
-    items = materialize(items.select("item", "text", template_words(F.col("text")).alias("template"),
+    items = benchmark.select(F.col(item_col).alias("name"), F.col(item_text_col).alias("text")) \
+        .where("name is not null and text is not null").distinct()
+    items = materialize(items.select(F.xxhash64("name", "text").alias("item"), "name", template_words(F.col("text")).alias("template"),
                                      plain_words(F.col("text")).alias("plain")), "benchmark-items")
     slots = _slots_in(F.slice("template", F.col("at") + 1, window))
     templates = materialize(_windows(items, "item", F.col("template"), window).join(items, "item")
                             .select("item", F.col("at").alias("item_at"), "key", slots.alias("slots")), "benchmark-template")
     plain = materialize(_windows(items, "item", F.col("plain"), window)
                         .select("item", F.col("at").alias("item_at"), "key"), "benchmark-plain")
+    limits = templates.groupBy("item").agg(F.greatest(F.lit(max_slots), F.min("slots")).alias("limit"))
+    telling = (F.col("slots") <= F.col("limit")) & (F.col("slots") < window)
+    templates = templates.join(limits, "item").withColumn("telling", telling)
     needed = F.greatest(F.lit(1), F.least(F.lit(min_words), F.size("template") - 1) - (window - 1))
-    items = items.join(templates.groupBy("item").agg(F.count_if(F.col("slots") > max_slots).alias("vague")), "item") \
-        .select("item", "template", "plain", "vague", needed.alias("needed"))
+    short = items
+    items = items.join(templates.groupBy("item").agg(F.count_if(~F.col("telling")).alias("vague")), "item") \
+        .select("item", "name", "template", "plain", "vague", needed.alias("needed"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     # A window without slots is the same in both forms and needs no second search.
     shared = _shared_windows(texts, plain, plain_words, window).unionByName(_shared_windows(
-        texts, templates.where(F.col("slots").between(1, max_slots)).drop("slots"), template_words, window))
+        texts, templates.where("telling and slots > 0").select("item", "item_at", "key"), template_words, window))
     found = materialize(shared.groupBy("id", "item", "shift").agg(F.count_distinct("item_at").alias("windows"))
                         .join(items.select("item", "needed", "vague"), "item")
                         .where("windows >= needed - vague").select("id", "item", "shift"), "leak-passages")
@@ -138,7 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         .select("id", plain_words(F.col("text")).alias("doc_plain"), template_words(F.col("text")).alias("doc_template"))
     first, length = F.greatest(F.lit(0), -F.col("shift")).cast("int"), F.size("plain")
     there = (first + F.col("shift") + 1).cast("int")
-    compared = suspects.join(found, "id").join(items, "item").select("id", "item", "needed", F.arrays_zip(
+    compared = suspects.join(found, "id").join(items, "item").select("id", "name", "needed", F.arrays_zip(
         F.slice("plain", first + 1, length).alias("a"), F.slice("doc_plain", there, length - first).alias("b"),
         F.slice("template", first + 1, length).alias("t"), F.slice("doc_template", there, length - first).alias("d"))
         .alias("places")).withColumn("marks", F.array_join(F.transform("places", _mark), ""))
@@ -147,12 +186,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     passages = compared.where(F.regexp_count("marks", F.lit(f"(?={shares})")) >= F.col("needed")) \
         .withColumns({"before": F.length(F.regexp_extract("marks", f"^(.*?){shares}", 1)),
                       "passage": F.regexp_extract("marks", f"(?={shares}).*(?<={shares})", 0)})
-    # Values that are replaced now by one word and now by another leave only what is copied word for word.
-    copied = F.transform(F.regexp_extract_all("marks", F.lit("=+"), F.lit(0)), lambda run: F.length(run))
-    consistent = _consistent(F.slice("places", F.col("before") + 1, F.length("passage")))
-    return passages.select(
-        "id", "item", "needed", F.when(consistent, F.length("passage")).otherwise(F.array_max(copied)).alias("words"),
-        (~consistent | F.col("passage").rlike("^=+$")).alias("exact")) \
-        .where(F.col("words") - (window - 1) >= F.col("needed")) \
-        .groupBy("id", "item").agg(F.max("words").cast("long").alias("words"), F.bool_or("exact").alias("exact")) \
-        .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "words", "exact")
+    parts = passages.select("id", "name", "needed", F.explode(_consistent_parts(
+        F.slice("places", F.col("before") + 1, F.length("passage")), F.col("passage"))).alias("part")) \
+        .where(F.regexp_count("part", F.lit(f"(?={shares})")) >= F.col("needed")) \
+        .select("id", "name", F.regexp_extract("part", f"(?={shares}).*(?<={shares})", 0).alias("part"))
+    return parts.select("id", "name", F.length("part").alias("words"), F.col("part").rlike("^=+$").alias("exact")) \
+        .unionByName(_short_items(texts, short, window)) \
+        .groupBy("id", "name").agg(F.max(F.struct("exact", "words")).alias("best")) \
+        .select(F.col("id").alias(id_col), F.col("name").alias(item_col), F.col("best.words").cast("long").alias("words"),
+                "best.exact")
