@@ -3,8 +3,9 @@
 Listed rules (host and path prefix) decide the URLs they fit.  Their verdicts also
 label a tree of path templates per host: segments that vary become wildcards,
 sibling branches whose labelled shares of good URLs do not differ are merged, and a
-template is rejected when its smoothed share of good URLs is low.  That verdict
-holds for the URLs no rule fits.
+template is rejected when its smoothed share of good URLs is low.  A host's share is
+smoothed towards that of the same template on other hosts, so hosts without any label
+are judged by what such paths hold elsewhere.  That verdict holds for the URLs no rule fits.
 
 The tree is built from counts per host and template, which are combined before
 any shuffle, so a host with a large share of all URLs costs no more than others.
@@ -21,7 +22,6 @@ from encore.session import materialize
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ANY = "*"
-REST = "**"
 
 
 def url_host(url: Column) -> Column:
@@ -54,10 +54,11 @@ def shape(segment: Column) -> Column:
 
 
 def _segments(path: Column, depth: int) -> Column:
-    """The first ``depth`` segments of a path as shapes, then one mark for all others."""
+    """The first ``depth`` segments of a path as shapes, then all others as one."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
+    rest = shape(F.array_join(F.slice(parts, depth + 1, F.greatest(F.size(parts), F.lit(1))), "/"))
     return F.concat(F.transform(F.slice(parts, 1, depth), shape),
-                    F.when(F.size(parts) > depth, F.array(F.lit(REST))).otherwise(F.array().cast("array<string>")))
+                    F.when(F.size(parts) > depth, F.array(rest)).otherwise(F.array().cast("array<string>")))
 
 
 def learn_templates(urls: DataFrame, depth: int = 4, max_branches: int = 50, rare: int = 5,
@@ -69,15 +70,16 @@ def learn_templates(urls: DataFrame, depth: int = 4, max_branches: int = 50, rar
     than ``rare`` URLs each on average, except those whose good share differs from
     their siblings' by more than ``same`` standard errors.  Otherwise labelled ones
     merge when their good share differs from the parent's by no more than that.
-    ``purity`` is the good share with ``weight`` URLs of share ``prior`` added, so a
-    template without labels has the prior's.
+    ``purity`` is the template's good share with ``weight`` URLs added that are as good as
+    paths of the same shape on other hosts; that share has as many of share ``prior`` added,
+    so without any labels it is the prior.
     """
     nodes = urls.groupBy("host", _segments(F.col("path"), depth).alias("parts")).agg(
         F.count("*").alias("urls"), F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")) \
         .withColumn("template", F.col("parts"))
     nodes = materialize(nodes, "url-templates")
     n, good = F.col("good") + F.col("bad"), F.col("good")
-    for level in range(1, depth + 1):
+    for level in range(1, depth + 2):
         parent = F.slice("template", 1, level - 1)
         branch = nodes.where(F.size("template") >= level) \
             .groupBy("host", parent.alias("parent"), F.element_at("template", level).alias("segment")) \
@@ -100,14 +102,17 @@ def learn_templates(urls: DataFrame, depth: int = 4, max_branches: int = 50, rar
             .join(merged, ["host", "parent", "segment"], "left") \
             .select("host", "parts", "urls", "good", "bad",
                     F.when(F.col("merge"), F.concat("parent", F.array(F.lit(ANY)),
-                                             F.slice("template", level + 1, depth + 1)))
+                                             F.slice("template", level + 1, depth + 2)))
                     .otherwise(F.col("template")).alias("template")), "url-templates")
-    pure = nodes.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"),
-                                                 F.sum("urls").alias("urls")) \
-        .select("host", "template", "urls", ((good + prior * weight) / (n + weight)).alias("purity"))
-    return nodes.select("host", "parts", "template").join(pure, ["host", "template"]) \
-        .select("host", "parts", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"),
-                "purity", "urls")
+    # Hosts merge their segments differently, so hosts are compared by the paths' shapes.
+    shapes = nodes.groupBy("parts").agg(F.sum("good").alias("all_good"), F.sum(n).alias("all_n"))
+    elsewhere = (F.col("all_good") - good + prior * weight) / (F.col("all_n") - n + weight)
+    pure = nodes.groupBy("host", "template").agg(F.sum("good").alias("known_good"), F.sum(n).alias("known"),
+                                                 F.sum("urls").alias("all_urls"))
+    return nodes.join(shapes, "parts").join(pure, ["host", "template"]).select(
+        "host", "parts", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"),
+        ((F.col("known_good") + elsewhere * weight) / (F.col("known") + weight)).alias("purity"),
+        F.col("all_urls").alias("urls"))
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url", id_col: str = "page_id",
@@ -115,7 +120,8 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "ur
     """One row per page: its id, host, path, rule, template, purity and verdict.
 
     ``verdict`` is the fitting rule's, else 'block' when the page's template is
-    less pure than ``min_purity``, else 'allow'.
+    less pure than ``min_purity``, else 'allow'.  NULL and URLs without :// have an empty
+    host and path and are judged like others; repeated rows stay.
     """
     url = F.col(url_col)
     parsed = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path")) \

@@ -105,8 +105,9 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     rows = [(1, "Before. " + asked), (2, "Some words before. " + other + " After."), (3, mixed), (4, None), (None, asked),
             (5, "nothing of the kind " * 30), (1, "Before. " + asked)]
     found = template_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
-                                      spark.createDataFrame([(9, asked), (8, "short"), (7, None)], "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id, r.exact) for r in found.collect()) == [(1, 9, True), (2, 9, False)]
+                                      spark.createDataFrame([(9, asked), (8, "short"), (6, "the KIND nothing"), (5, "nothing of the kind!"), (5, "no such text"), (7, None)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.exact) for r in found.collect()) == [
+        (1, 9, True), (2, 9, False), (3, 9, False), (5, 5, True), (5, 6, True)]
 
 
 def test_leaks_dense_in_numbers_and_names(spark):
@@ -121,6 +122,14 @@ def test_leaks_dense_in_numbers_and_names(spark):
         (1, 8, True), (2, 8, False), (3, 9, True), (4, 9, True)]
 
 
+def test_leaks_of_an_item_that_is_nearly_all_numbers(spark):
+    rows = [(1, "Compute 3 + 9 - 4 * 31 + 8 - 6 / 2 + 5 now"), (2, "Scores 3, 9, 4, 31, 8, 6, 2, 5, 7, 1 and 12")]
+    found = template_leaks.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(9, "Compute 12 + 7 - 3 * 25 + 1 - 4 / 6 + 8")], "item_id long, text string"))
+    assert [(r.doc_id, r.words, r.exact) for r in found.collect()] == [(1, 9, False)]
+
+
 def test_leaks_copied_up_to_a_changed_value(spark):
     asked = ("A farmer sells 40 eggs on the first day of the week and keeps the others in a cold room behind the "
              "house until the next market, where again 40 eggs are sold.")
@@ -203,6 +212,15 @@ def test_blocked_folders_do_not_spread_to_unlabelled_ones(spark):
     assert {r.page_id for r in rows if r.verdict == "block"} == set(range(60, 66))
 
 
+def test_hosts_without_labels_are_judged_by_other_hosts(spark):
+    urls = [f"http://{host}.net/{lang}/{k}" for host in "abc" for lang in ("es", "fr") for k in range(9)] \
+        + ["http://a.org/es/1", "http://a.org/it/1", "http://b.com/it/1", "http://a.org/" + "x/" * 50_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: r.verdict for r in url_templates.judge(pages, jobs.URL_RULES).collect()}
+    assert [rows[k] for k in range(54, 58)] == ["block", "allow", "allow", "allow"]
+    assert url_templates.judge(pages.limit(0), jobs.URL_RULES).count() == 0
+
+
 def test_main_text_of_odd_pages():
     costs = main_text.costs_from({})
     page = ("<body><header><h1>Site</h1></header><div class='side-bar'>menu words and more of them</div><div><h2>Title</h2>"
@@ -289,6 +307,24 @@ def test_original_licence_notices():
         assert [f["licence"] for f in licence_rules.find_licences(notice)] == [licence]
 
 
+def test_licences_by_name():
+    lesser = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+              "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+              "any later version.")
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "// SPDX-License-Identifier: Apache-2.0\nimport x\n": ["Apache-2.0"],
+        "# SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)": ["GPL-2.0-or-later", "MIT"],
+        "Distributed under the Boost Software License, Version 1.0. (See the file LICENSE)": ["BSL-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        lesser: ["LGPL-2.1-or-later"], lesser.replace("Lesser", "Affero").replace("2.1", "3"): ["AGPL-3.0-or-later"],
+        "The code is available under the terms of the GNU Affero General Public License version 3 only.": ["AGPL-3.0-only"],
+        "He studied at MIT under the best teachers and by himself.": [], "Released under the mitigation plan.": [],
+        "by " * 300_000: [], "": []}
+    for notice, licences in notices.items():
+        assert [f["licence"] for f in licence_rules.find_licences(notice)] == licences, notice[:80]
+
+
 def test_token_totals_count_each_batch_once(spark):
     ranks = {"v1": token_rollup.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))}
     schema = "sign int, text string, source string, lang string, tokenizer string"
