@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from encore.operators import matching
 from encore.operators.graph import connected_components
 from encore.operators.keys import minute_bucket, surrogate_key
 from encore.operators.sequence import ms_bucket, sessionize, with_previous
@@ -87,3 +88,21 @@ def test_components_of_a_long_shuffled_path(spark):
     path = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
     found = connected_components(path).collect()
     assert len(found) == 3000 and {r.component for r in found} == {0}
+
+
+def test_all_pairs_of_busy_keys(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PAIRS_TOGETHER", 50)
+    monkeypatch.setattr(matching, "LEFT_ROWS_TOGETHER", 5)
+    left = spark.createDataFrame([("a" if i % 3 else "b", i) for i in range(60)] + [("c", 60), (None, 61)], "k string, i int")
+    right = spark.createDataFrame([("a", j) for j in range(20)] + [("b", 20), ("d", 21), (None, 22)], "k2 string, j int")
+    pairs = matching.join_all_pairs(left, right, "k", "k2")
+    want = [("a", i, j) for i in range(60) if i % 3 for j in range(20)] + [("b", i, 20) for i in range(0, 60, 3)]
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(want)
+    busy = pairs.where("k = 'a'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(busy) > 1  # one task does not make all pairs of a key
+
+
+def test_rows_take_as_many_ids_as_their_width(spark):
+    df = spark.createDataFrame([(1, 2), (2, 5), (3, 1), (4, 3)], "t int, n int")
+    numbered = surrogate_key(df, "id", ["t"], start=0, bucket=F.col("t") > 2, width="n")
+    assert sorted((r.t, r.id) for r in numbered.collect()) == [(1, 0), (2, 2), (3, 7), (4, 8)]
