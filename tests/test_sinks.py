@@ -39,6 +39,15 @@ def test_write_once_refuses_existing_folder(spark):
         sinks.write_once(df, path, ["year"])
 
 
+def test_rows_that_are_spread_already_are_written_unshuffled(spark):
+    df = spark.range(0, 400, 1, 2).selectExpr("id", "cast(id % 2 as int) year")
+    path = sinks.write_once(df, fresh(spark, "spread"), ["year"], spread=False)
+    back = spark.read.parquet(path)
+    assert sorted(r.id for r in back.collect()) == list(range(400))
+    assert back.where("year = 1").select("_metadata.file_name").distinct().count() == 2  # one file for each task
+    assert spark.conf.get(sinks.OPEN_FILES) == "0"
+
+
 def test_partition_values_keep_text_with_a_schema(spark):
     df = spark.createDataFrame([(1, "007"), (2, ""), (3, None)], "v int, artist_id string")
     path = sinks.write_partitioned(df, fresh(spark, "parts"), ["artist_id"])
