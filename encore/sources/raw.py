@@ -61,11 +61,19 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def distinct_lines(df: DataFrame) -> DataFrame:
     """Each (src_file, src_line) once.
 
-    A file listed twice yields identical copies of its rows, so distinct rows
-    are exact, and hash aggregation needs no sort. ``df`` must hold LINEAGE.  Filter and prune before calling this: the
-    shuffle then moves only the rows and columns the job uses.
+    A file listed twice yields identical copies of its rows, so distinct rows are exact.
+    Only the rows of files that hold some line more than once are shuffled and compared;
+    the others pass as they are.  To find these files, lines are marked as the bits of one
+    number for each 64 lines and counted.  ``df`` must hold LINEAGE and is read three times, so
+    filter and prune before calling this, and store the result of an expensive plan first.
     """
-    return df.distinct()
+    mark = F.expr("shiftleft(1L, cast(pmod(src_line, 64) as int))")
+    counted = df.groupBy("src_file", F.floor(F.col("src_line") / 64)).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_count(F.bit_or(mark)).alias("_lines"))
+    repeated = F.broadcast(counted.where(F.col("_rows") > F.coalesce("_lines", F.lit(0)))
+                           .select(F.col("src_file").alias("_file")).distinct())
+    listed = F.col("src_file").eqNullSafe(F.col("_file"))
+    return df.join(repeated, listed, "left_anti").unionByName(df.join(repeated, listed, "left_semi").distinct())
 
 
 def plays(log: DataFrame) -> DataFrame:

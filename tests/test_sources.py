@@ -8,6 +8,8 @@ import uuid
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from encore import sinks
 from encore.jobs.history import unified_history
 from encore.session import shared_dir
@@ -127,3 +129,15 @@ def test_history_of_both_feeds(spark):
         ("log", at, 12, 3, None, None, "A", " S", Decimal("1.50000"), "S1"), ("log", at, 12, 3, None, None, "A", " S", None, None),
         ("csv", at, 12, None, 0, None, 'A "B", C\nD', None, None, None),
         ("csv", at, 12, None, 1, None, 'A "B", C\nD', None, None, None)])
+
+
+def test_only_files_with_repeated_lines_are_compared(spark):
+    rows = [(f, n, f"{f}{n}") for f in ("a", "b") for n in range(1, 200)]
+    twice = [("c", n, f"c{n}") for n in (1, 64, 65, 128)] * 2
+    unnumbered = [("d", None, "x")] * 2 + [(None, 1, "y")] * 2
+    df = spark.createDataFrame(rows + twice + unnumbered, "src_file string, src_line int, text string")
+    got = [tuple(r) for r in raw.distinct_lines(df).collect()]
+    assert len(got) == len(set(got)) and set(got) == set(rows + twice + unnumbered)
+    once = spark.range(0, 300, 1, 3).selectExpr("concat('f', id % 2) src_file", "cast(id as int) src_line")
+    places = raw.distinct_lines(once).groupBy(F.spark_partition_id()).count()
+    assert sorted(r["count"] for r in places.collect()) == [100, 100, 100]  # rows stay where they are
