@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from encore.jobs import approx, models
+from encore.operators import factors
 from encore.plans import models as plans
 from helpers import duck
 
@@ -105,3 +108,27 @@ def test_segments_cover_listeners(spark, data_root):
     seg = models.listener_segments(spark, data_root).collect()
     assert len({r.user_id for r in seg}) == len(seg)
     assert 1 < len({r.segment for r in seg}) <= 5
+
+
+def test_listeners_get_their_best_unheard_tracks(spark, monkeypatch):
+    monkeypatch.setattr(factors, "LISTENERS", 20)
+    monkeypatch.setattr(factors, "TRACKS", 500)
+    numbers = np.random.default_rng(5)
+    users, items = numbers.normal(size=(50, 4)).astype("float32"), numbers.normal(size=(1500, 4)).astype("float32")
+    items[700:900] = items[700]  # equal scores: the lower ids come first
+    # Listener 0 has heard all tracks but three, the others every tenth or so.
+    heard = {(u, t) for u in range(50) for t in range(1500) if (t > 2 if u == 0 else numbers.random() < 0.1)}
+
+    def table(vectors):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+
+    found = factors.top_unheard(table(users), table(items), spark.createDataFrame(sorted(heard), "user_id int, track_id int"), 10)
+    rows = {}
+    for r in found.collect():
+        assert (r.user_id, r.track_id) not in heard
+        rows.setdefault(r.user_id, []).append((-r.score, r.track_id))
+    assert max(map(len, rows.values())) <= 10 * 3  # no listener's whole catalog is handed on
+    scores = users @ items.T
+    for u in range(50):
+        best = sorted(-scores[u, t] for t in range(1500) if (u, t) not in heard)[:10]
+        assert np.allclose([s for s, _ in sorted(rows[u])[:10]], best, atol=1e-5)
