@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from encore.jobs import loads
+from encore.plans import dimensions as dims
 from encore.plans import facts, windows
 from encore.session import new_output_dir
 from encore.sources import raw
@@ -80,3 +81,17 @@ def test_repeated_catalog_batch_changes_nothing(spark, small_root):
     twice = increments.merge_catalog(*once, records)
     for a, b in zip(once, twice):
         assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_calendar_of_a_play_is_copied_to_its_fact_rows(spark):
+    events = spark.createDataFrame(
+        [("NextSong", 7, "free", 1, None, None, "A", "f", 1), ("NextSong", 8, "paid", 2, None, None, "B", "f", 2)],
+        "page string, user_id int, level string, session_id int, location string, user_agent string, artist_name string, "
+        "src_file string, src_line int").withColumn("ts", F.lit("2024-03-03 05:00:00").cast("timestamp_ntz"))
+    songs = spark.createDataFrame([("S1", "R", "A", "s", 1), ("S2", "R", "A", "s", 2), ("S3", "R", "C", "s", 3)],
+                                  "song_id string, artist_id string, artist_name string, src_file string, src_line int")
+    fact = facts.songplays_by_artist(events, songs, dims.calendar_row("start_time", "sun0")[1:])
+    time = dims.time_from_fact(fact, "mon0")  # the fact's own weekdays count
+    assert sorted((r.time_id, r.hour, r.day, r.week, r.month, r.year, r.weekday) for r in time.collect()) \
+        == [(0, 5, 3, 9, 3, 2024, 0), (1, 5, 3, 9, 3, 2024, 0)]
+    assert time.columns == dims.time_from_fact(fact.drop("hour")).columns
