@@ -34,6 +34,25 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return present.groupBy(*key).count().where(F.col("count") > 1).withColumnRenamed("count", "rows")
 
 
+# Hashes that are copied to every task; rows are shuffled to look for more of them.
+FEW_HASHES = 5_000_000
+
+
+def split_repeated(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows that no other row equals in ``columns`` (by default all), and the remaining rows.
+
+    Rows are compared by a 64-bit hash, so that only hashes are shuffled.  Different rows
+    may share one by chance and are then among the remaining rows, which the caller has to
+    compare in full.  ``df`` is read three times."""
+    row_hash = F.xxhash64(*(columns or df.columns))
+    repeated = materialize(df.groupBy(row_hash.alias("_repeated")).count().where(F.col("count") > 1).select("_repeated"),
+                           "repeated-hashes")
+    if repeated.count() <= FEW_HASHES:
+        repeated = F.broadcast(repeated)
+    same = row_hash == F.col("_repeated")
+    return df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
+
+
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-NULL ``key`` has no equal parent value."""
     pk = parent_key or key

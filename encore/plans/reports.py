@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import timestamp_text, whole_number
-from encore.operators.quality import duplicate_keys
+from encore.operators.quality import duplicate_keys, split_repeated
 from encore.sources.raw import LINEAGE, LOG_FIELDS, distinct_lines
 
 
@@ -32,8 +32,10 @@ def song_version_conflicts(records: DataFrame) -> DataFrame:
 
 
 def redelivered_event_report(log: DataFrame) -> DataFrame:
-    """Events whose eighteen logged fields recur at two or more distinct lines."""
-    rows = distinct_lines(log.select(*LINEAGE, *LOG_FIELDS))
+    """Events whose eighteen logged fields recur at two or more distinct lines.
+
+    Only log lines whose fields occur again are shuffled whole."""
+    rows = split_repeated(log.select(*LINEAGE, *LOG_FIELDS), LOG_FIELDS)[1].distinct()
     per_content = rows.groupBy(*LOG_FIELDS).agg(F.count(F.lit(1)).alias("copies"),
                                                 F.count_distinct("src_file").alias("files"))
     return per_content.where(F.col("copies") >= 2).select(
