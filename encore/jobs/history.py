@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore import sinks
 from encore.functions import epoch_ms_to_timestamp, exact_decimal, whole_number
 from encore.functions.columns import EXACT
+from encore.operators.quality import split_repeated
 from encore.operators.relational import project_positions
 from encore.sources import files
 from encore.sources.raw import CSV_FIELDS, LOG_FIELDS
@@ -25,7 +26,8 @@ def _text(name: str) -> Column:
 
 def _plays(feed: str, lines: DataFrame) -> DataFrame:
     """The plays of a feed, typed.  Lines that agree in all logged fields are one play."""
-    plays = lines.where(F.col("page") == "NextSong").distinct()
+    single, repeated = split_repeated(lines.where(F.col("page") == "NextSong"))
+    plays = single.unionByName(repeated.distinct())
     return plays.select(
         F.lit(feed).alias("feed"),
         epoch_ms_to_timestamp(whole_number("ts", allow_fraction_zero=True, type_name="bigint")).alias("start_time"),
