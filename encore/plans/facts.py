@@ -92,7 +92,10 @@ def matched_plays(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
     Each play gets at most one song; a play that breaks a NOT NULL rule is
     rejected with the first rule it fails.
     """
-    looked = lookup_tracks(play_rows, catalog)
+    return _split_plays(lookup_tracks(play_rows, catalog))
+
+
+def _split_plays(looked: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept, rejected = reject_nulls(looked, relational_rules())
     rows = kept.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
@@ -103,10 +106,14 @@ def matched_plays(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
 
 
 def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Relational fact with ids 1..N, and its rejects."""
-    rows, rejected = matched_plays(play_rows, catalog)
+    """Relational fact with ids 1..N, and its rejects.
+
+    Plays are stored with their songs, so that both come from one lookup."""
+    looked = lookup_tracks(play_rows, catalog).select(
+        "ts", "userId", "level", "sessionId", "song_id", "artist_id", "location", "userAgent", *LINEAGE)
+    rows, rejected = _split_plays(materialize(looked, "looked-up-plays"))
     fact = surrogate_key(rows, "songplay_id", ["start_time", *LINEAGE], start=1,
-                         bucket=minute_bucket("start_time")).select(*FACT_COLUMNS, *LINEAGE)
+                         bucket=minute_bucket("start_time"), stored=True).select(*FACT_COLUMNS, *LINEAGE)
     return fact, rejected
 
 

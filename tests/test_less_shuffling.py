@@ -20,3 +20,10 @@ def test_split_repeated_keeps_only_recurring_rows_apart(spark):
     assert {1, 2} <= {r.id for r in repeated.collect()}
     assert {4, 5} <= {r.id for r in single.collect()}
     assert sorted(single.union(repeated).collect()) == rows
+
+
+def test_fact_and_rejects_share_one_track_lookup(spark, small_root):
+    records, log = raw.song_records(spark, small_root), raw.activity_log(spark, small_root)
+    fact, rejects = facts.songplays_strict(facts.play_lines(log), facts.track_catalog(records))
+    assert "Join" not in plan_of(rejects)
+    assert fact.count() + rejects.count() == facts.play_lines(log).count()
