@@ -189,14 +189,18 @@ def star_listening_cube(spark: SparkSession, root: str) -> DataFrame:
     detail = fact.select(F.trunc(F.to_date("start_time"), "week").alias("week_start"), "level", "user_id", "song_id") \
         .join(dims.users_latest(log).select("user_id", "gender"), "user_id", "left") \
         .join(dims.songs_first(records).select("song_id", exact_decimal("duration").alias("duration")), "song_id", "left")
-    # Combined per listener and song first: the eight groupings then expand far fewer rows.
-    combined = detail.groupBy("week_start", "level", "gender", "user_id", "song_id").agg(
-        F.count("*").alias("plays"), F.sum("duration").alias("seconds"))
-    return combined.cube("week_start", "level", "gender").agg(
-        (F.grouping("week_start") == 1).alias("all_weeks"), (F.grouping("level") == 1).alias("all_levels"),
-        (F.grouping("gender") == 1).alias("all_genders"), F.sum("plays").alias("plays"),
-        F.count_distinct("user_id").alias("listeners"), F.count_distinct("song_id").alias("songs"),
-        F.sum("seconds").cast("decimal(28,5)").alias("seconds"))
+    detail = materialize(detail, "cube-plays")
+    by = ["week_start", "level", "gender"]
+    flags = [(F.grouping(c) == 1).alias(f"all_{c.removesuffix('_start')}s") for c in by]
+    # Sums, listeners and songs are combined on their own before the eight groupings expand them:
+    # there are far fewer listeners and far fewer songs in a week than pairs of both.
+    sums = detail.groupBy(*by).agg(F.count("*").alias("plays"), F.sum("duration").alias("seconds")) \
+        .cube(*by).agg(*flags, F.sum("plays").alias("plays"), F.sum("seconds").alias("seconds"))
+    listeners = detail.select(*by, "user_id").distinct().cube(*by).agg(*flags, F.count_distinct("user_id").alias("listeners"))
+    songs = detail.select(*by, "song_id").distinct().cube(*by).agg(*flags, F.count_distinct("song_id").alias("songs"))
+    parts = sums.unionByName(listeners, allowMissingColumns=True).unionByName(songs, allowMissingColumns=True)
+    return parts.groupBy(*by, "all_weeks", "all_levels", "all_genders").agg(
+        *[F.max(c).alias(c) for c in ("plays", "listeners", "songs")], F.max("seconds").cast("decimal(28,5)").alias("seconds"))
 
 
 def unmatched_track_repair(spark: SparkSession, root: str) -> DataFrame:

@@ -27,3 +27,8 @@ def test_fact_and_rejects_share_one_track_lookup(spark, small_root):
     fact, rejects = facts.songplays_strict(facts.play_lines(log), facts.track_catalog(records))
     assert "Join" not in plan_of(rejects)
     assert fact.count() + rejects.count() == facts.play_lines(log).count()
+
+
+def test_cube_never_groups_by_pairs_of_listener_and_song(spark, small_root):
+    plan = plan_of(listening.star_listening_cube(spark, small_root))
+    assert not re.search(r"Aggregate \[[^\]]*user_id#\d+, song_id#", plan)
