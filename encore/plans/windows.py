@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import sinks
-from encore.functions import round_to_scale, whole_number
+from encore.functions import hash_key, round_to_scale, whole_number
 from encore.operators.merge import insert_if_absent, last_per_key, upsert
 from encore.operators.sequence import HOUR_MS
 from encore.plans import facts
@@ -79,9 +79,11 @@ def with_batch_partition(fact: DataFrame) -> DataFrame:
 def append_batches(fact: DataFrame, path: str) -> str:
     """Write fact batches partitioned by (year, month, batch); with dynamic
     overwrite a batch written again replaces only its own folder.  A batch is one
-    window's plays, which one task writes."""
-    (sinks.spread_for_write(with_batch_partition(fact), ["year", "month", "batch"], splits=1).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    window's plays, which one task writes.  Their hashed ids hardly compress, so they are
+    worked out where they are written instead of being shuffled."""
+    spread = sinks.spread_for_write(with_batch_partition(fact.drop("playid")), ["year", "month", "batch"], splits=1)
+    (spread.withColumn("playid", hash_key("sessionid", "start_time")).write
+     .mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month", "batch").parquet(path))
     return path
 

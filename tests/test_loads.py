@@ -71,6 +71,16 @@ def test_retry_replaces_only_its_batch(spark, small_root):
     assert after.select("batch").distinct().count() == fact.select("load_window").distinct().count()
 
 
+def test_batches_get_their_ids_where_they_are_written(spark, small_root):
+    plays = facts.play_lines(raw.activity_log(spark, small_root))
+    chosen = windows.latest_runs(raw.load_runs(spark, small_root), "hourly")
+    fact = windows.hourly_fact(plays, facts.stage_song_keys(raw.song_records(spark, small_root)), chosen)
+    path = windows.append_batches(fact.drop("playid"), new_output_dir(spark, "batches"))
+    columns = ["load_window", "sessionid", "start_time", "playid"]
+    stored = windows.read_batches(spark, path).select(*columns)
+    assert not stored.isEmpty() and stored.exceptAll(fact.select(*columns)).isEmpty()
+
+
 def test_repeated_catalog_batch_changes_nothing(spark, small_root):
     from encore.jobs import increments
 
