@@ -50,7 +50,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Replace (or append to) an unpartitioned Parquet table."""
-    df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+    df.write.mode(mode).options(compression="zstd", maxRecordsPerFile=MAX_RECORDS_PER_FILE).parquet(path)
     return path
 
 
