@@ -16,12 +16,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.session import materialize
+from encore.sinks import setting
 
 # Pairs that one key makes in one place before its rows are divided, and the left rows
 # that each place gets at least, so that copies of right rows stay few beside the pairs.
 PAIRS_TOGETHER = 500_000
 LEFT_ROWS_TOGETHER = 200
 
+# Shuffled size of a catalog's part up to which a task puts it in a hash map.
+HASH_MAP_SIZE = "64m"
+
 
 def _equal(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]):
     # Plain equality: NULL on either side never matches.
@@ -34,6 +39,15 @@ def join_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
     return joined.drop(*[right[rk] for _, rk in pairs])
 
 
+def store_joined(df: DataFrame, name: str) -> DataFrame:
+    """Store the result of a join of many rows with a catalog, and read it back.
+
+    Where each task's part of the catalog is small, it is put in a hash map, so the many
+    rows are not sorted, which would spill them to disk when there are more than fit in memory."""
+    with setting(df.sparkSession, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", HASH_MAP_SIZE):
+        return materialize(df, name)
+
+
 def unique_lookup(catalog: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Reduce a catalog to one row per key: the values with the smallest first value.
 

@@ -21,7 +21,7 @@ from encore.functions import (
     whole_number,
 )
 from encore.operators.keys import minute_bucket, surrogate_key
-from encore.operators.matching import join_all_pairs, join_on, lookup_one
+from encore.operators.matching import join_all_pairs, join_on, lookup_one, store_joined
 from encore.operators.quality import reject_nulls
 from encore.plans.dimensions import artists_first, songs_distinct, songs_first
 from encore.session import materialize
@@ -105,13 +105,16 @@ def _split_plays(looked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejected.select(*LINEAGE, "reason")
 
 
-def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Relational fact with ids 1..N, and its rejects.
-
-    Plays are stored with their songs, so that both come from one lookup."""
+def stored_matches(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`matched_plays`, but plays are stored with their songs, so that both come from one lookup."""
     looked = lookup_tracks(play_rows, catalog).select(
         "ts", "userId", "level", "sessionId", "song_id", "artist_id", "location", "userAgent", *LINEAGE)
-    rows, rejected = _split_plays(materialize(looked, "looked-up-plays"))
+    return _split_plays(store_joined(looked, "looked-up-plays"))
+
+
+def songplays_strict(play_rows: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Relational fact with ids 1..N, and its rejects."""
+    rows, rejected = stored_matches(play_rows, catalog)
     fact = surrogate_key(rows, "songplay_id", ["start_time", *LINEAGE], start=1,
                          bucket=minute_bucket("start_time"), stored=True).select(*FACT_COLUMNS, *LINEAGE)
     return fact, rejected

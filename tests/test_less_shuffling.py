@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from encore import sinks
 from encore.jobs import listening
+from encore.operators import keys
+from encore.operators.keys import line_key, surrogate_key
 from encore.operators.quality import split_repeated
-from encore.plans import facts
+from encore.plans import facts, windows
 from encore.sources import raw
+from encore.streaming import log_streams
 
 
 def plan_of(df) -> str:
@@ -32,3 +39,12 @@ def test_fact_and_rejects_share_one_track_lookup(spark, small_root):
 def test_cube_never_groups_by_pairs_of_listener_and_song(spark, small_root):
     plan = plan_of(listening.star_listening_cube(spark, small_root))
     assert not re.search(r"Aggregate \[[^\]]*user_id#\d+, song_id#", plan)
+
+
+def test_line_ids_are_unique_without_shuffling_the_lines(spark):
+    rows = [("b", 7, "x"), ("a", 1, "y"), ("a", 3, "z"), ("b", 5, "v"), ("c", 1, "w")]
+    lines = spark.createDataFrame(rows, "src_file string, src_line int, text string")
+    ids = line_key(lines, "id", 1 << 40)
+    assert {r.text: r.id - (1 << 40) for r in ids.collect()} == {"y": 0, "z": 2, "v": 3, "x": 5, "w": 6}
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
