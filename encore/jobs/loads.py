@@ -131,8 +131,8 @@ def run_hourly_loads(spark: SparkSession, root: str, runs: DataFrame | None = No
     events = materialize(windows.attach_windows(lines, chosen.select("run_id", "window_start", "window_end")), "hourly-events")
     plays = raw.plays(events)
     # The star's fact needs its keys: plays without a session or a listener are not loaded.
-    fact = materialize(windows.hourly_fact(plays.drop("run_id", "window_start", "window_end"), facts.stage_song_keys(records),
-                                           chosen).dropna(subset=["playid", "start_time", "userid"]), "hourly-fact")
+    fact = windows.store_fact(windows.hourly_fact(plays.drop("run_id", "window_start", "window_end"), facts.stage_song_keys(records),
+                                                  chosen).dropna(subset=["sessionid", "start_time", "userid"]))
     paths["songplays"] = windows.append_batches(fact, f"{folder}/songplays")
     tables = {"songplays": fact}
     for name, df in windows.pipeline_dimensions(plays, records, fact).items():
@@ -168,8 +168,7 @@ def fact_batch_reload(spark: SparkSession, root: str) -> DataFrame:
     song_keys = facts.stage_song_keys(records)
     plays = facts.play_lines(log, ["page", "song", "artist", "length", "ts", "userId", "level",
                                    "sessionId", "location", "userAgent", *LINEAGE])
-    fact = materialize(windows.hourly_fact(plays, song_keys, windows.latest_runs(requested, "hourly")),
-                       "hourly-fact")
+    fact = windows.store_fact(windows.hourly_fact(plays, song_keys, windows.latest_runs(requested, "hourly")))
     path = f"{folder}/songplays"
     # First attempts, then the retries: each retry rewrites only its own window.
     firsts = requested.where(F.col("attempt") == 1).select("window_start").distinct()

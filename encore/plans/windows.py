@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore import sinks
 from encore.functions import hash_key, round_to_scale, whole_number
+from encore.operators.matching import store_joined
 from encore.operators.merge import insert_if_absent, last_per_key, upsert
 from encore.operators.sequence import HOUR_MS
 from encore.plans import facts
@@ -55,6 +56,13 @@ def hourly_fact(play_rows: DataFrame, song_keys: DataFrame, windows: DataFrame)
     return fact.withColumnRenamed("_keep_load_window", "load_window").select(*HOURLY_COLUMNS)
 
 
+def store_fact(fact: DataFrame) -> DataFrame:
+    """Store the rows of :func:`hourly_fact` and read them back.  Hashed ids hardly compress,
+    so they are worked out again when read."""
+    stored = store_joined(fact.drop("playid"), "hourly-fact")
+    return stored.withColumn("playid", hash_key("sessionid", "start_time")).select(*HOURLY_COLUMNS)
+
+
 # Stored layout of the batch-partitioned fact (partition columns last).
 BATCH_FACT_SCHEMA = (
     "load_window timestamp, playid string, start_time timestamp_ntz, userid int, level string, songid string, "

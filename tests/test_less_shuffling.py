@@ -55,3 +55,12 @@ def test_event_contents_are_remembered_by_sixteen_bytes(spark, small_root):
     key = log.select(log_streams.content_key().alias("key"))
     assert {len(r.key) for r in key.distinct().collect()} == {16}
     assert key.distinct().count() == log.select(*raw.LOG_FIELDS).distinct().count()
+
+
+def test_hourly_fact_is_stored_without_its_hashed_ids(spark, small_root):
+    records, log = raw.song_records(spark, small_root), raw.activity_log(spark, small_root)
+    fact = windows.hourly_fact(facts.play_lines(log), facts.stage_song_keys(records),
+                               windows.latest_runs(raw.load_runs(spark, small_root), "hourly"))
+    stored = windows.store_fact(fact)
+    assert "playid" not in spark.read.parquet(*stored.inputFiles()).columns
+    assert Counter(stored.collect()) == Counter(fact.collect())
