@@ -132,5 +132,5 @@ def reset_tables(spark, namespace: str, specs: dict[str, str], folder: str) -> d
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         paths[name] = f"{folder}/{name}"
         spark.createDataFrame([], ddl).write.mode("overwrite").parquet(paths[name])
-        spark.catalog.createTable(f"{namespace}.{name}", path=paths[name], source="parquet")
+        spark.catalog.createTable(f"{namespace}.{name}", path=paths[name], source="parquet", compression="zstd")
     return paths

@@ -50,6 +50,15 @@ def test_line_ids_are_unique_without_shuffling_the_lines(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_numbering_many_rows_takes_more_tasks(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("id as n", "id div 2 as b")
+    before = surrogate_key(rows, "id", ["n"], bucket=F.col("b")).orderBy("n").collect()
+    monkeypatch.setattr(keys, "ROWS_TOGETHER", 10)
+    ids = surrogate_key(rows, "id", ["n"], bucket=F.col("b"))
+    assert re.search(r"RepartitionByExpression \[_bucket#\d+L?\], 20", plan_of(ids))
+    assert ids.orderBy("n").collect() == before and [r.id for r in before] == list(range(1, 201))
+
+
 def test_event_contents_are_remembered_by_sixteen_bytes(spark, small_root):
     log = raw.activity_log(spark, small_root)
     key = log.select(log_streams.content_key().alias("key"))
@@ -64,3 +73,10 @@ def test_hourly_fact_is_stored_without_its_hashed_ids(spark, small_root):
     stored = windows.store_fact(fact)
     assert "playid" not in spark.read.parquet(*stored.inputFiles()).columns
     assert Counter(stored.collect()) == Counter(fact.collect())
+
+
+def test_recreated_tables_are_compressed_with_zstd(spark, tmp_path):
+    paths = sinks.reset_tables(spark, "compressed_tables", {"t": "a int"}, str(tmp_path))
+    sinks.insert_select(spark.range(3).selectExpr("cast(id as int) as a"), "compressed_tables.t")
+    files = spark.read.parquet(paths["t"]).where("a >= 0")
+    assert files.count() == 3 and any(name.endswith(".zstd.parquet") for name in files.inputFiles())
