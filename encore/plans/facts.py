log_stream_ingest: parse streamed log files once, keep only plays

Symptom: Loading new log files parsed many of them more than once and looked for repeated lines again for every output of a batch.
Evidence: On ten times sf0.1, 2.43 million landed lines were parsed as 3.3 million, because stages that started together each filled the batch's cache; a run had 143 stages, 59 shuffles and 27 scans of cached batches.
Fix: Plays and their fields are selected before a batch is cached, and the files with repeated lines are listed once per batch, in a pass of its own that fills the cache.
Effect: at 1 GB of input CPU 1877 -> 1849 s, shuffle 3.08 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 28.65 -> 11.41 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 8186 -> 7756 s, shuffle 18.59 -> 18.27 GB, spill 0.00 -> 0.00 GB, read 175.00 -> 69.64 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 2245 -> 1692 s, shuffle 3.04 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 26.58 -> 11.19 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -37,9 +37,10 @@ PLAY_FIELDS = ["page", "song", "artist", "length", "ts", "userId", "level", "ses
                "userAgent", "firstName", "lastName", "gender", "arrived_at", *LINEAGE]
 
 
-def play_lines(log: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Distinct play lines with only the needed fields (pruned before the shuffle)."""
-    return distinct_lines(plays(log.select(*(fields or PLAY_FIELDS))))
+def play_lines(log: DataFrame, fields: list[str] | None = None, list_files: bool = False) -> DataFrame:
+    """Distinct play lines with only the needed fields (pruned before the shuffle).
+    Set ``list_files`` when they are read several times, as for :func:`distinct_lines`."""
+    return distinct_lines(plays(log.select(*(fields or PLAY_FIELDS))), list_files)
 
 
 # --- lake: match on title -------------------------------------------------

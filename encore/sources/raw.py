@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.session import materialize
+
 SONG_FIELDS = [
     "song_id", "num_songs", "artist_id", "artist_latitude", "artist_longitude",
     "artist_location", "artist_name", "title", "duration", "year",
@@ -58,7 +60,7 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "quality_rules")
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, list_files: bool = False) -> DataFrame:
     """Each (src_file, src_line) once.
 
     A file listed twice yields identical copies of its rows, so distinct rows are exact.
@@ -66,12 +68,14 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     the others pass as they are.  To find these files, lines are marked as the bits of one
     number for each 64 lines and counted.  ``df`` must hold LINEAGE and is read three times, so
     filter and prune before calling this, and store the result of an expensive plan first.
+    Set ``list_files`` when the result is read several times: these files are then found
+    at once and their list is stored, instead of being worked out for each read.
     """
     mark = F.expr("shiftleft(1L, cast(pmod(src_line, 64) as int))")
     counted = df.groupBy("src_file", F.floor(F.col("src_line") / 64)).agg(
         F.count(F.lit(1)).alias("_rows"), F.bit_count(F.bit_or(mark)).alias("_lines"))
-    repeated = F.broadcast(counted.where(F.col("_rows") > F.coalesce("_lines", F.lit(0)))
-                           .select(F.col("src_file").alias("_file")).distinct())
+    repeated = counted.where(F.col("_rows") > F.coalesce("_lines", F.lit(0))).select(F.col("src_file").alias("_file")).distinct()
+    repeated = F.broadcast(materialize(repeated, "repeated-files") if list_files else repeated)
     listed = F.col("src_file").eqNullSafe(F.col("_file"))
     return df.join(repeated, listed, "left_anti").unionByName(df.join(repeated, listed, "left_semi").distinct())
 

@@ -138,6 +138,9 @@ def test_only_files_with_repeated_lines_are_compared(spark):
     df = spark.createDataFrame(rows + twice + unnumbered, "src_file string, src_line int, text string")
     got = [tuple(r) for r in raw.distinct_lines(df).collect()]
     assert len(got) == len(set(got)) and set(got) == set(rows + twice + unnumbered)
+    listed = raw.distinct_lines(df, list_files=True)
+    assert sorted(map(repr, map(tuple, listed.collect()))) == sorted(map(repr, got))
+    assert "bit_or" not in listed._jdf.queryExecution().toString()  # lines are not counted again for each read
     once = spark.range(0, 300, 1, 3).selectExpr("concat('f', id % 2) src_file", "cast(id as int) src_line")
     places = raw.distinct_lines(once).groupBy(F.spark_partition_id()).count()
     assert sorted(r["count"] for r in places.collect()) == [100, 100, 100]  # rows stay where they are
