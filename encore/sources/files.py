@@ -6,11 +6,11 @@ come from the file metadata Spark exposes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from encore.functions import blank_to_null, epoch_ms_to_timestamp, nan_to_null, truncate_to_width
 from encore.sinks import CSV_OPTIONS
@@ -52,12 +52,15 @@ def scan_json(spark: SparkSession, glob: str, schema: str | StructType) -> DataF
     return with_lineage(df)
 
 
-def scan_json_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.json`` file at any depth under ``root``, with the fields of all files.
+def scan_json_tree(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:
+    """Every ``*.json`` file at any depth under ``root``, with the fields ``names`` or those of all files.
 
-    Values are read as text, so files that disagree on a field's type load together."""
-    return with_lineage(spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json",
-                                           primitivesAsString="true").json(root))
+    Values are read as text, so files that disagree on a field's type load together.
+    Give ``names`` where they are known: to find the fields, all files are read once more."""
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.json", primitivesAsString="true")
+    if names is not None:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in names]))
+    return with_lineage(reader.json(root))
 
 
 def _typed(text: Column, kind: str, width: int | None) -> Column:
@@ -89,10 +92,9 @@ def stage_json_by_name(spark: SparkSession, src: str, spec: Sequence[tuple[str,
 
     ``spec`` holds (column, type); ``aliases`` names the key of a column that is called
     otherwise in the files.  A column whose key no file has is NULL."""
-    found = scan_json_tree(spark, src)
     keys = {name: (aliases or {}).get(name, name) for name, _ in spec}
-    return found.select(*[_typed(F.col(f"`{keys[name]}`") if keys[name] in found.columns else F.lit(None).cast("string"),
-                                 kind, width).alias(name) for name, kind in spec])
+    found = scan_json_tree(spark, src, dict.fromkeys(keys.values()))
+    return found.select(*[_typed(F.col(f"`{keys[name]}`"), kind, width).alias(name) for name, kind in spec])
 
 
 def scan_csv_files(spark: SparkSession, root: str, columns: int, glob: str = "*.csv") -> DataFrame:

@@ -131,6 +131,20 @@ def test_history_of_both_feeds(spark):
         ("csv", at, 12, None, 1, None, 'A "B", C\nD', None, None, None)])
 
 
+def test_named_json_fields_are_read_once(spark):
+    path, local = folder(spark, "named-fields")
+    os.makedirs(os.path.join(local, "a"))
+    with open(os.path.join(local, "a", "x.json"), "w") as fh:
+        # made-up lines: a nested value, a number as text, keys that are missing, null or written otherwise, and one that is not JSON
+        fh.write('{"title": "", "n": 1.50, "more": {"a": [1]}}\n{"title": null, "n": "x", "Gone": 1}\n{}\n\n{broken\n')
+    spark.sparkContext.setJobGroup("named-fields", "")
+    staged = files.stage_json_by_name(spark, path, [("name", "string"), ("n", "double"), ("more", "string"), ("gone", "string")],
+                                      {"name": "title"}, width=None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("named-fields")  # no pass to find the fields
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert Counter(map(tuple, staged.collect())) == Counter([("", 1.5, '{"a": [1]}', None)] + [(None,) * 4] * 3)
+
+
 def test_only_files_with_repeated_lines_are_compared(spark):
     rows = [(f, n, f"{f}{n}") for f in ("a", "b") for n in range(1, 200)]
     twice = [("c", n, f"c{n}") for n in (1, 64, 65, 128)] * 2
