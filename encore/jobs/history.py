@@ -17,6 +17,8 @@ from encore.sources.raw import CSV_FIELDS, LOG_FIELDS
 LOG_PATHS = [(f"$.{name}", name, "string") for name in LOG_FIELDS]
 SONG_COLUMNS = [("song_id", "string"), ("song_title", "string"), ("artist_name", "string"), ("song_length", "double")]
 SONG_KEYS = {"song_title": "title", "song_length": "duration"}
+# Fields that tell nearly all plays apart.
+PLAY_KEY = ["ts", "userId", "sessionId", "itemInSession"]
 
 
 def _text(name: str) -> Column:
@@ -25,8 +27,10 @@ def _text(name: str) -> Column:
 
 
 def _plays(feed: str, lines: DataFrame) -> DataFrame:
-    """The plays of a feed, typed.  Lines that agree in all logged fields are one play."""
-    single, repeated = split_repeated(lines.where(F.col("page") == "NextSong"))
+    """The plays of a feed, typed.  Lines that agree in all logged fields are one play.
+
+    Only lines that share their time, listener and place in the session are compared in full."""
+    single, repeated = split_repeated(lines.where(F.col("page") == "NextSong"), PLAY_KEY)
     plays = single.unionByName(repeated.distinct())
     return plays.select(
         F.lit(feed).alias("feed"),

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from encore import sinks
-from encore.jobs.history import unified_history
+from encore.jobs.history import _plays, unified_history
 from encore.session import shared_dir
 from encore.sources import files, raw
 
@@ -145,6 +145,21 @@ def test_named_json_fields_are_read_once(spark):
     assert Counter(map(tuple, staged.collect())) == Counter([("", 1.5, '{"a": [1]}', None)] + [(None,) * 4] * 3)
 
 
+def test_plays_with_one_key_are_compared_in_full(spark):
+    path = folder(spark, "play-keys")[0] + "/plays"
+    key = ["5", "7", "3", "1"]
+    made = [(*key, "S", "x"), (*key, "S", "x"), (*key, "S", "y"), (*key, "T", "x"), ("6", *key[1:], "S", "x"),
+            (None,) * 6, (None,) * 6, (*[None] * 4, "S", None)]
+    rest = [F.lit("NextSong").alias("page"), *[F.lit(None).cast("string").alias(c) for c in ("level", "artist", "length")]]
+    spark.createDataFrame(made, "ts string, userId string, sessionId string, itemInSession string, song string, auth string") \
+        .select("*", *rest).write.parquet(path)
+    with sinks.setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        found = _plays("log", spark.read.parquet(path))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(str(r.song) for r in found.collect()) == ["None", "S", "S", "S", "S", "T"]
+    assert plan.count("ReadSchema") > plan.count("auth:string") == 1  # only plays that share a key are read in full
+
+
 def test_only_files_with_repeated_lines_are_compared(spark):
     rows = [(f, n, f"{f}{n}") for f in ("a", "b") for n in range(1, 200)]
     twice = [("c", n, f"c{n}") for n in (1, 64, 65, 128)] * 2
